@@ -7,9 +7,15 @@ windows and self-joins that would not scale, and the tests hold the Spark jobs t
 from importlib import resources
 
 
+def _read(*parts: str) -> str:
+    return resources.files("shoptrail").joinpath(*parts).read_text(encoding="utf-8")
+
+
+def with_definitions(statement: str) -> str:
+    """A statement preceded by the terms of ``definitions.sql``, which it may use."""
+    return f"{_read('definitions.sql')}SELECT * FROM (\n{statement}\n)"
+
+
 def spec_sql(package: str, name: str) -> str:
-    """The statement in ``<package>/sql/<name>.sql``, preceded by the shared definitions."""
-    root = resources.files("shoptrail")
-    shared = (root / "definitions.sql").read_text(encoding="utf-8")
-    statement = (root / package / "sql" / f"{name}.sql").read_text(encoding="utf-8")
-    return f"{shared}SELECT * FROM (\n{statement})"
+    """The statement in ``<package>/sql/<name>.sql``, ready to run on views of the tables."""
+    return with_definitions(_read(package, "sql", f"{name}.sql"))
