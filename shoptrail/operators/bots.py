@@ -1,13 +1,18 @@
 """Finding and removing users whose sessions go on for longer than a person's would."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.cleaning import distinct_events
 from shoptrail.operators.joins import join_lookup
-from shoptrail.operators.sessions import activity_spans, merge_spans
+from shoptrail.operators.sessions import session_table
 from shoptrail.rules import DEFAULT_RULES, Rules
-from shoptrail.sources.scratch import store
+from shoptrail.sources.scratch import Stored, store
+
+# 64-bit words in the ring that screening keeps per user: five days of slots at the default gap.
+_RING_WORDS = 4
 
 
 def is_too_long(rules: Rules) -> Column:
@@ -20,23 +25,50 @@ def is_abnormal(rules: Rules) -> Column:
     return is_too_long(rules) & (F.col("behavior_num") >= rules.min_events)
 
 
-def count_abnormal_sessions(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Every user of the valid ``rows``, with their number of ``abnormal_sessions``."""
+class Screening(NamedTuple):
+    """The rows of the users who may have an over-long session, and how many users there are."""
+
+    suspect_rows: DataFrame
+    users: int
+
+
+def screen(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> Screening:
+    """Narrow valid rows down, in one aggregation, to the few users worth cutting into sessions.
+
+    A session leaves no slot empty, so an over-long one occupies a long run of slots. Each user's
+    slots are marked on a small ring of bits. Wrapping around can fake such a run but never hide
+    one, so nobody who should be flagged is cleared.
+    """
+    ring_bits, width = 64 * _RING_WORDS, rules.gap + 1
+    run = min((rules.max_duration + 1) // width + 1, ring_bits)
+    bit = F.pmod(F.floor(F.col("timestamp") / width), F.lit(ring_bits)).cast("int")
+    words = [
+        F.expr(f"bit_or(if(bit div 64 = {word}, shiftleft(1L, bit % 64), 0L))")
+        for word in reversed(range(_RING_WORDS))
+    ]
+    ring = F.concat(*(F.lpad(F.bin(word), 64, "0") for word in words))
+    has_run = (sum(map(F.bit_count, words)) >= run) & F.repeat(ring, 2).contains("1" * run)
+
+    verdicts = rows.withColumn("bit", bit).groupBy("user_id").agg(has_run.alias("suspect"))
+    users = store(verdicts, "screened-users", suspects=F.count_if("suspect"))
+    suspects = Stored(users.frame.where("suspect").drop("suspect"), users.measured["suspects"], {})
+    return Screening(join_lookup(rows, suspects, ["user_id"], "left_semi"), users.rows)
+
+
+def apply_rule(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Cut all ``rows`` into sessions; return the users with ``abnormal_sessions`` and how many."""
     keys = rules.detection_keys
     if rules.duration_implies_events:
-        totals, abnormal = {}, is_too_long(rules)
+        abnormal = session_table(rows, keys, rules.gap).where(is_too_long(rules))
     else:
-        rows = distinct_events(rows)
-        totals, abnormal = {"behavior_num": F.count("*")}, is_abnormal(rules)
-    # Partitioning the spans by user serves both the session window and the count per user.
-    spans = activity_spans(rows, keys, rules.gap, **totals).repartition("user_id")
-    sessions = merge_spans(spans, keys, rules.gap, list(totals))
-    return sessions.groupBy("user_id").agg(F.count_if(abnormal).alias("abnormal_sessions"))
+        sessions = session_table(distinct_events(rows), keys, rules.gap, behavior_num=F.count("*"))
+        abnormal = sessions.where(is_abnormal(rules))
+    return abnormal.groupBy("user_id").agg(F.count("*").alias("abnormal_sessions"))
 
 
 def flagged_users(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The users with at least one abnormal session, and how many they have."""
-    return count_abnormal_sessions(rows, rules).where(F.col("abnormal_sessions") > 0)
+    """The users of the valid ``rows`` who have an abnormal session, and how many they have."""
+    return apply_rule(screen(rows, rules).suspect_rows, rules)
 
 
 def without_bots(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

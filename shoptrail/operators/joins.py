@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.sources.scratch import Stored, store
@@ -28,9 +28,9 @@ def fits_broadcast(table: Stored, cells_per_row: int | None = None) -> bool:
     return table.rows * (cells_per_row or len(table.frame.columns)) <= int(limit)
 
 
-def broadcast_if_small(table: Stored) -> DataFrame:
-    """The table, hinted for broadcast if it fits. For joins whose keys cannot be hot."""
-    return F.broadcast(table.frame) if fits_broadcast(table) else table.frame
+def hot_key_rows(spark: SparkSession) -> int:
+    """The most rows of one key that a single task should get."""
+    return int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
 def join_lookup(
@@ -66,7 +66,7 @@ def join_lookup(
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """At most ``MAX_HOT_KEYS`` keys that need more than one task, with how many they need."""
-    per_task = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    per_task = hot_key_rows(rows.sparkSession)
     hot = (
         rows.groupBy(keys)
         .agg(F.ceil(F.count("*") / per_task).cast("int").alias("_salts"))

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.joins import broadcast_if_small, join_lookup
+from shoptrail.operators.joins import join_lookup
 from shoptrail.sources.scratch import Stored, store
 
 SMALL_GROUP = 256
@@ -99,7 +99,7 @@ def _crowds(rows: DataFrame, group: list[str], tile: int) -> Crowds:
     )
     named = store(named, "cohort-names")
     cohorts = store(join_lookup(signed, named, list(digest)).select("member", "cohort"), "cohorts")
-    sizes = named._replace(frame=named.frame.select("cohort", "members"))
+    sizes = named.select("cohort", "members")
 
     delegates = rows.withColumnRenamed("member", "cohort")
     present = store(join_lookup(delegates, sizes, ["cohort"], "left_semi"), "crowd-cohorts").frame

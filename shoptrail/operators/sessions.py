@@ -13,11 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import floor_to
-from shoptrail.operators.cleaning import deduplicate
-from shoptrail.operators.ordered import running_sum, with_running, with_value_range
-from shoptrail.rules import DEFAULT_RULES, Rules
-from shoptrail.schemas import EVENT_COLUMNS
-from shoptrail.sources.scratch import store
 
 
 def slot_of(seconds: Column, gap: int) -> Column:
@@ -88,49 +83,3 @@ def session_values(rows: DataFrame, value: Column, name: str, gap: int) -> DataF
     per_slot = rows.select("user_id", slot, value.alias(name)).dropna().distinct()
     labeled = per_slot.join(slot_sessions(rows, ["user_id"], gap), ["user_id", "slot"])
     return labeled.select("user_id", "session_seq", name).distinct()
-
-
-def session_index(rows: DataFrame, gap: int) -> DataFrame:
-    """Each occupied slot's ``previous_end`` and ``session_number``, 1 to N by user, then time.
-
-    Users are put in ordered ranges. Sessions are counted within each range in parallel, and each
-    range then adds the total of the ranges before it.
-    """
-    spans = store(activity_spans(rows, ["user_id"], gap).drop("slot"), "spans")
-    ranged = with_value_range(spans, "user_id", "user_range").repartition("user_range")
-    timeline = Window.partitionBy("user_range", "user_id").orderBy("session_start")
-    opens = opens_session(F.col("session_start") - F.col("previous_end"), gap)
-    numbered = with_running(
-        ranged.withColumn("previous_end", F.lag("session_end").over(timeline)),
-        keys=[],
-        order=["user_id", "session_start"],
-        block="user_range",
-        session_number=running_sum(opens.cast("long")),
-    )
-    slot = slot_of(F.col("session_start"), gap).alias("slot")
-    return numbered.select("user_id", slot, "previous_end", "session_number")
-
-
-def label_events(events: DataFrame, index: DataFrame, gap: int) -> DataFrame:
-    """Add ``timediff``, ``is_new_session`` and ``session_id`` to events, from a ``session_index``.
-
-    Within one second, events are ordered by behavior name and item; the first carries the pause.
-    """
-    in_slot = Window.partitionBy("user_id", "slot").orderBy("timestamp", "behavior_type", "item_id")
-    timediff = F.col("timestamp") - F.coalesce("previous_in_slot", "previous_end")
-    return (
-        events.withColumn("slot", slot_of(F.col("timestamp"), gap))
-        .withColumn("previous_in_slot", F.lag("timestamp").over(in_slot))
-        .join(index, ["user_id", "slot"])
-        .select(
-            *EVENT_COLUMNS,
-            timediff.alias("timediff"),
-            opens_session(timediff, gap).alias("is_new_session"),
-            F.col("session_number").cast("string").alias("session_id"),
-        )
-    )
-
-
-def sessionize(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Deduplicate valid rows and label each event with its pause and its session."""
-    return label_events(deduplicate(rows), session_index(rows, rules.gap), rules.gap)

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail import schemas
-from shoptrail.operators.cleaning import clean
+from shoptrail.operators.cleaning import clean, deduplicate
 from shoptrail.operators.grids import single_row
 from shoptrail.operators.joins import without_users
-from shoptrail.operators.sessions import sessionize
+from shoptrail.operators.sessionize import sessionize
 from shoptrail.plans import exports, ingest, run_record, steps
 from shoptrail.plans.run import BatchRun, new_run_id, run
 from shoptrail.rules import FUNNEL_STAGES
@@ -86,7 +86,8 @@ def save_run_record(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each of the log's events once, by behavior, and return the stored rows."""
     path = scratch_path(spark, "deduplicated")
-    steps.save_deduplicated(clean(tables.behavior_log(spark, data_dir)), path)
+    rows = clean(tables.behavior_log(spark, data_dir))
+    steps.save_deduplicated(deduplicate(rows), rows, path)
     return read_by_behavior(spark, path)
 
 

@@ -15,9 +15,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail import schemas
-from shoptrail.operators.sessions import label_events, session_index
-from shoptrail.plans import run_record, steps
-from shoptrail.plans.steps import Audit
+from shoptrail.operators.sessionize import sessionize
+from shoptrail.plans import run_record
+from shoptrail.plans.steps import (
+    Audit,
+    save_cleaned,
+    save_deduplicated,
+    save_final,
+    save_flagged_users,
+    save_funnel,
+    save_sessionized,
+)
 from shoptrail.rules import DEFAULT_RULES, Rules
 from shoptrail.sources import filesystem
 from shoptrail.sources.event_files import read_by_behavior, read_event_csv
@@ -28,8 +36,8 @@ RECEIPT = "_receipt.json"
 # Each step, named after its folder, and the steps whose output it reads.
 STEP_INPUTS = {
     "cleaned": (),
-    "deduplicated": ("cleaned",),
-    "sessionized": ("deduplicated",),
+    "sessionized": ("cleaned",),
+    "deduplicated": ("sessionized",),
     "funnel": ("cleaned",),
     "flagged_users": ("cleaned",),
     "final": ("sessionized", "flagged_users"),
@@ -81,32 +89,26 @@ class BatchRun:
 
         def work(path: str) -> Audit:
             log = read_event_csv(self.spark, source) if isinstance(source, str) else source
-            return steps.save_cleaned(log, path, self.rules)
+            return save_cleaned(log, path, self.rules)
 
         return self._step("cleaned", work, run_id)
 
     def transform(self) -> Audit:
         """Deduplicate and sessionize the cleaned log, compute the funnel and flag bots.
 
-        Session bounds, the funnel and the flags do not depend on repeats being gone. They are
-        taken from the cleaned rows, which still lie in log order and so combine well map-side.
+        Sessionizing removes repeats in its own sort, so the deduplicated table is simply copied out
+        of its result, and the log is shuffled only once.
         """
         self._require("cleaned")
         rules = self.rules
         rows = read_by_behavior(self.spark, self.folder("cleaned"))
-
-        def sessionize(path: str) -> Audit:
-            events = read_by_behavior(self.spark, self.folder("deduplicated"))
-            labeled = label_events(events, session_index(rows, rules.gap), rules.gap)
-            return steps.save_sessionized(labeled, path)
-
+        session = self._step("sessionized", lambda to: save_sessionized(sessionize(rows, rules), to))
+        events = self._read("sessionized", schemas.SESSIONIZED_EVENTS)
         return {
-            "dedup": self._step("deduplicated", lambda to: steps.save_deduplicated(rows, to, rules)),
-            "session": self._step("sessionized", sessionize),
-            "funnel": self._step("funnel", lambda to: steps.save_funnel(rows, to)),
-            "abnormal": self._step(
-                "flagged_users", lambda to: steps.save_flagged_users(rows, to, rules)
-            ),
+            "dedup": self._step("deduplicated", lambda to: save_deduplicated(events, rows, to, rules)),
+            "session": session,
+            "funnel": self._step("funnel", lambda to: save_funnel(rows, to)),
+            "abnormal": self._step("flagged_users", lambda to: save_flagged_users(rows, to, rules)),
         }
 
     def load(self) -> Audit:
@@ -115,7 +117,7 @@ class BatchRun:
         def work(path: str) -> Audit:
             sessionized = self._read("sessionized", schemas.SESSIONIZED_EVENTS)
             flagged = self._read("flagged_users", schemas.FLAGGED_USERS)
-            return steps.save_final(sessionized, flagged, path)
+            return save_final(sessionized, flagged, path)
 
         return self._step("final", work)
 

@@ -1,7 +1,7 @@
 """The steps of the batch run. Each writes one folder, and logs and returns its audit.
 
-Counts are observed in the stage that writes the data. They cost no second scan, and a task that is
-retried after an executor is lost is not counted twice.
+Counts come from the written files' metadata, or are observed in the stage that writes them. Either
+way the data is not scanned again, and a task that is retried is not counted twice.
 """
 
 import functools
@@ -15,13 +15,18 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shoptrail import schemas
-from shoptrail.functions.events import is_behavior, is_valid
-from shoptrail.operators.bots import count_abnormal_sessions
-from shoptrail.operators.cleaning import clean, count_copies
+from shoptrail.functions.events import behavior_counts
+from shoptrail.operators.bots import apply_rule, screen
+from shoptrail.operators.cleaning import clean
 from shoptrail.operators.funnel import funnel
 from shoptrail.operators.joins import without_users
 from shoptrail.rules import DEFAULT_RULES, Rules
-from shoptrail.sources.event_files import table_bytes, write_by_behavior, write_table
+from shoptrail.sources.event_files import (
+    read_by_behavior,
+    table_bytes,
+    write_by_behavior,
+    write_table,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -57,11 +62,10 @@ def _share(part: int, whole: int) -> float:
 def save_cleaned(log: DataFrame, path: str, rules: Rules = DEFAULT_RULES) -> Audit:
     """Store the valid rows by behavior; report rows read, kept and dropped."""
     seen = Observation()
-    kept = [F.count_if(is_valid(rules) & is_behavior(name)).alias(name) for name in rules.behaviors]
-    write_by_behavior(clean(log.observe(seen, F.count("*").alias("_all"), *kept), rules), path)
+    write_by_behavior(clean(log.observe(seen, F.count("*").alias("rows")), rules), path)
 
-    counts = dict(seen.get)
-    read = counts.pop("_all")
+    read = seen.get["rows"]
+    counts = _rows_by_behavior(read_by_behavior(log.sparkSession, path), rules)
     dropped = read - sum(counts.values())
     return {
         "raw_rows": read,
@@ -76,27 +80,31 @@ def save_cleaned(log: DataFrame, path: str, rules: Rules = DEFAULT_RULES) -> Aud
 
 
 @_audited
-def save_deduplicated(rows: DataFrame, path: str, rules: Rules = DEFAULT_RULES) -> Audit:
-    """Store one row per event by behavior; report the repeats, per behavior and in total."""
-    seen = Observation()
-    scopes = {"_all": F.lit(True)} | {name: is_behavior(name) for name in rules.behaviors}
-    tallies = []
-    for name, inside in scopes.items():
-        tallies.append(F.zeroifnull(F.sum(F.when(inside, F.col("copies")))).alias(f"{name}_in"))
-        tallies.append(F.count_if(inside).alias(f"{name}_out"))
-    write_by_behavior(count_copies(rows).observe(seen, *tallies), path)
-    counts = seen.get
-
-    def figures(name: str) -> Audit:
-        before, after = counts[f"{name}_in"], counts[f"{name}_out"]
+def save_deduplicated(
+    events: DataFrame, rows: DataFrame, path: str, rules: Rules = DEFAULT_RULES
+) -> Audit:
+    """Store the distinct ``events`` of valid ``rows`` by behavior; report how many repeats went."""
+    write_by_behavior(events, path)
+    before = _rows_by_behavior(rows, rules)
+    after = _rows_by_behavior(read_by_behavior(rows.sparkSession, path), rules)
+
+    def figures(rows_in: int, rows_out: int) -> Audit:
         return {
-            "rows_before": before,
-            "rows_after": after,
-            "dup_count": before - after,
-            "dup_ratio": _share(before - after, before),
+            "rows_before": rows_in,
+            "rows_after": rows_out,
+            "dup_count": rows_in - rows_out,
+            "dup_ratio": _share(rows_in - rows_out, rows_in),
         }
 
-    return {**figures("_all"), "partitions": {name: figures(name) for name in rules.behaviors}}
+    return {
+        **figures(sum(before.values()), sum(after.values())),
+        "partitions": {name: figures(before[name], after[name]) for name in rules.behaviors},
+    }
+
+
+def _rows_by_behavior(rows: DataFrame, rules: Rules) -> dict[str, int]:
+    """On a table partitioned by behavior, this reads no column."""
+    return dict(zip(rules.behaviors, rows.agg(*behavior_counts(rules, "rows")).first()))
 
 
 @_audited
@@ -119,17 +127,14 @@ def save_funnel(rows: DataFrame, path: str) -> Audit:
 @_audited
 def save_flagged_users(rows: DataFrame, path: str, rules: Rules = DEFAULT_RULES) -> Audit:
     """Store the bot-like users; report how many there are, and their share of all users."""
-    seen = Observation()
-    is_flagged = F.col("abnormal_sessions") > 0
-    users = count_abnormal_sessions(rows, rules).observe(
-        seen, F.count_if(is_flagged).alias("flagged"), F.count("*").alias("everyone")
-    )
-    write_table(users.where(is_flagged), path)
-    counts = seen.get
+    screening, seen = screen(rows, rules), Observation()
+    flagged = apply_rule(screening.suspect_rows, rules)
+    write_table(flagged.observe(seen, F.count("*").alias("users")), path)
+    count = seen.get["users"]
     return {
-        "abnormal_user_count": counts["flagged"],
-        "global_users": counts["everyone"],
-        "abnormal_ratio": _share(counts["flagged"], counts["everyone"]),
+        "abnormal_user_count": count,
+        "global_users": screening.users,
+        "abnormal_ratio": _share(count, screening.users),
     }
 
 

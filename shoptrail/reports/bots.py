@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.clock import DAY, HOUR, MINUTE, floor_to
 from shoptrail.functions.events import stage_label
 from shoptrail.functions.metrics import percentage
-from shoptrail.operators.bots import is_abnormal
+from shoptrail.operators.bots import flagged_users, is_abnormal, screen
 from shoptrail.operators.cleaning import clean, distinct_events
 from shoptrail.operators.grids import expand, fill_grid
 from shoptrail.operators.sessions import (
@@ -54,14 +54,14 @@ def event_gaps(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def abnormal_sessions(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The sessions for which users are flagged, numbered among all sessions of their timeline."""
-    events = distinct_events(clean(log, rules))
+    events = distinct_events(screen(clean(log, rules), rules).suspect_rows)
     sessions = session_table(events, rules.detection_keys, rules.gap, behavior_num=F.count("*"))
     return sessions.where(is_abnormal(rules))
 
 
-def _behavior_spans(log: DataFrame, rules: Rules, gap: int) -> DataFrame:
+def _behavior_spans(rows: DataFrame, gap: int) -> DataFrame:
     """Each behavior's spans, laid out by user so that all later per-user steps share a shuffle."""
-    events = distinct_events(clean(log, rules))
+    events = distinct_events(rows)
     spans = activity_spans(events, _BEHAVIOR_TIMELINE, gap, behavior_num=F.count("*"))
     return spans.repartition("user_id")
 
@@ -72,7 +72,8 @@ def rule_comparison(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     Those with ``flagged_per_behavior`` false escape the default rule by alternating behaviors.
     """
     together = F.col("together")
-    both_ways = expand(_behavior_spans(log, rules, rules.gap), together=[True, False]).withColumn(
+    spans = _behavior_spans(screen(clean(log, rules), rules).suspect_rows, rules.gap)
+    both_ways = expand(spans, together=[True, False]).withColumn(
         "behavior_type", F.when(~together, F.col("behavior_type"))
     )
     return (
@@ -97,7 +98,7 @@ def threshold_sweep(
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """The sessions, users and events that each combination of thresholds would remove."""
-    spans = _behavior_spans(log, rules, min(gaps))
+    spans = _behavior_spans(clean(log, rules), min(gaps))
     finest = merge_spans(spans, rules.detection_keys, min(gaps), ["behavior_num"])
     keys = [*rules.detection_keys, "gap"]
     sessions = merge_spans(expand(finest, gap=gaps), keys, F.col("gap"), ["behavior_num"])
@@ -128,16 +129,13 @@ def threshold_sweep(
 
 def traffic_impact(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each funnel stage's events, users and rate, with and without the flagged users."""
-    spans = _behavior_spans(log, rules, rules.gap)
-    verdicts = (
-        merge_spans(spans, rules.detection_keys, rules.gap, ["behavior_num"])
-        .groupBy("user_id")
-        .agg((~F.bool_or(is_abnormal(rules))).alias("kept"))
-    )
+    rows = clean(log, rules)
     totals = (
-        spans.groupBy("user_id", stage_label().alias("stage"))
-        .agg(F.sum("behavior_num").alias("events"))
-        .join(verdicts, "user_id")
+        distinct_events(rows)
+        .groupBy("user_id", stage_label().alias("stage"))
+        .agg(F.count("*").alias("events"))
+        .join(flagged_users(rows, rules), "user_id", "left")
+        .withColumn("kept", F.col("abnormal_sessions").isNull())
         .groupBy("stage")
         .agg(
             F.sum("events").alias("events_all"),

@@ -12,6 +12,12 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # With one open file per behavior, a partitioned write does not have to sort its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Events are narrow, so a default split holds too many of them to aggregate in memory.
+    "spark.sql.files.maxPartitionBytes": "64m",
+    # A run is many short jobs; these three cut the cost of building and compiling each.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

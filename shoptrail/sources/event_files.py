@@ -12,6 +12,14 @@ from shoptrail.sources import filesystem
 # Padding is data here: " pv" must reach cleaning as it is, to be rejected there.
 _CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# Ids and timestamps rarely repeat within a page, and building dictionaries for them only to give
+# up takes a third of the time of a write.
+PARQUET_OPTIONS = {
+    "parquet.enable.dictionary": "false",
+    "parquet.enable.dictionary#behavior_type": "true",
+    "parquet.enable.dictionary#category_id": "true",
+}
+
 
 def read_event_csv(spark: SparkSession, path: str, mode: str = "FAILFAST") -> DataFrame:
     """Read a headerless CSV log. A missing path fails at once, a malformed line when it is read.
@@ -29,7 +37,7 @@ def write_event_csv(rows: DataFrame, path: str) -> None:
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a Parquet table in place of whatever an earlier run wrote there."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(path, partitionBy=list(partition_by) or None)
+    writer.options(**PARQUET_OPTIONS).parquet(path, partitionBy=list(partition_by) or None)
 
 
 def write_by_behavior(rows: DataFrame, path: str) -> None:

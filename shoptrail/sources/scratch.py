@@ -15,6 +15,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.sources.event_files import PARQUET_OPTIONS
 from shoptrail.sources.filesystem import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -30,6 +31,10 @@ class Stored(NamedTuple):
     rows: int
     measured: dict[str, Any]
 
+    def select(self, *columns: str | Column) -> "Stored":
+        """The same rows with only these columns."""
+        return self._replace(frame=self.frame.select(*columns))
+
     def renamed(self, **new_names: str) -> "Stored":
         """The same result with some columns renamed."""
         return self._replace(frame=self.frame.withColumnsRenamed(new_names))
@@ -75,7 +80,8 @@ def store(frame: DataFrame, label: str, **aggregates: Column) -> Stored:
     path = scratch_path(spark, label)
     observation = Observation()
     named = [column.alias(name) for name, column in aggregates.items()]
-    frame.observe(observation, F.count("*").alias("rows"), *named).write.parquet(path)
+    observed = frame.observe(observation, F.count("*").alias("rows"), *named)
+    observed.write.options(**PARQUET_OPTIONS).parquet(path)
     measured = dict(observation.get)
     return Stored(spark.read.schema(frame.schema).parquet(path), measured.pop("rows"), measured)
 
