@@ -28,6 +28,15 @@ def is_valid(rules: Rules) -> Column:
     return has_valid_user() & has_valid_time(rules) & is_behavior(*rules.behaviors)
 
 
+def same_key(left: str, right: str, columns: Sequence[str]) -> list[Column]:
+    """An equi-join condition between two aliases of valid rows.
+
+    Null items match each other. No other key can be null, and plain equality joins much faster.
+    """
+    sides = ((name, F.col(f"{left}.{name}"), F.col(f"{right}.{name}")) for name in columns)
+    return [a.eqNullSafe(b) if name == "item_id" else a == b for name, a, b in sides]
+
+
 def behavior_rank(rules: Rules) -> Column:
     """The behavior's position in ``rules.behaviors``, from 0. It orders events within a second."""
     return F.coalesce(

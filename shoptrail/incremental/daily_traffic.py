@@ -36,7 +36,7 @@ class DailyTraffic:
 
         touched = self.events.read()
         if self.events.versions(before=number):
-            touched = touched.where(F.col("event_date").isin(delivery.days))
+            touched = touched.where(delivery.on_touched_day())
         figures = touched.groupBy("event_date", "behavior_type").agg(
             F.count("*").alias("events"),
             F.count_distinct("user_id").alias("users"),

@@ -1,16 +1,16 @@
 """A delivery of new rows, and how it is matched with the events that are already stored."""
 
-import datetime
 import logging
 from functools import cached_property
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import shop_date
+from shoptrail.functions.events import same_key
 from shoptrail.operators.cleaning import clean, deduplicate
-from shoptrail.operators.joins import fits_broadcast, same_values
+from shoptrail.operators.joins import fits_broadcast
 from shoptrail.rules import Rules
 from shoptrail.schemas import EVENT_KEY, EVENTS
 from shoptrail.sources.change_table import ChangeTable
@@ -36,23 +36,30 @@ class Delivery:
         logger.info("delivery %d holds %d valid events", self.number, stored.rows)
         return stored
 
-    @property
-    def days(self) -> list[datetime.date]:
-        """The days with an event: at most as many as the valid time range has."""
-        return self._stored.measured["days"]
+    def on_touched_day(self) -> Column:
+        """A filter on ``event_date`` for the delivery's days, which the valid time range bounds."""
+        days = ", ".join(f"DATE '{day}'" for day in self._stored.measured["days"])
+        return F.expr(f"event_date IN ({days})") if days else F.lit(False)
 
     def join_stored(self, table: ChangeTable, how: str) -> DataFrame:
         """Join the events, as ``new``, with the same events as stored before, as ``old``.
 
         Only the days that the delivery touches are read. If the delivery is small enough to
-        broadcast, they are not shuffled either, and no more rows can match than it has.
+        broadcast, they are not shuffled either: a probe with the events' hashes sifts out the few
+        stored rows that can match, about one per event at most.
         """
-        new = self._stored.frame.alias("new")
-        old = table.read(before=self.number).where(F.col("event_date").isin(self.days)).alias("old")
-        same_event = same_values("new", "old", EVENT_KEY)
-        if fits_broadcast(self._stored):
-            old = F.broadcast(old.join(F.broadcast(new), same_event, "left_semi"))
-        return new.join(old, same_event, how)
+        new, is_small = self._stored.frame, fits_broadcast(self._stored)
+
+        def candidates(stored: DataFrame) -> DataFrame:
+            stored = stored.where(self.on_touched_day())
+            if not is_small:
+                return stored
+            hashes = F.broadcast(new.select(F.xxhash64(*EVENT_KEY).alias("event_hash")))
+            return stored.join(hashes, F.xxhash64(*EVENT_KEY) == F.col("event_hash"), "left_semi")
+
+        old = table.read(before=self.number, narrow=candidates).alias("old")
+        same_event = same_key("new", "old", EVENT_KEY)
+        return new.alias("new").join(F.broadcast(old) if is_small else old, same_event, how)
 
     def unseen(self, table: ChangeTable) -> DataFrame:
         """The events that ``table`` did not hold before this delivery."""

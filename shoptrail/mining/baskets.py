@@ -76,7 +76,7 @@ def frequent_category_sets(
     """
     session = ["user_id", "session_seq"]
     rows = without_bots(clean(log, rules), rules)
-    held = store(session_values(rows, F.col("category_id"), "category", rules.gap), "baskets").frame
+    held = store(session_values(rows, F.col("category_id"), "category", rules.gap), "held").frame
     basket_count = held.select(session).distinct().count()
     needed = max(min_sessions, math.ceil(basket_count / one_in))
 
@@ -86,7 +86,8 @@ def frequent_category_sets(
         .groupBy(session)
         .agg(F.collect_list(F.when(F.col("count").isNotNull(), F.col("category"))).alias("items"))
     )
-    # FP-growth rounds the share up to whole baskets; half a basket less is safe from float error.
+    baskets = store(baskets, "baskets").frame
+    # FP-growth takes the ceiling of its share of baskets; half a basket less is safe from float error.
     share = min(1.0, (needed - 0.5) / max(basket_count, 1))
     tasks = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     itemsets = FPGrowth(minSupport=share, numPartitions=tasks).fit(baskets).freqItemsets

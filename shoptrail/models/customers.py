@@ -66,17 +66,17 @@ def user_segments(log: DataFrame, segments: int = 4, rules: Rules = DEFAULT_RULE
     """
     counts = [f"{name}_events" for name in rules.behaviors]
     per_user = distinct_events(clean(log, rules)).groupBy("user_id")
-    users = store(per_user.agg(*behavior_counts(rules, "events")), "event-counts")
-    if not users.rows:
-        return users.frame.withColumn("segment", F.lit(1))
+    users = store(per_user.agg(*behavior_counts(rules, "events")), "event-counts").frame
+    points = store(users.groupBy(counts).count().orderBy(counts), "distinct-points")
+    if points.rows < 2:
+        return users.withColumn("segment", F.lit(1))
 
     point = array_to_vector(F.array(*(F.log1p(name) for name in counts)))
-    points = store(users.frame.groupBy(counts).count().orderBy(counts), "distinct-points").frame
     kmeans = KMeans(k=segments, weightCol="count", maxIter=100, tol=0.005, seed=0)
-    model = kmeans.fit(points.withColumn("features", point))
+    model = kmeans.fit(points.frame.withColumn("features", point))
 
     activity = [center.sum() for center in model.clusterCenters()]
     numbers = (np.argsort(np.argsort(activity)) + 1).tolist()
-    return model.transform(users.frame.withColumn("features", point)).select(
+    return model.transform(users.withColumn("features", point)).select(
         "user_id", *counts, F.get(F.lit(numbers), F.col("prediction")).alias("segment")
     )

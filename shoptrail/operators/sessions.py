@@ -9,7 +9,7 @@ a shopper or a crawler with a third of the log.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import floor_to
@@ -20,7 +20,7 @@ def slot_of(seconds: Column, gap: int) -> Column:
     return floor_to(seconds, gap + 1)
 
 
-def opens_session(pause: Column, gap: int | Column) -> Column:
+def opens_session(pause: Column, gap: int) -> Column:
     """Whether an event starts a session, given the pause before it (null for a first event)."""
     return F.coalesce(pause > gap, F.lit(True))
 
@@ -34,23 +34,28 @@ def activity_spans(rows: DataFrame, keys: Sequence[str], gap: int, **totals: Col
     )
 
 
-def number_spans(spans: DataFrame, keys: Sequence[str], gap: int | Column) -> DataFrame:
-    """Add ``session_seq``, from 1 per timeline, and ``previous_end``. Spans may overlap."""
-    timeline = Window.partitionBy(*keys).orderBy("session_start", "session_end")
-    before = timeline.rowsBetween(Window.unboundedPreceding, -1)
+def _timeline(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy("session_start", "session_end")
+
+
+def _with_previous_end(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    before = _timeline(keys).rowsBetween(Window.unboundedPreceding, -1)
+    return spans.withColumn("previous_end", F.max("session_end").over(before))
+
+
+def _session_seq(keys: Sequence[str], gap: int) -> Column:
     opens = opens_session(F.col("session_start") - F.col("previous_end"), gap)
-    return spans.withColumn("previous_end", F.max("session_end").over(before)).withColumn(
-        "session_seq", F.count_if(opens).over(timeline)
-    )
+    return F.count_if(opens).over(_timeline(keys))
 
 
-def merge_spans(
-    spans: DataFrame, keys: Sequence[str], gap: int | Column, sums: Sequence[str] = ()
-) -> DataFrame:
-    """Join spans that lie at most ``gap`` apart into sessions, adding up the ``sums`` columns."""
+def number_spans(spans: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
+    """Add ``session_seq``, from 1 per timeline, and ``previous_end``. Spans may overlap."""
+    return _with_previous_end(spans, keys).withColumn("session_seq", _session_seq(keys, gap))
+
+
+def _add_up(numbered: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
     return (
-        number_spans(spans, keys, gap)
-        .groupBy(*keys, "session_seq")
+        numbered.groupBy(*keys, "session_seq")
         .agg(
             F.min("session_start").alias("session_start"),
             F.max("session_end").alias("session_end"),
@@ -60,6 +65,25 @@ def merge_spans(
     )
 
 
+def merge_spans(
+    spans: DataFrame, keys: Sequence[str], gap: int, sums: Sequence[str] = ()
+) -> DataFrame:
+    """Join spans that lie at most ``gap`` apart into sessions, adding up the ``sums`` columns."""
+    return _add_up(number_spans(spans, keys, gap), keys, sums)
+
+
+def sessions_by_gap(
+    spans: DataFrame, keys: Sequence[str], gaps: Sequence[int], sums: Sequence[str] = ()
+) -> DataFrame:
+    """The sessions under each ``gap``, from one sort of spans that were cut at the smallest."""
+    numberings = [
+        F.struct(F.lit(gap).alias("gap"), _session_seq(keys, gap).alias("session_seq"))
+        for gap in gaps
+    ]
+    numbered = _with_previous_end(spans, keys).withColumn("numberings", F.array(*numberings))
+    return _add_up(numbered.select("*", F.inline("numberings")), [*keys, "gap"], sums)
+
+
 def session_table(rows: DataFrame, keys: Sequence[str], gap: int, **totals: Column) -> DataFrame:
     """One row per session: its number, start, end, duration and additive ``totals``.
 

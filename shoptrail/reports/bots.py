@@ -18,6 +18,7 @@ from shoptrail.operators.sessions import (
     merge_spans,
     opens_session,
     session_table,
+    sessions_by_gap,
     slot_of,
     slot_sessions,
 )
@@ -99,9 +100,7 @@ def threshold_sweep(
 ) -> DataFrame:
     """The sessions, users and events that each combination of thresholds would remove."""
     spans = _behavior_spans(clean(log, rules), min(gaps))
-    finest = merge_spans(spans, rules.detection_keys, min(gaps), ["behavior_num"])
-    keys = [*rules.detection_keys, "gap"]
-    sessions = merge_spans(expand(finest, gap=gaps), keys, F.col("gap"), ["behavior_num"])
+    sessions = sessions_by_gap(spans, rules.detection_keys, gaps, ["behavior_num"])
     verdicts = [
         F.struct(
             F.lit(duration).alias("max_duration"),

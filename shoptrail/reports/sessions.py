@@ -10,13 +10,13 @@ from shoptrail.functions.events import behavior_counts, behavior_name, behavior_
 from shoptrail.functions.metrics import rounded
 from shoptrail.operators.bots import without_bots
 from shoptrail.operators.cleaning import clean, distinct_events
-from shoptrail.operators.grids import expand, fill_grid
+from shoptrail.operators.grids import fill_grid
 from shoptrail.operators.sessions import (
     activity_spans,
-    merge_spans,
     number_spans,
     opens_session,
     session_table,
+    sessions_by_gap,
     slot_of,
 )
 from shoptrail.rules import DEFAULT_RULES, Rules
@@ -48,9 +48,9 @@ def gap_sweep(
     A longer timeout only joins the sessions of a shorter one, so the log is read once.
     """
     events = distinct_events(clean(log, rules))
-    finest = session_table(events, ["user_id"], min(gaps), events=F.count("*"))
+    spans = activity_spans(events, ["user_id"], min(gaps), events=F.count("*"))
     totals = (
-        merge_spans(expand(finest, gap=gaps), ["user_id", "gap"], F.col("gap"), ["events"])
+        sessions_by_gap(spans, ["user_id"], gaps, ["events"])
         .groupBy("gap")
         .agg(
             F.count("*").alias("session_count"),

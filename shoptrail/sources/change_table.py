@@ -8,17 +8,19 @@ A folder counts only once it holds a commit marker. A write that stops midway th
 table as it was, and a version that is committed a second time changes nothing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.functions.events import same_key
 from shoptrail.sources import filesystem
+from shoptrail.sources.event_files import write_table
 
 # The column that says what a row does, and its values. A replacement or deletion hides the rows
 # of earlier versions that have its key.
 CHANGE = "_change"
-INSERT, REPLACE, DELETE = "insert", "replace", "delete"
+INSERT, REPLACE, DELETE = 0, 1, 2
 
 VERSION = "_version"
 _MARKER = "_COMMITTED"
@@ -31,7 +33,7 @@ class ChangeTable:
         self.spark = spark
         self.path = path
         self.key = list(key)
-        self._stored_schema = f"{schema}, {CHANGE} STRING, {VERSION} BIGINT"
+        self._stored_schema = f"{schema}, {CHANGE} INT, {VERSION} BIGINT"
 
     def versions(self, before: int | None = None) -> list[int]:
         """The committed versions, oldest first."""
@@ -51,17 +53,25 @@ class ChangeTable:
             changes = changes.withColumn(CHANGE, F.lit(INSERT))
         self._write("changes", version, changes)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table's current rows, or its rows as they were ``before`` a version."""
+    def read(
+        self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """The table's current rows, or its rows as they were ``before`` a version.
+
+        ``narrow`` drops unwanted rows early, before they are checked for being superseded.
+        """
         snapshot = max(self._committed("snapshot", before), default=-1)
         folders = [self._folder("snapshot", snapshot)] if snapshot >= 0 else []
         folders += [self._folder("changes", v) for v in self.versions(before) if v > snapshot]
 
         rows = self._read(folders).where(F.col(CHANGE) != DELETE)
+        if narrow:
+            rows = narrow(rows)
         if self.key and len(folders) > 1:
-            later = self._read(folders[1:]).where(F.col(CHANGE) != INSERT)
-            same_key = [rows[name].eqNullSafe(later[name]) for name in self.key]
-            rows = rows.join(later, [*same_key, later[VERSION] > rows[VERSION]], "left_anti")
+            edits = self._read(folders[1:]).where(F.col(CHANGE).isin(REPLACE, DELETE))
+            is_later = F.col(f"edit.{VERSION}") > F.col(f"row.{VERSION}")
+            hides = [*same_key("row", "edit", self.key), is_later]
+            rows = rows.alias("row").join(edits.alias("edit"), hides, "left_anti")
         return rows.drop(CHANGE, VERSION)
 
     def written(self, version: int) -> DataFrame:
@@ -93,5 +103,5 @@ class ChangeTable:
 
     def _write(self, kind: str, version: int, rows: DataFrame) -> None:
         folder = self._folder(kind, version)
-        rows.withColumn(VERSION, F.lit(version).cast("bigint")).write.parquet(folder, "overwrite")
+        write_table(rows.withColumn(VERSION, F.lit(version).cast("bigint")), folder)
         filesystem.write_text(self.spark, f"{folder}/{_MARKER}", "")

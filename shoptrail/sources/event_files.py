@@ -15,9 +15,8 @@ _CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailing
 # Ids and timestamps rarely repeat within a page, and building dictionaries for them only to give
 # up takes a third of the time of a write.
 PARQUET_OPTIONS = {
-    "parquet.enable.dictionary": "false",
-    "parquet.enable.dictionary#behavior_type": "true",
-    "parquet.enable.dictionary#category_id": "true",
+    f"parquet.enable.dictionary#{name}": "false"
+    for name in ("user_id", "item_id", "timestamp", "session_id", "session_start", "session_end")
 }
 
 

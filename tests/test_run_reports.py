@@ -1,0 +1,42 @@
+"""Comparing saved runs."""
+
+import logging
+
+from shoptrail import schemas
+from shoptrail.reports import runs
+from tests.datasets import record_body
+from tests.support import frame, rows_of
+
+SLOW = record_body([12.74, 68.08, 44.49, 44.03, 14.10, 203.81])
+FAST = record_body([10.89, 63.35, 45.71, 27.62, 6.90, 157.86])
+
+
+def test_the_latest_readable_runs_are_compared_and_the_rest_reported(spark, tmp_path, caplog):
+    # Made-up records; runs 4 and 6 are cut off on purpose.
+    records = [
+        (1, 1, "v1", 100, SLOW),
+        (2, 1, "v2", 200, SLOW),
+        (3, 1, "v2", 200, FAST),
+        (4, 1, "v2", 300, FAST[:50]),
+        (5, 2, "v1", 100, SLOW),
+        (6, 3, "v2", 100, ""),
+    ]
+    with caplog.at_level(logging.WARNING):
+        found = runs.save_comparison(frame(spark, records, schemas.RUN_RECORDS), str(tmp_path))
+
+    assert {row.metric: row.change_pct for row in found.collect()} == {
+        "extract_seconds": -14.5,
+        "dedup_seconds": -6.9,
+        "session_seconds": 2.7,
+        "abnormal_seconds": -37.3,
+        "load_seconds": -51.1,
+        "total_seconds": -22.5,
+        "final_row_count": 0.0,
+        "file_size_mb": 0.0,
+    }
+    left_out = spark.read.json(str(tmp_path / "incomparable_logs"))
+    assert rows_of(left_out.select("log_id", "has_v1", "has_v2")) == [
+        (2, True, False),
+        (3, False, False),
+    ]
+    assert "skipped 2 of 6 run records" in caplog.text
