@@ -21,11 +21,11 @@ def _parser() -> argparse.ArgumentParser:
     folders.add_argument("--output", required=True, help="folder for the results")
     folders.add_argument("--temp", required=True, help="shared folder for the stages in between")
 
-    start = commands.add_parser("run", parents=[folders], help="turn a CSV log into the final table")
+    start = commands.add_parser("run", parents=[folders], help="process a CSV log end to end")
     start.add_argument("csv", help="a headerless CSV file, or a folder of them")
     for name in _NUMERIC_RULES:
-        flag = "--" + name.replace("_", "-")
-        start.add_argument(flag, type=int, default=getattr(Rules, name), help="default: %(default)s")
+        flag, default = "--" + name.replace("_", "-"), getattr(Rules, name)
+        start.add_argument(flag, type=int, default=default, help=f"default: {default}")
     start.add_argument(
         "--all-behaviors", action="store_true", help="detect bots over all behaviors together"
     )

@@ -12,8 +12,8 @@ def percentage(part: Column, whole: Column) -> Column:
 def fixed_text(value: Column, places: int) -> Column:
     """The number as text with exactly ``places`` decimals and no grouping.
 
-    ``format_number`` rounds the double's exact binary value, ties to even, as Python's ``round``
-    does. ``round`` and ``bround`` start from its shortest decimal form and can differ by a digit.
+    ``format_number`` goes by the double's exact binary value, ties to even, as Python does.
+    Spark's ``round`` and ``bround`` start from its shortest decimal form and can differ.
     """
     return F.replace(F.format_number(value, places), F.lit(","), F.lit(""))
 

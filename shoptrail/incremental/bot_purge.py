@@ -12,7 +12,8 @@ from shoptrail.sources.change_table import CHANGE, DELETE, INSERT, ChangeTable
 from shoptrail.sources.scratch import Stored, counted, store
 
 _HISTORY = (
-    "delivery_no INT, newly_flagged BIGINT, purged_rows BIGINT, added_rows BIGINT, final_rows BIGINT"
+    "delivery_no INT, newly_flagged BIGINT, "
+    "purged_rows BIGINT, added_rows BIGINT, final_rows BIGINT"
 )
 
 
@@ -56,16 +57,15 @@ class BotFreeEvents:
 
     def _tally(self, number: int, new_bots: Stored) -> DataFrame:
         """The delivery's line of history, counted from the stored tables."""
-        purged = join_lookup(self.events.read(before=number), new_bots, ["user_id"], "left_semi")
-        parts = {
-            "purged_rows": purged,
-            "added_rows": self.events.written(number),
-            "final_rows": self.events.read(),
-        }
-        return new_bots.frame.agg(F.count("*").alias("newly_flagged")).select(
+        marks = new_bots.select("user_id", F.lit(True).alias("purged"))
+        earlier = join_lookup(self.events.read(before=number), marks, ["user_id"], "left")
+        added = self.events.written(number).withColumn("added", F.lit(True))
+        return earlier.unionByName(added, allowMissingColumns=True).agg(
             F.lit(number).alias("delivery_no"),
-            "newly_flagged",
-            *(rows.agg(F.count("*")).scalar().alias(name) for name, rows in parts.items()),
+            F.lit(new_bots.rows).cast("bigint").alias("newly_flagged"),
+            F.count("purged").alias("purged_rows"),
+            F.count("added").alias("added_rows"),
+            (F.count("*") - F.count("purged")).alias("final_rows"),
         )
 
     def read(self) -> DataFrame:

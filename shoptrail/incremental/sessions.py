@@ -25,7 +25,12 @@ class SessionTable(ChangeTable):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], gap: int, sums: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        gap: int,
+        sums: Sequence[str] = (),
     ) -> None:
         self.keys, self.gap, self.sums = list(keys), gap, list(sums)
         self.columns = [*keys, "session_start", "session_end", *sums]
@@ -33,7 +38,7 @@ class SessionTable(ChangeTable):
         super().__init__(spark, path, schema, key=[*keys, "session_start"])
 
     def add(self, version: int, events: DataFrame, **totals: Column) -> None:
-        """Commit the sessions that ``events`` open or change. ``totals`` aggregates the ``sums``."""
+        """Commit the sessions that ``events`` open or change. ``totals`` fill the ``sums``."""
         if self.has(version):
             return
         spans = activity_spans(events, self.keys, self.gap, **totals).select(self.columns)
@@ -46,7 +51,8 @@ class SessionTable(ChangeTable):
 
     def _nearby(self, spans: Stored) -> DataFrame:
         """The stored sessions that end late enough for a new span of their timeline to reach."""
-        reach = spans.frame.groupBy(self.keys).agg((F.min("session_start") - self.gap).alias("reach"))
+        earliest = (F.min("session_start") - self.gap).alias("reach")
+        reach = spans.frame.groupBy(self.keys).agg(earliest)
         recent = F.col("session_end") >= F.lit(spans.measured["earliest"]) - self.gap
         return (
             self.read()

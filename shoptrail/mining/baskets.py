@@ -87,7 +87,7 @@ def frequent_category_sets(
         .agg(F.collect_list(F.when(F.col("count").isNotNull(), F.col("category"))).alias("items"))
     )
     baskets = store(baskets, "baskets").frame
-    # FP-growth takes the ceiling of its share of baskets; half a basket less is safe from float error.
+    # FP-growth takes the ceiling of this share of baskets; half a basket absorbs any float error.
     share = min(1.0, (needed - 0.5) / max(basket_count, 1))
     tasks = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     itemsets = FPGrowth(minSupport=share, numPartitions=tasks).fit(baskets).freqItemsets

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.events import is_behavior
 from shoptrail.operators.cleaning import clean
 from shoptrail.operators.joins import join_lookup
-from shoptrail.operators.ordered import previous, with_previous
+from shoptrail.operators.ordered import hour_block, previous, with_previous
 from shoptrail.operators.sessions import activity_spans, number_spans, slot_of
 from shoptrail.rules import DEFAULT_RULES, Rules
 from shoptrail.sources.scratch import store
@@ -47,35 +47,32 @@ def _arrivals(rows: DataFrame, gap: int) -> DataFrame:
     """Count visits by ``target``, the ``origin`` before it, and whether the session ``bought``."""
     second = F.col("timestamp")
     spans = activity_spans(rows, ["user_id"], gap, buy=F.min(F.when(is_behavior("buy"), second)))
-    first_buy = F.min("buy").over(Window.partitionBy("user_id", "session_seq"))
+    session = Window.partitionBy("user_id", "session_seq")
     slots = number_spans(spans, ["user_id"], gap).select(
-        "user_id", "slot", "session_seq", first_buy.alias("first_buy")
+        "user_id",
+        "slot",
+        F.min("session_start").over(session).alias("session_start"),
+        F.min("buy").over(session).alias("first_buy"),
     )
-    visits = (
-        rows.where(~is_behavior("buy"))
-        .select("user_id", "timestamp", "category_id")
-        .dropna()
-        .distinct()
+    order = ["timestamp", "category_id"]
+    visits = rows.where(~is_behavior("buy")).select("user_id", *order).dropna()
+    same_session = previous("timestamp") >= F.col("session_start")
+    return (
+        with_previous(visits, ["user_id"], order, hour_block(), carry=order)
         .withColumn("slot", slot_of(second, gap))
         .join(slots, ["user_id", "slot"])
         .where(second <= F.coalesce("first_buy", second))
+        .groupBy(
+            F.when(same_session, previous("category_id")).alias("origin"),
+            F.col("category_id").alias("target"),
+            F.col("first_buy").isNotNull().alias("bought"),
+        )
+        .count()
     )
-    trail = with_previous(
-        visits,
-        keys=["user_id", "session_seq"],
-        order=["timestamp", "category_id"],
-        block=F.col("slot"),
-        carry=["category_id"],
-    )
-    return trail.groupBy(
-        previous("category_id").alias("origin"),
-        F.col("category_id").alias("target"),
-        F.col("first_buy").isNotNull().alias("bought"),
-    ).count()
 
 
 def _categories(arrivals: DataFrame) -> DataFrame:
-    """Per category: its visits, the ``departures`` to anywhere else, and the ``purchases`` among them.
+    """Per category: its visits, its ``departures`` to elsewhere, and the ``purchases`` among them.
 
     A visit in a buying session that no other visit follows is a step to the purchase.
     """

@@ -24,7 +24,10 @@ def shared_actions(rows: DataFrame) -> DataFrame:
 
 
 def lockstep_rings(
-    log: DataFrame, min_shared: int = 3, rules: Rules = DEFAULT_RULES, small_group: int = SMALL_GROUP
+    log: DataFrame,
+    min_shared: int = 3,
+    rules: Rules = DEFAULT_RULES,
+    small_group: int = SMALL_GROUP,
 ) -> DataFrame:
     """Each linked user's ring (its smallest user), the ring's size and the user's direct links.
 

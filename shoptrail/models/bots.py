@@ -22,7 +22,7 @@ MIN_SPREAD = 0.02
 
 
 def latest_verdicts(reviews: DataFrame, holdout_from: int) -> DataFrame:
-    """Each user's latest decided verdict as ``label``; from ``holdout_from`` on it is for testing."""
+    """Each user's latest decided verdict as ``label``, and the ``split`` it belongs to."""
     latest = F.max(F.struct("reviewed_ts", "review_id", "is_bot"))
     split = F.when(latest["reviewed_ts"] < holdout_from, "train").otherwise("test")
     decided = reviews.dropna(subset=["is_bot"])
@@ -85,7 +85,8 @@ def anomaly_scores(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         median, high = found or (0.0, 0.0)
         excess = F.greatest(F.col(name) - median, F.lit(0.0)) / max(high - median, MIN_SPREAD)
         surprises[name] = F.log1p(excess * excess)
-    strongest = F.greatest(*(F.struct(F.col(n).alias("size"), F.lit(n).alias("name")) for n in HABITS))
+    named = (F.struct(F.col(name).alias("size"), F.lit(name).alias("name")) for name in HABITS)
+    strongest = F.greatest(*named)
     scored = users.withColumns(surprises).select(
         "user_id",
         sum(F.col(name) for name in HABITS).alias("anomaly_score"),

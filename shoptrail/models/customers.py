@@ -38,7 +38,8 @@ def purchase_propensity(
     )
     examples = store(examples, "buying-histories").frame
 
-    model = fit_scorer(examples.where(F.col("viewpoint") < 0), list(features), "bought", penalty=0.01)
+    training = examples.where(F.col("viewpoint") < 0)
+    model = fit_scorer(training, list(features), "bought", penalty=0.01)
     scored = with_score(examples.where(F.col("viewpoint") == 0), model)
     return scored.select("user_id", "bought", "score")
 

@@ -38,7 +38,7 @@ def category_traffic(
 
     # One number per day of the valid time range at most.
     totals = dict(past.groupBy("age").agg(F.sum("users")).collect())
-    weighted_total = sum(users * 0.5 ** (age / HALF_LIFE_DAYS) for age, users in sorted(totals.items()))
+    weighted_total = sum(totals[age] * 0.5 ** (age / HALF_LIFE_DAYS) for age in sorted(totals))
     share = F.sum(F.col("users") * F.pow(0.5, F.col("age") / HALF_LIFE_DAYS)) / weighted_total
     expected = F.posexplode(F.lit([_expected_total(totals, ahead) for ahead in range(days)]))
     return (

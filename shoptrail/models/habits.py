@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from shoptrail.functions.clock import shop_hour
 from shoptrail.functions.events import is_behavior
 from shoptrail.mining.rings import shared_actions
-from shoptrail.operators.cleaning import deduplicate
 from shoptrail.operators.ordered import hour_block, previous, with_previous
 from shoptrail.rules import Rules
 
@@ -41,7 +40,7 @@ def user_habits(rows: DataFrame, rules: Rules) -> DataFrame:
     ``volume`` is the logarithm of the number of events; the others are shares of those events.
     """
     events = with_previous(
-        deduplicate(rows),
+        rows,
         keys=["user_id"],
         order=["timestamp", "behavior_type", "item_id"],
         block=hour_block(),
@@ -49,7 +48,7 @@ def user_habits(rows: DataFrame, rules: Rules) -> DataFrame:
         depth=2,
     )
     signs = _signs(rules)
-    marks = events.select("user_id", F.lit(True).alias("events"), *(s.alias(n) for n, s in signs.items()))
+    marks = events.withColumns(signs).select("user_id", F.lit(True).alias("events"), *signs)
     in_step = shared_actions(rows).select("user_id", F.lit(True).alias("lockstep"))
 
     total = F.count_if("events")

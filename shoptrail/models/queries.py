@@ -24,7 +24,8 @@ def learn_session_timeout(spark: SparkSession, data_dir: str) -> DataFrame:
 def bot_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's chance of being a bot, learned from staff verdicts."""
     log, reviews = tables.behavior_log(spark, data_dir), tables.account_reviews(spark, data_dir)
-    return bots.classify_users(log, reviews, VERDICT_HOLDOUT_START, scratch_path(spark, "bot-model"))
+    path = scratch_path(spark, "bot-model")
+    return bots.classify_users(log, reviews, VERDICT_HOLDOUT_START, path)
 
 
 def user_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,13 +63,13 @@ def learn_session_timeout(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
         mixture = fit_mixture(_histogram(lengths))
         (weight, _), (short_mean, long_mean), (short_sd, long_sd) = np.squeeze(mixture).tolist()
         values = [weight, short_mean, short_sd, long_mean, long_sd, _crossover_seconds(mixture)]
-    row = single_row(log.sparkSession, gaps=lengths.measured["pauses"] or 0)
-    return row.withColumns({name: F.lit(value).cast("double") for name, value in zip(names, values)})
+    fitted = {name: F.lit(value).cast("double") for name, value in zip(names, values)}
+    return single_row(log.sparkSession, gaps=lengths.measured["pauses"] or 0).withColumns(fitted)
 
 
 def _pause_lengths(rows: DataFrame) -> Stored:
     """How often each pause between a user's distinct timestamps occurs, by its logarithm."""
-    seconds = rows.select("user_id", "timestamp").distinct()
+    seconds = rows.select("user_id", "timestamp")
     lengths = (
         with_previous(seconds, ["user_id"], ["timestamp"], hour_block(), ["timestamp"])
         .groupBy((F.col("timestamp") - previous("timestamp")).alias("pause"))
@@ -90,7 +90,7 @@ def _histogram(lengths: Stored) -> Histogram:
 
 
 def fit_mixture(histogram: Histogram) -> Mixture:
-    """The likeliest mixture that expectation-maximization finds from three starts, short hump first."""
+    """The likeliest of three expectation-maximization fits, with its short hump first."""
     places = np.arange(len(histogram.counts))
     share_so_far = np.cumsum(histogram.counts) / histogram.counts.sum()
     splits = np.searchsorted(share_so_far, [0.3, 0.6, 0.9]).clip(1, places[-1])
@@ -110,7 +110,8 @@ def _refine(histogram: Histogram, memberships: np.ndarray) -> Mixture:
     mixture = _fit_humps(histogram, memberships)
     for _ in range(MAX_STEPS):
         densities = mixture.log_densities(histogram.means)
-        before, mixture = mixture, _fit_humps(histogram, np.exp(densities - np.logaddexp(*densities)))
+        memberships = np.exp(densities - np.logaddexp(*densities))
+        before, mixture = mixture, _fit_humps(histogram, memberships)
         if np.abs(np.subtract(mixture, before)).max() < CONVERGED:
             break
     return mixture

@@ -15,8 +15,9 @@ DEFAULT_BROADCAST_CELLS = 4_000_000
 HOT_KEY_SETTING = "spark.shoptrail.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 1_000_000
 
-# Any key outside the heaviest this many holds less than one such share of the rows.
+# The list of hot keys is broadcast. A key that misses it has under 1/100,000 of the rows.
 MAX_HOT_KEYS = 100_000
+SAMPLED_ROWS_PER_TASK = 1_000
 
 # A stream's keys cannot be counted in advance, so each is spread over this many tasks.
 STREAM_SALTS = 64
@@ -43,38 +44,49 @@ def join_lookup(
     """Join ``rows`` with a table that has few rows per key, without a hot key filling one task.
 
     A small lookup table is broadcast, and ``rows`` is not shuffled at all. Otherwise the heavy
-    keys of ``rows`` are salted and only their lookup rows are repeated. ``how`` is ``inner``,
-    ``left``, ``left_semi`` or ``left_anti``. Give ``cells_per_row`` if ``lookup`` holds arrays.
+    keys of ``rows`` are salted and only their lookup rows are repeated. Identical rows get the same
+    salt; a flood of those is split by adaptive execution's skew join.
+
+    Args:
+        how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+        cells_per_row: The width of ``lookup`` in 64-bit values, if it holds arrays.
     """
     keys = list(on)
     if fits_broadcast(lookup, cells_per_row):
         return rows.join(F.broadcast(lookup.frame), keys, how)
 
+    sides = rows, lookup.frame
     if rows.isStreaming:
-        left, right = (
-            side.withColumn("_salts", F.lit(STREAM_SALTS)) for side in (rows, lookup.frame)
-        )
+        left, right = (side.withColumn("_tasks", F.lit(STREAM_SALTS)) for side in sides)
     else:
-        hot = F.broadcast(_hot_keys(rows, keys))
+        hot = hot_keys(rows, keys)
+        if not hot.rows:
+            return rows.join(lookup.frame, keys, how)
         left, right = (
-            side.join(hot, keys, "left").fillna({"_salts": 1}) for side in (rows, lookup.frame)
+            side.join(F.broadcast(hot.frame), keys, "left").fillna({"_tasks": 1}) for side in sides
         )
-    salted = left.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.col("_salts")))
-    repeated = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
-    return salted.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    salted = left.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.col("_tasks")))
+    repeated = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_tasks") - 1)))
+    return salted.drop("_tasks").join(repeated.drop("_tasks"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """At most ``MAX_HOT_KEYS`` keys that need more than one task, with how many they need."""
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Stored:
+    """At most ``MAX_HOT_KEYS`` keys that are too heavy for one task, and the ``_tasks`` they need.
+
+    Sizes are estimated from a sample. They decide only where rows go, never what comes out.
+    """
     per_task = hot_key_rows(rows.sparkSession)
+    fraction = min(1.0, SAMPLED_ROWS_PER_TASK / per_task)
     hot = (
-        rows.groupBy(keys)
-        .agg(F.ceil(F.count("*") / per_task).cast("int").alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"))
+        rows.select(*keys)
+        .sample(fraction, seed=0)
+        .groupBy(*keys)
+        .agg(F.ceil(F.count("*") / fraction / per_task).cast("int").alias("_tasks"))
+        .where(F.col("_tasks") > 1)
+        .orderBy(F.desc("_tasks"))
         .limit(MAX_HOT_KEYS)
     )
-    return store(hot, "hot-keys").frame
+    return store(hot, "hot-keys")
 
 
 def without_users(rows: DataFrame, users: DataFrame) -> DataFrame:

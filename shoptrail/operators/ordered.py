@@ -7,6 +7,8 @@ small window that joins the blocks up. Results equal those of the plain window.
 In every function, ``block`` must never fall as the order rises, and keys must not be null.
 """
 
+import functools
+import operator
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -15,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import HOUR, floor_to
+from shoptrail.operators.joins import hot_key_rows, hot_keys, join_lookup
 from shoptrail.sources.scratch import Stored, scratch_path
 from shoptrail.sources.sorted_files import read_with_position, write_sorted
 
@@ -48,7 +51,8 @@ def with_previous(
 ) -> DataFrame:
     """Give each row the ``carry`` columns of the ``depth`` rows before it in its group.
 
-    Read them with ``previous``. Rows of a group may tie in ``order`` only if they are equal.
+    Read them with ``previous``. Rows that tie in ``order`` are taken as copies, and only the least
+    by the other columns is kept, so repeats need no shuffle of their own.
     """
 
     def lags(window: WindowSpec) -> dict[str, Column]:
@@ -58,17 +62,44 @@ def with_previous(
             for steps in range(1, depth + 1)
         }
 
-    in_block = Window.partitionBy(*keys, "_block").orderBy(*order)
-    marked = rows.withColumn("_block", block).withColumns(
+    tiebreak = [F.asc_nulls_last(name) for name in rows.columns if name not in (*keys, *order)]
+    pieces = _bounded_pieces(rows.withColumn("_block", block), keys, order, tiebreak)
+    in_piece = Window.partitionBy(*keys, "_block", "_piece").orderBy(*order, *tiebreak)
+    marked = without_repeats(pieces, order, in_piece).withColumns(
         {
-            "_head": F.lag("_block", depth).over(in_block).isNull(),
-            "_tail": F.lead("_block", depth).over(in_block).isNull(),
-            **lags(in_block),
+            "_head": F.lag("_block", depth).over(in_piece).isNull(),
+            "_tail": F.lead("_block", depth).over(in_piece).isNull(),
+            **lags(in_piece),
         }
     )
     seams = marked.where(F.col("_head") | F.col("_tail"))
     heads = seams.withColumns(lags(Window.partitionBy(*keys).orderBy(*order))).where("_head")
-    return marked.where(~F.col("_head")).unionByName(heads).drop("_block", "_head", "_tail")
+    whole = marked.where(~F.col("_head")).unionByName(heads)
+    return whole.drop("_block", "_piece", "_head", "_tail")
+
+
+def without_repeats(rows: DataFrame, columns: Sequence[str], window: WindowSpec) -> DataFrame:
+    """Drop each row whose ``columns``, not all null, equal those of the row before it."""
+    matches = (F.col(name).eqNullSafe(F.lag(name).over(window)) for name in columns)
+    marked = rows.withColumn("_repeat", functools.reduce(operator.and_, matches))
+    return marked.where(~F.col("_repeat")).drop("_repeat")
+
+
+def _bounded_pieces(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], tiebreak: list[Column]
+) -> DataFrame:
+    """Add ``_piece``, which cuts any block that is too full for one task into ordered stretches."""
+    block_key = [*keys, "_block"]
+    floods = hot_keys(rows, block_key).select(*block_key)
+    if not floods.rows:
+        return rows.withColumn("_piece", F.lit(0))
+
+    flooded = join_lookup(rows, floods, block_key, "left_semi")
+    distinct = top_per_group(flooded, [*keys, *order], ["_block", *tiebreak], 1, "_copy")
+    piece = floor_to(F.col("position"), hot_key_rows(rows.sparkSession))
+    cut = with_position(distinct, [*keys, *order]).select(*rows.columns, piece.alias("_piece"))
+    ordinary = join_lookup(rows, floods, block_key, "left_anti")
+    return ordinary.withColumn("_piece", F.lit(0)).unionByName(cut)
 
 
 class Running(NamedTuple):

@@ -33,7 +33,7 @@ def sort_lines(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def ingest(lines: DataFrame, path: str, rules: Rules = DEFAULT_RULES) -> None:
-    """Store ``lines`` (``file_name``, ``line``, optionally ``line_id``), replacing earlier output."""
+    """Store rows of ``file_name``, ``line`` and optional ``line_id``, replacing earlier output."""
     write_table(sort_lines(lines, rules), path, PARTITION_COLUMNS)
 
 

@@ -100,16 +100,14 @@ class BatchRun:
         of its result, and the log is shuffled only once.
         """
         self._require("cleaned")
-        rules = self.rules
+        rules, step = self.rules, self._step
         rows = read_by_behavior(self.spark, self.folder("cleaned"))
-        session = self._step("sessionized", lambda to: save_sessionized(sessionize(rows, rules), to))
+        session = step("sessionized", lambda path: save_sessionized(sessionize(rows, rules), path))
         events = self._read("sessionized", schemas.SESSIONIZED_EVENTS)
-        return {
-            "dedup": self._step("deduplicated", lambda to: save_deduplicated(events, rows, to, rules)),
-            "session": session,
-            "funnel": self._step("funnel", lambda to: save_funnel(rows, to)),
-            "abnormal": self._step("flagged_users", lambda to: save_flagged_users(rows, to, rules)),
-        }
+        dedup = step("deduplicated", lambda path: save_deduplicated(events, rows, path, rules))
+        funnel = step("funnel", lambda path: save_funnel(rows, path))
+        abnormal = step("flagged_users", lambda path: save_flagged_users(rows, path, rules))
+        return {"dedup": dedup, "session": session, "funnel": funnel, "abnormal": abnormal}
 
     def load(self) -> Audit:
         """Write the saved sessionized events without the saved flagged users."""
@@ -172,9 +170,7 @@ def new_run_id() -> str:
     return f"{datetime.date.today().isoformat()}-{uuid.uuid4().hex[:12]}"
 
 
-def start(
-    spark: SparkSession, csv_path: str, temp_dir: str, rules: Rules = DEFAULT_RULES
-) -> str:
+def start(spark: SparkSession, csv_path: str, temp_dir: str, rules: Rules = DEFAULT_RULES) -> str:
     """Note a new run's input and rules in ``temp_dir``, where ``resume`` finds them.
 
     Returns:

@@ -28,17 +28,16 @@ _BEHAVIOR_TIMELINE = ["user_id", "behavior_type"]
 
 
 def event_gaps(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The timeline that detection sees: per user, behavior and second, the pause and the session."""
+    """What detection sees: the pause and the session at each user, behavior and second."""
     rows, slot_key = clean(log, rules), [*_BEHAVIOR_TIMELINE, "slot"]
     in_slot = Window.partitionBy(slot_key).orderBy("timestamp")
     before = F.coalesce("previous_in_slot", "previous_end")
     pause = F.col("timestamp") - before
     return (
         distinct_events(rows)
-        .withColumn("slot", slot_of(F.col("timestamp"), rules.gap))
-        .repartition(*slot_key)
-        .groupBy(*slot_key, "timestamp")
+        .groupBy(*_BEHAVIOR_TIMELINE, "timestamp")
         .agg(F.count("*").alias("events"))
+        .withColumn("slot", slot_of(F.col("timestamp"), rules.gap))
         .withColumn("previous_in_slot", F.lag("timestamp").over(in_slot))
         .join(slot_sessions(rows, _BEHAVIOR_TIMELINE, rules.gap), slot_key)
         .select(

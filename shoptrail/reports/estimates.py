@@ -11,6 +11,7 @@ from shoptrail.operators.cleaning import clean, distinct_events
 from shoptrail.operators.ordered import hour_block, previous, with_previous
 from shoptrail.operators.sessions import session_table
 from shoptrail.rules import DEFAULT_RULES, Rules
+from shoptrail.schemas import EVENT_KEY
 from shoptrail.sources.event_files import write_table
 
 # 2^14 registers: at most 16 KB per sketch and a standard error of 0.8%.
@@ -51,7 +52,7 @@ def save_audience_sketches(log: DataFrame, path: str, rules: Rules = DEFAULT_RUL
 
 
 def weekly_reach(spark: SparkSession, path: str) -> DataFrame:
-    """Each category's estimated users per week, Monday to Sunday, from the stored sketches alone."""
+    """Each category's estimated users per week, Monday to Sunday, from stored sketches alone."""
     return (
         spark.read.schema(_SKETCH_SCHEMA)
         .parquet(path)
@@ -69,11 +70,13 @@ def session_quantiles(
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Percentiles of session duration, of events per session and of the pause between events."""
-    events = distinct_events(clean(log, rules))
+    rows = clean(log, rules).select(EVENT_KEY)
+    events = distinct_events(rows)
     sessions = session_table(events, ["user_id"], rules.gap, behavior_num=F.count("*"))
-    pauses = with_previous(
-        events.select("user_id", "timestamp"), ["user_id"], ["timestamp"], hour_block(), ["timestamp"]
-    ).select((F.col("timestamp") - previous("timestamp")).alias("timediff"))
+    order = ["timestamp", "behavior_type", "item_id"]
+    pauses = with_previous(rows, ["user_id"], order, hour_block(), carry=["timestamp"]).select(
+        (F.col("timestamp") - previous("timestamp")).alias("timediff")
+    )
 
     def summarize(values: DataFrame, measures: list[str]) -> DataFrame:
         shares = [percentile / 100 for percentile in percentiles]

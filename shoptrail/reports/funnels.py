@@ -35,7 +35,7 @@ def funnel_by_day(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def funnel_by_category(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The users and rates of each stage in every category, rows without one being a category too."""
+    """The users and rates of each stage in every category. Null counts as a category."""
     return _funnel_by(clean(log, rules), "category_id")
 
 
@@ -55,7 +55,9 @@ def session_funnel(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
     # Three flags leave at most seven rows for this window.
     share = percentage(F.col("sessions"), F.sum("sessions").over(Window.partitionBy()))
-    return combinations.select(*flags, "sessions", "users", share.alias("share_pct"), "mean_duration")
+    return combinations.select(
+        *flags, "sessions", "users", share.alias("share_pct"), "mean_duration"
+    )
 
 
 def ordered_funnel(log: DataFrame, within: int = DAY, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -130,7 +130,7 @@ def row_reconciliation(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     """
     flagged = flagged_users(clean(log, rules), rules).select("user_id", F.lit(True).alias("bot"))
     group = F.when(is_behavior(*rules.behaviors), F.col("behavior_type")).otherwise("other")
-    # Invalid rows lose their key, so each group's invalid rows collapse into one before the shuffle.
+    # Invalid rows lose their key, so they collapse into one row per group before the shuffle.
     key = [F.when(is_valid(rules), F.col(name)).alias(name) for name in EVENT_KEY]
     events = log.groupBy(group.alias("behavior_group"), *key).agg(F.count("*").alias("copies"))
 

@@ -11,13 +11,12 @@ from shoptrail.functions.metrics import rounded
 from shoptrail.operators.bots import without_bots
 from shoptrail.operators.cleaning import clean, distinct_events
 from shoptrail.operators.grids import fill_grid
+from shoptrail.operators.ordered import hour_block, previous, with_previous
 from shoptrail.operators.sessions import (
     activity_spans,
     number_spans,
-    opens_session,
     session_table,
     sessions_by_gap,
-    slot_of,
 )
 from shoptrail.rules import DEFAULT_RULES, Rules
 
@@ -73,7 +72,7 @@ def daily_metrics(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         purchases=F.count_if(is_behavior("buy")),
     )
     # Sessions already lie by user, so marking each user's first of the day costs no shuffle.
-    visit_no = F.row_number().over(Window.partitionBy("user_id", "event_date").orderBy("session_seq"))
+    user_day = Window.partitionBy("user_id", "event_date").orderBy("session_seq")
     counts = {
         "sessions": F.count("*"),
         "users": F.count_if(F.col("visit_no") == 1),
@@ -83,7 +82,7 @@ def daily_metrics(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     # The exact median needs one counter per distinct duration, not the day's sessions.
     by_duration = (
         sessions.withColumn("event_date", shop_date(F.col("session_start"), rules))
-        .withColumn("visit_no", visit_no)
+        .withColumn("visit_no", F.row_number().over(user_day))
         .groupBy("event_date", "session_duration")
         .agg(F.sum("events").alias("events"), *(each.alias(name) for name, each in counts.items()))
     )
@@ -138,68 +137,53 @@ def concurrent_sessions(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
 def behavior_transitions(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How often each behavior follows each other one in a session, from ``start`` to ``end``.
 
-    Each slot is reduced to its first behavior, its last behavior and a tally of the steps inside
-    it. The steps between slots, where sessions begin and end, come from those summaries alone.
+    Every event is entered by exactly one step and left by exactly one. So only the steps into
+    events are counted, and the steps to ``end`` are what each behavior has left over.
     """
-    in_slot = Window.partitionBy("user_id", "slot").orderBy("timestamp", "rank")
-    events = (
-        distinct_events(clean(log, rules))
+    rank = behavior_rank(rules).alias("rank")
+    events = with_previous(
+        clean(log, rules).select("user_id", "timestamp", rank, "item_id"),
+        keys=["user_id"],
+        order=["timestamp", "rank", "item_id"],
+        block=hour_block(),
+        carry=["timestamp", "rank"],
+    )
+    pause = F.col("timestamp") - previous("timestamp")
+    origin = F.when(pause <= rules.gap, previous("rank")).alias("origin")
+    steps = (
+        events.groupBy(origin, "rank")
+        .agg(
+            F.count("*").alias("transitions"),
+            F.avg(F.when(pause <= rules.gap, pause)).alias("mean_seconds"),
+        )
         .select(
-            "user_id",
-            "timestamp",
-            slot_of(F.col("timestamp"), rules.gap).alias("slot"),
-            behavior_rank(rules).alias("rank"),
+            F.coalesce(behavior_name(F.col("origin"), rules), F.lit("start")).alias("from_state"),
+            behavior_name(F.col("rank"), rules).alias("to_state"),
+            "transitions",
+            "mean_seconds",
         )
-        .repartition("user_id", "slot")
-    )
-    inner_steps = events.select(
-        F.lag("rank").over(in_slot).alias("origin"),
-        F.col("rank").alias("target"),
-        (F.col("timestamp") - F.lag("timestamp").over(in_slot)).alias("seconds"),
-    ).dropna()
-    totals = (
-        inner_steps.unionByName(_steps_between_slots(events, rules))
-        .groupBy("origin", "target")
-        .agg(F.count("*").alias("transitions"), F.avg("seconds").alias("mean_seconds"))
     )
-    leaving = F.sum("transitions").over(Window.partitionBy("origin"))
-    return totals.select(
-        F.coalesce(behavior_name(F.col("origin"), rules), F.lit("start")).alias("from_state"),
-        F.coalesce(behavior_name(F.col("target"), rules), F.lit("end")).alias("to_state"),
-        "transitions",
-        (F.col("transitions") / leaving).alias("share"),
-        "mean_seconds",
+    share = F.col("transitions") / F.sum("transitions").over(Window.partitionBy("from_state"))
+    return _with_endings(steps).select(
+        "from_state", "to_state", "transitions", share.alias("share"), "mean_seconds"
     )
 
 
-def _steps_between_slots(events: DataFrame, rules: Rules) -> DataFrame:
-    """The step into every slot, and out of a session's last. Null stands for start and end."""
-    place = _place_in_time(F.col("rank"), rules)
-    slots = events.groupBy("user_id", "slot").agg(
-        F.min("timestamp").alias("first_ts"),
-        F.max("timestamp").alias("last_ts"),
-        F.min_by("rank", place).alias("first"),
-        F.max_by("rank", place).alias("last"),
-    )
-    timeline = Window.partitionBy("user_id").orderBy("slot")
-    pause = F.col("first_ts") - F.lag("last_ts").over(timeline)
-    continues = ~opens_session(pause, rules.gap)
-    closes = opens_session(F.lead("first_ts").over(timeline) - F.col("last_ts"), rules.gap)
+def _with_endings(steps: DataFrame) -> DataFrame:
+    """Add the steps to ``end``: for each behavior, the steps into it less the steps out of it."""
 
-    def step(origin: Column, target: Column, seconds: Column) -> Column:
-        return F.struct(origin.alias("origin"), target.alias("target"), seconds.alias("seconds"))
+    def ending(state: str, count: Column) -> Column:
+        values = [F.col(state), F.lit("end"), count, F.lit(None)]
+        return F.struct(*(value.alias(name) for name, value in zip(steps.columns, values)))
 
-    arrival = step(
-        F.when(continues, F.lag("last").over(timeline)), F.col("first"), F.when(continues, pause)
+    count = F.col("transitions")
+    entries = F.struct(*steps.columns), ending("to_state", count), ending("from_state", -count)
+    return (
+        steps.select(F.inline(F.array(*entries)))
+        .groupBy("from_state", "to_state")
+        .agg(F.sum(count).alias("transitions"), F.max("mean_seconds").alias("mean_seconds"))
+        .where(count > 0)
     )
-    departure = step(F.col("last"), F.lit(None), F.lit(None))
-    steps = F.when(closes, F.array(arrival, departure)).otherwise(F.array(arrival))
-    return slots.select(steps.alias("steps")).select(F.inline("steps"))
-
-
-def _place_in_time(rank: Column, rules: Rules) -> Column:
-    """One number that orders events by second and then behavior."""
-    return F.col("timestamp") * len(rules.behaviors) + rank
 
 
 def session_paths(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -208,8 +192,9 @@ def session_paths(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     Paths are built per slot and then joined, so the collected lists are bounded by the clock, not
     by traffic: one entry per second and behavior of a slot, then one per slot of a session.
     """
-    places = F.sort_array(F.collect_set(_place_in_time(behavior_rank(rules), rules)))
-    ranks = F.transform(places, lambda place: F.pmod(place, F.lit(len(rules.behaviors))).cast("byte"))
+    kinds = F.lit(len(rules.behaviors))
+    places = F.sort_array(F.collect_set(F.col("timestamp") * kinds + behavior_rank(rules)))
+    ranks = F.transform(places, lambda place: F.pmod(place, kinds).cast("byte"))
     pieces = activity_spans(rows, ["user_id"], rules.gap, ranks=ranks).withColumn(
         "ranks", _collapse_runs(F.col("ranks"))
     )

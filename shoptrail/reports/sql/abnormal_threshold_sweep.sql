@@ -1,7 +1,8 @@
 -- What each of twelve settings of the bot rule removes.
 WITH gaps AS (SELECT unnest([900, 1800, 7200]) AS gap),
 settings AS (
-    SELECT * FROM gaps, unnest([14400, 28800]) AS d (max_duration), unnest([10, 30]) AS e (min_events)
+    SELECT *
+    FROM gaps, unnest([14400, 28800]) AS d (max_duration), unnest([10, 30]) AS e (min_events)
 ),
 cut AS (
     SELECT gap, user_id, behavior_type, seq, count(*) AS n,

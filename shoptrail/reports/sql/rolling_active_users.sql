@@ -1,6 +1,7 @@
 -- Distinct users of the 1, 7 and 30 days up to each calendar day.
 WITH active AS (
-    SELECT DISTINCT user_id, event_date AS seen, min(event_date) OVER (PARTITION BY user_id) AS joined
+    SELECT DISTINCT user_id, event_date AS seen,
+           min(event_date) OVER (PARTITION BY user_id) AS joined
     FROM dated_rows
 ),
 calendar AS (

@@ -79,9 +79,10 @@ def rolling_active_users(
     """
     by_day = Window.partitionBy("user_id").orderBy("day")
     days_to_return = F.least(F.datediff(F.lead("day").over(by_day), "day"), F.lit(max(spans)))
+    is_first = F.lag("day").over(by_day).isNull()
     absences = (
         _active_days(log, rules)
-        .select("day", days_to_return.alias("wait"), F.lag("day").over(by_day).isNull().alias("new"))
+        .select("day", days_to_return.alias("wait"), is_first.alias("new"))
         .groupBy("day", "wait", "new")
         .count()
     )
@@ -101,7 +102,7 @@ def rolling_active_users(
 
 
 def _fill_calendar(days: DataFrame, counts: list[str]) -> DataFrame:
-    """Insert zero rows for missing days and stop at the last active one. One row per day comes in."""
+    """Given one row per day, insert zero rows for missing days and stop at the last active one."""
     last_active = F.max(F.when(F.col("active"), F.col("day"))).over(Window.partitionBy())
     until = F.coalesce(F.date_sub(F.lead("day").over(Window.orderBy("day")), 1), "day")
     is_given = F.col("event_date") == F.col("day")

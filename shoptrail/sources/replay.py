@@ -51,7 +51,7 @@ def _file_count(rows: DataFrame, batches: int) -> int:
 
 
 def _paced_reader(spark: SparkSession, inbox: str, batches: int) -> DataStreamReader:
-    """A reader that takes the inbox in name order. Spark's file source goes by modification time."""
+    """A reader that takes the inbox in name order. File streams go by modification time."""
     files = filesystem.glob(spark, f"{inbox}/part-*")
     first_second = int(time.time()) - len(files)
     for place, path in enumerate(files):

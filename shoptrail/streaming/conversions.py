@@ -15,6 +15,8 @@ from shoptrail.sources.change_table import CHANGE, REPLACE, ChangeTable
 from shoptrail.streaming.feed import EVENT_TIME, first_seen, timely_events
 from shoptrail.streaming.job import StreamJob
 
+_PAIRS = "user_id BIGINT, item_id BIGINT, cart_ts BIGINT, buy_ts BIGINT, seconds_to_buy BIGINT"
+
 
 class LiveFunnel(StreamJob):
     """Publishes the exact funnel of all valid messages, however late, after every batch.
@@ -68,7 +70,9 @@ class CartConversions(StreamJob):
         gap, second = self.rules.gap, F.col("timestamp")
         reachable = F.array_distinct(F.array(slot_of(second, gap), slot_of(second + gap, gap)))
         carts = timely_events(stream.where(is_behavior("cart")), self.rules)
+        carts = carts.withColumn("slot", F.explode(reachable)).alias("cart")
         buys = timely_events(stream.where(is_behavior("buy")), self.rules)
+        buys = buys.withColumn("slot", slot_of(second, gap)).alias("buy")
 
         same_place = [
             F.col(f"cart.{name}") == F.col(f"buy.{name}") for name in ("user_id", "item_id", "slot")
@@ -76,9 +80,7 @@ class CartConversions(StreamJob):
         added, bought = F.col(f"cart.{EVENT_TIME}"), F.col(f"buy.{EVENT_TIME}")
         soon_after = bought.between(added, added + F.expr(f"INTERVAL {gap} SECONDS"))
         pairs = (
-            carts.withColumn("slot", F.explode(reachable))
-            .alias("cart")
-            .join(buys.withColumn("slot", slot_of(second, gap)).alias("buy"), [*same_place, soon_after])
+            carts.join(buys, [*same_place, soon_after])
             .select(
                 "cart.user_id",
                 "cart.item_id",
@@ -90,5 +92,4 @@ class CartConversions(StreamJob):
         return [self._append_to_files(pairs, "conversions")]
 
     def read(self) -> DataFrame:
-        schema = "user_id BIGINT, item_id BIGINT, cart_ts BIGINT, buy_ts BIGINT, seconds_to_buy BIGINT"
-        return self.spark.read.schema(schema).parquet(f"{self.path}/conversions")
+        return self.spark.read.schema(_PAIRS).parquet(f"{self.path}/conversions")

@@ -34,7 +34,7 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def shop_dir(data_root) -> str:
-    """Tables large enough to judge estimates and models on."""
+    """Tables large enough to measure estimates and models on."""
     return str(data_root / "sf0.01")
 
 
@@ -56,8 +56,12 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
-    """Make small inputs take the paths meant for large ones: no broadcast, and keys that are hot."""
-    limits = {BROADCAST_SETTING: "0", HOT_KEY_SETTING: "5", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    """Make small inputs take the paths meant for large ones: hot keys and no broadcast."""
+    limits = {
+        BROADCAST_SETTING: "0",
+        HOT_KEY_SETTING: "5",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
     for name, value in limits.items():
         spark.conf.set(name, value)
     yield

@@ -83,8 +83,8 @@ DAMAGED_LINES = [
     f"1,2,3, pv,{T}",
     f"1,2,3,pv,{T},",
     f"1,2,3,pv,{T}.0",
-    f"1,2,3,pv,{T} ",
-    f"1,٢,3,pv,{T}",
+    f"1,2,3,pv,{T}\N{LINE SEPARATOR}",
+    f"1,\N{ARABIC-INDIC DIGIT TWO},3,pv,{T}",
     f"1,-,3,pv,{T}",
     f"{LARGEST},{-LARGEST - 1},3,fav,{T}",
     f"{LARGEST + 1},2,3,fav,{T}",
@@ -143,7 +143,8 @@ def random_log(seed, users=12, rows_per_user=60, first_user=100):
             now += rng.choice(pauses)
             item, category = rng.choice([None, -1, 1, 2, 3, 4]), rng.choice([None, 1, 2, 3])
             rows.append((user, item, category, rng.choice(behaviors), now))
-    copies = [(*row[:2], rng.choice([None, 0, row[2]]), *row[3:]) for row in rng.sample(rows, users * 4)]
+    repeated = rng.sample(rows, users * 4)
+    copies = [(*row[:2], rng.choice([None, 0, row[2]]), *row[3:]) for row in repeated]
     return rng.sample(rows + copies, len(rows) + len(copies))
 
 
@@ -163,8 +164,9 @@ def awkward_rows():
     """Rows for every table that probe thresholds, extremes, nulls and skew."""
     rng = random.Random(0)
     scattered = random_log(seed=1, users=20)
+    mostly_views = ["pv"] * 9 + ["cart", "buy"]
     dominant = [
-        (99, rng.randrange(400), rng.randrange(4), rng.choice(["pv"] * 9 + ["cart", "buy"]), T + i // 2)
+        (99, rng.randrange(400), rng.randrange(4), rng.choice(mostly_views), T + i // 2)
         for i in range(3000)
     ]
     extremes = [(LARGEST, LARGEST, -LARGEST - 1, behavior, T) for behavior in BEHAVIORS]
@@ -176,12 +178,12 @@ def awkward_rows():
     return {
         "behavior_log": BOUNDARY_LOG + scattered[:1150] + dominant + dominant[:1] * 800 + extremes,
         "behavior_feed": as_feed(scattered[1000:] + random_log(2, first_user=200) + late, seed=3),
-        "csv_lines": [(-i, f"damaged_{i % 2}.csv", line) for i, line in enumerate(DAMAGED_LINES, 1)],
+        "csv_lines": [(-i, f"bad_{i % 2}.csv", line) for i, line in enumerate(DAMAGED_LINES, 1)],
         "run_records": [
             (-i, -(i // 4), version, T + i % 3, body) for i, (body, version) in enumerate(bodies, 4)
         ],
         "excluded_users": [(None, None, None), (1, "staff", T), (1, "staff", T), (200, None, None)],
-        "account_reviews": [(-1, 6, 1512400000, True), (-2, 6, 1513300000, None), (-3, 9, T, False)],
+        "account_reviews": [(-1, 6, T, True), (-2, 6, 1513300000, None), (-3, 9, T, False)],
     }
 
 

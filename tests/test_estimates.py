@@ -36,7 +36,7 @@ def test_weekly_reach_counts_a_returning_user_once(spark, data_dir):
 
 
 def test_quantiles_are_within_half_a_point_of_rank(spark, data_dir):
-    sources = {"session_duration": "sessions", "behavior_num": "sessions", "timediff": "sessionized"}
+    sources = dict(session_duration="sessions", behavior_num="sessions", timediff="sessionized")
     values = {
         name: np.ravel(sql_rows(data_dir, f"SELECT {name} FROM {table} WHERE {name} IS NOT NULL"))
         for name, table in sources.items()

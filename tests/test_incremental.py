@@ -16,7 +16,7 @@ from tests.support import assert_rows, frame, rows_of
 
 
 def apply_with_stops(job, number, rows):
-    """Apply a delivery, stopping just short of each of its commits once, and then apply it again."""
+    """Apply a delivery, stopping just short of each of its commits once; then apply it again."""
     write_text, stopped_at = filesystem.write_text, set()
 
     def stop_once(spark, path, text):

@@ -46,7 +46,11 @@ def test_item_pagerank_equals_brute_force(spark):
     rows = random_log(seed=1, users=20) + [(1, item, 1, "pv", T + item) for item in (0, 1, 9)]
     sessions = plain_sessions(rows, per_behavior=True)
     bots = {key[0] for key, found in sessions.items() if any(t[-1] - t[0] > 28800 for t in found)}
-    views = {(r[0], r[4], r[1]) for r in rows if r[3] == "pv" and r[1] is not None and r[0] not in bots}
+    views = {
+        (user, second, item)
+        for user, item, _, behavior, second in rows
+        if behavior == "pv" and item is not None and user not in bots
+    }
     weights = Counter(
         (a[2], b[2])
         for a, b in itertools.pairwise(sorted(views))

@@ -21,7 +21,8 @@ from tests.support import assert_rows, frame, rows_of, sql_rows
 
 LATEST_VERDICTS = """
     SELECT user_id, last(is_bot ORDER BY reviewed_ts, review_id), max(reviewed_ts)
-    FROM account_reviews SEMI JOIN valid_rows USING (user_id) WHERE is_bot IS NOT NULL GROUP BY ALL"""
+    FROM account_reviews SEMI JOIN valid_rows USING (user_id)
+    WHERE is_bot IS NOT NULL GROUP BY ALL"""
 
 
 def auc(labels, scores) -> float:
@@ -89,7 +90,8 @@ def test_propensity_beats_past_purchases_and_ignores_the_future(spark, shop_dir,
     users, bought, scores = zip(*rows)
     assert auc(bought, scores) > auc(bought, (row[2] for row in known))
     assert abs(np.mean(scores) - np.mean(bought)) < 0.1
-    assert_rows(customers.purchase_propensity(past, HOLDOUT_START).drop("bought"), zip(users, scores))
+    blind = customers.purchase_propensity(past, HOLDOUT_START)
+    assert_rows(blind.drop("bought"), zip(users, scores))
 
 
 def test_segments_are_tight_and_ordered_by_activity(spark, shop_dir):
@@ -98,7 +100,8 @@ def test_segments_are_tight_and_ordered_by_activity(spark, shop_dir):
     centers = np.array([points[segments == number].mean(axis=0) for number in range(4)])
     distances = ((points[:, None] - centers) ** 2).sum(axis=2)
     assert np.mean(distances.argmin(axis=1) == segments) >= 0.95
-    assert ((points - centers[segments]) ** 2).sum() <= ((points - points.mean(axis=0)) ** 2).sum() / 2
+    total_spread = ((points - points.mean(axis=0)) ** 2).sum()
+    assert ((points - centers[segments]) ** 2).sum() <= total_spread / 2
     assert list(np.argsort(centers.sum(axis=1))) == [0, 1, 2, 3]
 
 
@@ -186,7 +189,8 @@ def test_item_vectors_recover_planted_shelves_despite_noise(spark):
     for user in range(1, 501):
         for second in range(12):
             shelf = user % 10 if rng.random() < 0.8 else rng.randrange(10)
-            rows.append((user, rng.choice([None, *range(shelf * 8, shelf * 8 + 8)]), 1, "pv", T + second))
+            item = rng.choice([None, *range(shelf * 8, shelf * 8 + 8)])
+            rows.append((user, item, 1, "pv", T + second))
     found = rows_of(item_vectors.similar_items(frame(spark, rows)))
     assert len(found) == 80 * 5
     assert all(item != other and -1.001 < cosine < 1.001 for item, _, other, cosine in found)

@@ -1,8 +1,8 @@
 """The skew-safe operators against plain windows, plain joins and brute force."""
 
-import itertools
 import random
 from collections import Counter
+from itertools import combinations
 
 import pytest
 from pyspark.sql import Window
@@ -22,18 +22,21 @@ from tests.support import assert_rows, frame, rows_of
 def series(spark):
     """Three groups, one of them dominant, with tied times, empty stretches and null values."""
     rng = random.Random(0)
+    keys, values = [1, 1, 1, 1, 2, 3], [None, *range(9)]
     rows = [
-        (rng.choice([1, 1, 1, 1, 2, 3]), int(rng.expovariate(0.02)), n, rng.choice([None, *range(9)]))
-        for n in range(400)
+        (rng.choice(keys), int(rng.expovariate(0.02)), n, rng.choice(values)) for n in range(400)
     ]
     table = frame(spark, rows, "key BIGINT, time BIGINT, id BIGINT, value BIGINT")
     return table.withColumn("block", floor_to(F.col("time"), 10))
 
 
+@pytest.mark.parametrize("flooded", [False, True])
 @pytest.mark.parametrize("depth", [1, 4])
-def test_with_previous_equals_lag(series, depth):
-    order = ["time", "id"]
-    found = ordered.with_previous(series, ["key"], order, F.col("block"), ["value"], depth)
+def test_with_previous_equals_lag_over_distinct_rows(series, depth, flooded, request):
+    if flooded:
+        request.getfixturevalue("as_if_large")
+    order, repeated = ["time", "id"], series.union(series.withColumn("value", F.lit(None)))
+    found = ordered.with_previous(repeated, ["key"], order, F.col("block"), ["value"], depth)
     window, steps = Window.partitionBy("key").orderBy(*order), range(1, depth + 1)
     expected = series.select("id", *(F.lag("value", step).over(window) for step in steps))
     assert_rows(
@@ -83,19 +86,19 @@ def test_an_empty_exclusion_list_removes_nothing(spark):
 def test_overlaps_account_for_every_shared_group(spark):
     rng = random.Random(1)
     groups = [rng.sample(range(40), size) for size in [1, 2, 3, 4] * 10 + [5, 12, 25, 40, 40]]
-    expected = Counter(pair for group in groups for pair in itertools.combinations(sorted(group), 2))
+    expected = Counter(pair for group in groups for pair in combinations(sorted(group), 2))
     rows = [(member, number) for number, group in enumerate(groups) for member in group]
     found = overlaps(frame(spark, rows, "member BIGINT, team BIGINT"), ["team"], small_group=4)
 
     cohort = dict(rows_of(found.crowds.cohorts.frame))
     in_crowds = {(a, b): shared for a, b, shared in rows_of(found.crowds.pairs.frame)}
-    counts = {(a, b): in_crowds[cohort[a], cohort[b]] for a, b in itertools.combinations(range(40), 2)}
+    counts = {(a, b): in_crowds[cohort[a], cohort[b]] for a, b in combinations(range(40), 2)}
     counts |= {(a, b): shared for a, b, shared, _ in rows_of(found.pairs)}
     assert counts == expected
 
 
 def test_identical_crowds_form_no_pairs(spark):
-    rows = spark.range(300_000).select((F.col("id") % 100_000).alias("member"), F.expr("id div 100000 team"))
+    rows = spark.range(300_000).selectExpr("id % 100000 AS member", "id div 100000 AS team")
     found = overlaps(rows, ["team"])
     assert found.pairs.isEmpty()
     assert rows_of(found.crowds.pairs.frame) == [(0, 0, 3)]

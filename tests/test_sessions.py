@@ -116,7 +116,8 @@ def test_funnel_takes_other_stages(valid_rows):
 
 
 def test_ordered_funnel_equals_brute_force(spark):
-    rows, within, reached = random_log(seed=9, users=300, rows_per_user=12), 3600, [set(), set(), set()]
+    rows, within = random_log(seed=9, users=300, rows_per_user=12), 3600
+    reached = [set(), set(), set()]
     for user in {row[0] for row in rows}:
         views, saves, buys = (
             [row[4] for row in rows if row[0] == user and row[3] in behaviors]

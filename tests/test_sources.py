@@ -13,7 +13,7 @@ from shoptrail.plans import exports, ingest
 from shoptrail.sources import event_files, filesystem, scratch
 from shoptrail.sources.change_table import CHANGE, DELETE, INSERT, REPLACE, ChangeTable
 from shoptrail.sources.replay import log_as_csv
-from tests.datasets import BOUNDARY_LOG, DAMAGED_LINES, LARGEST, T, every, random_log
+from tests.datasets import BOUNDARY_LOG, DAMAGED_LINES, LARGEST, every, random_log
 from tests.support import assert_rows, frame, rows_of
 
 
@@ -110,7 +110,8 @@ def test_change_table_is_unchanged_by_a_commit_that_stops(prices, monkeypatch):
 
 def test_compaction_frees_reads_from_older_folders(spark, prices):
     prices.compact()
-    prices.commit(6, frame(spark, [(1, 11, REPLACE)], f"item_id BIGINT, price BIGINT, {CHANGE} INT"))
+    edit = frame(spark, [(1, 11, REPLACE)], f"item_id BIGINT, price BIGINT, {CHANGE} INT")
+    prices.commit(6, edit)
     assert_rows(prices.read(), [(1, 11), (None, 31), (3, 40)])
     folders = {Path(path).parent.name for path in prices.read().inputFiles()}
     assert folders == {"snapshot-0000000005", "changes-0000000006"}

@@ -6,13 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from shoptrail import schemas
+from shoptrail.rules import Rules
 from shoptrail.streaming import queries
 from shoptrail.streaming.conversions import CartConversions, LiveFunnel
 from shoptrail.streaming.feed import read_feed
 from shoptrail.streaming.ingest import CsvExtract, FeedDedup
 from shoptrail.streaming.sessions import AbnormalAlerts, LiveSessions
 from shoptrail.streaming.traffic import TrafficWindows, TrendingItems
-from shoptrail.rules import Rules
 from tests.datasets import every
 from tests.support import arrow_table, frame, in_order, rows_of, sql_rows
 
@@ -30,7 +30,7 @@ def forget_last_commit(job):
 
 @pytest.fixture
 def deliver(spark, tmp_path):
-    """Lands one file of events, runs a job on it from its checkpoint, crashes it, returns its rows."""
+    """Lands a file of events, resumes a job on it, crashes the job and returns its rows."""
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     # Without closing batches that hold no data, the batch that is redone is one with output.
@@ -38,7 +38,8 @@ def deliver(spark, tmp_path):
 
     def land_and_run(job, events, arrived=None):
         number = len(list(inbox.iterdir())) + 1
-        rows = [(number * 1000 + i, number, arrived or row[4], *row) for i, row in enumerate(events)]
+        numbered = enumerate(events, number * 1000)
+        rows = [(message, number, arrived or row[4], *row) for message, row in numbered]
         pq.write_table(arrow_table(rows, schemas.FEED), inbox / f"{number}.parquet")
         found = rows_of(job.run(read_feed(spark, str(inbox))))
         forget_last_commit(job)
@@ -57,7 +58,8 @@ def test_dedup_holds_at_the_limits_of_earliness_and_lateness(spark, folder, deli
     job = FeedDedup(spark, folder)
     earliest, latest = (1, None, 1, "pv", H + 3600), (1, None, 1, "pv", H - 3600)
     too_early, too_late = (1, 1, 1, "pv", H + 3601), (1, 1, 1, "pv", H - 3601)
-    assert deliver(job, [earliest, earliest, too_early, (0, 1, 1, "pv", H)], arrived=H) == [earliest]
+    invalid = (0, 1, 1, "pv", H)
+    assert deliver(job, [earliest, earliest, too_early, invalid], arrived=H) == [earliest]
     assert deliver(job, [earliest], arrived=H) == [earliest]
     assert deliver(job, [latest, too_late], arrived=H) == [latest, earliest]
     assert rows_of(job.read_set_aside().select(schemas.EVENT_COLUMNS)) == [too_late, too_early]
@@ -65,8 +67,10 @@ def test_dedup_holds_at_the_limits_of_earliness_and_lateness(spark, folder, deli
 
 def test_dedup_of_a_replay_passes_each_timely_event_with_one_of_its_categories(spark, awkward_dir):
     found = queries.stream_dedup(spark, awkward_dir)
-    assert rows_of(found.drop("category_id")) == sql_rows(awkward_dir, "SELECT * FROM timely_events")
-    sent = f"SELECT {', '.join(found.columns)} FROM valid_messages WHERE abs(arrived_ts - timestamp) <= 3600"
+    timely = sql_rows(awkward_dir, "SELECT * FROM timely_events")
+    assert rows_of(found.drop("category_id")) == timely
+    columns = ", ".join(found.columns)
+    sent = f"SELECT {columns} FROM valid_messages WHERE abs(arrived_ts - timestamp) <= 3600"
     assert set(rows_of(found)) <= set(sql_rows(awkward_dir, sent))
 
 
@@ -103,7 +107,8 @@ def test_an_alert_waits_for_enough_distinct_events(spark, folder, deliver):
 def test_windows_count_a_returning_user_once(spark, folder, deliver):
     job, first = TrafficWindows(spark, folder), (1, None, 1, "pv", H)
     deliver(job, [first])
-    found = deliver(job, [first, (1, 2, 1, "pv", H + 900), (2, 2, 1, "pv", H + 900)], arrived=H + 900)
+    later = [(1, 2, 1, "pv", H + 900), (2, 2, 1, "pv", H + 900)]
+    found = deliver(job, [first, *later], arrived=H + 900)
     shared = [(H - back, "pv", 3, 2) for back in (0, 900, 1800)]
     assert found == in_order([(H - 2700, "pv", 1, 1), *shared, (H + 900, "pv", 2, 2)])
 
@@ -112,7 +117,8 @@ def test_a_purchase_can_arrive_before_its_cart_additions(spark, folder, deliver)
     job, purchases = CartConversions(spark, folder), [(1, 5, 1, "buy", H), (1, None, 1, "buy", H)]
     assert deliver(job, purchases) == []
     carts = [(1, item, 1, "cart", H - lead) for item in (5, None) for lead in (-1, 0, 1800, 1801)]
-    assert deliver(job, carts + purchases, arrived=H + 9) == [(1, 5, H - 1800, H, 1800), (1, 5, H, H, 0)]
+    found = deliver(job, carts + purchases, arrived=H + 9)
+    assert found == [(1, 5, H - 1800, H, 1800), (1, 5, H, H, 0)]
 
 
 def test_an_item_outside_the_ranking_can_climb_into_it(spark, folder, deliver):
