@@ -14,6 +14,7 @@ from shoptrail.operators.ordered import top_per_group
 from shoptrail.operators.overlap import SMALL_GROUP, Crowds, both_ways, overlaps
 from shoptrail.operators.sessions import session_values
 from shoptrail.rules import DEFAULT_RULES, Rules
+from shoptrail.runtime import shuffle_tasks
 from shoptrail.sources.scratch import store
 
 
@@ -89,7 +90,7 @@ def frequent_category_sets(
     baskets = store(baskets, "baskets").frame
     # FP-growth takes the ceiling of this share of baskets; half a basket absorbs any float error.
     share = min(1.0, (needed - 0.5) / max(basket_count, 1))
-    tasks = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(log.sparkSession)
     itemsets = FPGrowth(minSupport=share, numPartitions=tasks).fit(baskets).freqItemsets
     return itemsets.where(F.size("items") > 1).select(
         F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("categories"),

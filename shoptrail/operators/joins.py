@@ -9,7 +9,7 @@ from shoptrail.sources.scratch import Stored, store
 
 # A lookup table is broadcast only if its rows times its columns stay within this setting.
 BROADCAST_SETTING = "spark.shoptrail.broadcastCells"
-DEFAULT_BROADCAST_CELLS = 4_000_000
+DEFAULT_BROADCAST_CELLS = 2_000_000
 
 # A key with more rows than this setting is spread over several tasks.
 HOT_KEY_SETTING = "spark.shoptrail.hotKeyRows"

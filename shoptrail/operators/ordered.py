@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import HOUR, floor_to
 from shoptrail.operators.joins import hot_key_rows, hot_keys, join_lookup
+from shoptrail.runtime import shuffle_tasks
 from shoptrail.sources.scratch import Stored, scratch_path
 from shoptrail.sources.sorted_files import read_with_position, write_sorted
 
@@ -167,8 +168,7 @@ def with_value_range(table: Stored, column: str, output: str) -> DataFrame:
 
     The cut points are quantiles of a sample. They decide how evenly work is spread, not results.
     """
-    tasks = int(table.frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = min(tasks * RANGES_PER_TASK, MAX_RANGES)
+    ranges = min(shuffle_tasks(table.frame.sparkSession) * RANGES_PER_TASK, MAX_RANGES)
     fraction = min(1.0, ranges * SAMPLED_ROWS_PER_RANGE / max(table.rows, 1))
     sampled = table.frame.select(column).sample(fraction, seed=0)
     cuts = sampled.approxQuantile(column, [i / ranges for i in range(1, ranges)], 0.25 / ranges)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import join_lookup
+from shoptrail.runtime import shuffle_tasks
 from shoptrail.sources.scratch import Stored, store
 
 SMALL_GROUP = 256
@@ -117,11 +118,11 @@ def _cohort_pairs(present: DataFrame, group: list[str], tile: int) -> DataFrame:
     )
     mirrored = placed.toDF(*group, "other_cohort", "column", "row")
     # A fixed task count, since the join's input is small and its output is not.
-    tasks = int(present.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(present.sparkSession)
     tiles = [*group, "row", "column"]
     return (
         placed.repartition(tasks, *tiles)
-        .join(mirrored, tiles)
+        .join(mirrored.hint("merge"), tiles)
         .groupBy("cohort", "other_cohort")
         .agg(F.count("*").alias("shared_crowds"))
     )

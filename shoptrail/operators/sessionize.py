@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators.cleaning import deduplicate
 from shoptrail.operators.joins import hot_key_rows, join_lookup
-from shoptrail.operators.ordered import running_sum, top_per_group, with_running, with_value_range
+from shoptrail.operators.ordered import (
+    running_sum,
+    top_per_group,
+    with_running,
+    with_value_range,
+    without_repeats,
+)
 from shoptrail.operators.sessions import activity_spans, opens_session, slot_of
 from shoptrail.rules import DEFAULT_RULES, Rules
 from shoptrail.schemas import EVENT_COLUMNS
@@ -69,14 +75,10 @@ def _label_by_sorting(rows: DataFrame, index: DataFrame, gap: int) -> DataFrame:
     """Sort each slot, keep of each event the copy with the smallest category, and label it."""
     event = ["timestamp", *_WITHIN_SECOND]
     in_slot = Window.partitionBy(_SLOT).orderBy(*event, F.asc_nulls_last("category_id"))
-    is_repeat = F.lit(True)
-    for name in event:
-        is_repeat &= F.col(name).eqNullSafe(F.col(f"last_{name}"))
-    events = (
-        rows.withColumns({f"last_{name}": F.lag(name).over(in_slot) for name in event})
-        .where(~is_repeat)
-        .join(index.select(*_SLOT, "previous_end", "session_number").hint("merge"), _SLOT)
-    )
+    lagged = rows.withColumn("last_timestamp", F.lag("timestamp").over(in_slot))
+    # The events are sorted by slot already, so a merge join costs them nothing more.
+    borders = index.select(*_SLOT, "previous_end", "session_number").hint("merge")
+    events = without_repeats(lagged, event, in_slot).join(borders, _SLOT)
     return _labeled(events, F.col("timestamp") - F.coalesce("last_timestamp", "previous_end"), gap)
 
 

@@ -8,6 +8,7 @@ from shoptrail.operators.grids import single_row
 from shoptrail.operators.joins import without_users
 from shoptrail.operators.sessionize import sessionize
 from shoptrail.plans import exports, ingest, run_record, steps
+from shoptrail.plans.checks import check_final_table
 from shoptrail.plans.run import BatchRun, new_run_id, run
 from shoptrail.rules import FUNNEL_STAGES
 from shoptrail.sources import tables
@@ -65,6 +66,13 @@ def load_final_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return single_row(spark, **{name: audit[name] for name in figures})
 
 
+def final_table_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run all stages on the log and return the violations found in the final table."""
+    batch = scratch_run(spark)
+    batch.complete(tables.behavior_log(spark, data_dir), new_run_id())
+    return check_final_table(batch.final_table())
+
+
 def save_run_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all stages on the log and return the counts in the record that the run saved."""
     batch = scratch_run(spark)

@@ -115,6 +115,30 @@ def cart_abandonment(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
+def cart_conversion_curve(log: DataFrame, until: int, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The share of cart additions that are bought within each number of ``days``.
+
+    The log is taken to end at ``until``. A cart from its last hour has had no time to be bought,
+    and calling it abandoned would understate conversion. This is the Kaplan-Meier estimate, in
+    which a cart counts only for the days that it could be watched in full.
+    """
+    carts = cart_abandonment(log.where(F.col("timestamp") < until), rules)
+    watched_days = F.floor((until - F.col("cart_ts")) / DAY)
+    purchase_day = F.floor(F.col("seconds_to_buy") / DAY) + 1
+    # From here on there is one row per day of waiting.
+    endings = (
+        carts.where(watched_days > 0)
+        .groupBy(F.least(watched_days, purchase_day).cast("int").alias("days"))
+        .agg(F.count("*").alias("ended"), F.count_if(purchase_day <= watched_days).alias("bought"))
+    )
+    still_open = F.product(1 - F.col("bought") / F.col("open_carts")).over(Window.orderBy("days"))
+    return (
+        endings.withColumn("open_carts", F.sum("ended").over(Window.orderBy(F.desc("days"))))
+        .where(F.col("bought") > 0)
+        .select("days", "open_carts", "bought", ((1 - still_open) * 100).alias("converted_pct"))
+    )
+
+
 def purchase_attribution(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each purchase with the buyer's views, favorites and cart additions of the item up to then.
 

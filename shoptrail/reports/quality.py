@@ -1,9 +1,9 @@
 """Data quality: what the log holds, what cleaning drops from it, and why."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.clock import DAY, HOUR
+from shoptrail.functions.clock import DAY, HOUR, floor_to
 from shoptrail.functions.events import has_valid_user, is_behavior, is_valid
 from shoptrail.functions.metrics import percentage, rounded
 from shoptrail.operators.bots import flagged_users
@@ -149,6 +149,35 @@ def row_reconciliation(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     return fill_grid(totals, behavior_group=[*rules.behaviors, "other"]).fillna(0)
 
 
+def unusual_hours(
+    log: DataFrame, factor: float = 1.5, min_difference: int = 20, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The hours with a ``drop`` in users, as when a collector is down, or a ``surge``.
+
+    An hour is compared with the median of the same hour on the seven days before it. It stands out
+    if it is off by both ``factor`` and ``min_difference`` users, even if it has no rows at all.
+    Users are counted instead of events so that one script cannot cause a surge.
+    """
+    start, users, usual = F.col("hour_start"), F.col("users"), F.col("usual_users")
+    hourly = (
+        clean(log, rules)
+        .groupBy(floor_to(F.col("timestamp"), HOUR).alias("hour_start"))
+        .agg(F.count_distinct("user_id").alias("users"))
+    )
+    hourly = store(hourly, "hourly-users").frame
+    span = hourly.agg(F.sequence(F.min(start), F.max(start), F.lit(HOUR)).alias("hours"))
+    week_before = Window.partitionBy(start % DAY).orderBy(start).rowsBetween(-7, -1)
+    kind = F.when(users * factor < usual, "drop").when(users > usual * factor, "surge")
+    return (
+        span.select(F.explode("hours").alias("hour_start"))
+        .join(hourly, "hour_start", "left")
+        .fillna(0)
+        .withColumn("usual_users", F.percentile("users", 0.5).over(week_before))
+        .withColumn("kind", kind)
+        .where(kind.isNotNull() & (usual > 0) & (F.abs(users - usual) >= min_difference))
+    )
+
+
 def csv_file_quality(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per CSV file: its lines by outcome, and the time range of its valid rows."""
     status = F.col("status")

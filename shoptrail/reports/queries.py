@@ -6,6 +6,9 @@ from shoptrail.reports import bots, estimates, funnels, items, quality, runs, se
 from shoptrail.sources import tables
 from shoptrail.sources.scratch import scratch_path
 
+# When the log was cut and the feed took over: 2017-12-04 00:00 at UTC+8.
+LOG_END = 1512316800
+
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows cleaning keeps and drops."""
@@ -37,6 +40,11 @@ def row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.row_reconciliation(tables.behavior_log(spark, data_dir))
 
 
+def unusual_traffic_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours with far fewer or far more users than usual."""
+    return quality.unusual_hours(tables.behavior_log(spark, data_dir))
+
+
 def csv_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each collector's file is usable."""
     return quality.csv_file_quality(tables.csv_lines(spark, data_dir))
@@ -110,6 +118,11 @@ def concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.concurrent_sessions(tables.behavior_log(spark, data_dir))
 
 
+def landing_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often visits that begin in each category bounce or buy, without bots."""
+    return sessions.landing_categories(tables.behavior_log(spark, data_dir))
+
+
 def behavior_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What users do next within a session."""
     return sessions.behavior_transitions(tables.behavior_log(spark, data_dir))
@@ -195,6 +208,11 @@ def cart_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
     return items.cart_abandonment(tables.behavior_log(spark, data_dir))
 
 
+def cart_conversion_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of carts bought within each number of days, allowing for the log's end."""
+    return items.cart_conversion_curve(tables.behavior_log(spark, data_dir), LOG_END)
+
+
 def purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last contact with the item before each purchase."""
     return items.purchase_attribution(tables.behavior_log(spark, data_dir))
@@ -210,6 +228,11 @@ def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.retention_cohorts(tables.behavior_log(spark, data_dir))
 
 
+def weekly_user_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's new, retained, returning and lost users."""
+    return users.weekly_growth(tables.behavior_log(spark, data_dir))
+
+
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact daily, weekly and monthly active users for every day."""
     return users.rolling_active_users(tables.behavior_log(spark, data_dir))

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import HOUR, floor_to, shop_date, shop_hour
 from shoptrail.functions.events import behavior_counts, behavior_name, behavior_rank, is_behavior
-from shoptrail.functions.metrics import rounded
+from shoptrail.functions.metrics import percentage, rounded
 from shoptrail.operators.bots import without_bots
-from shoptrail.operators.cleaning import clean, distinct_events
+from shoptrail.operators.cleaning import clean, deduplicate, distinct_events
 from shoptrail.operators.grids import fill_grid
 from shoptrail.operators.ordered import hour_block, previous, with_previous
 from shoptrail.operators.sessions import (
@@ -134,6 +134,39 @@ def concurrent_sessions(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     )
 
 
+def landing_categories(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """How the visits that begin in each category turn out, without bots.
+
+    A visit lands in the category of its first event that has one, the smallest if several share
+    that second. Visits without any category are counted under null.
+    """
+    first = F.when(F.col("category_id").isNotNull(), F.struct("timestamp", "category_id"))
+    spans = activity_spans(
+        deduplicate(without_bots(clean(log, rules), rules)),
+        ["user_id"],
+        rules.gap,
+        landing=F.min(first),
+        events=F.count("*"),
+        bought=F.bool_or(is_behavior("buy")),
+    )
+    return (
+        number_spans(spans, ["user_id"], rules.gap)
+        .groupBy("user_id", "session_seq")
+        .agg(
+            F.min("landing")["category_id"].alias("category_id"),
+            F.sum("events").alias("events"),
+            F.bool_or("bought").alias("bought"),
+        )
+        .groupBy("category_id")
+        .agg(
+            F.count("*").alias("sessions"),
+            F.avg("events").alias("mean_events"),
+            percentage(F.count_if(F.col("events") == 1), F.count("*")).alias("bounce_pct"),
+            percentage(F.count_if("bought"), F.count("*")).alias("buying_pct"),
+        )
+    )
+
+
 def behavior_transitions(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How often each behavior follows each other one in a session, from ``start`` to ``end``.
 

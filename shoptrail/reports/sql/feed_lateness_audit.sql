@@ -1,5 +1,5 @@
 -- Each delivery's early, late and repeated messages.
-WITH judged AS (
+WITH marked AS (
     SELECT message_id, arrived_ts - timestamp AS delay,
            row_number() OVER (
                PARTITION BY user_id, item_id, behavior_type, timestamp ORDER BY message_id) > 1
@@ -14,4 +14,4 @@ SELECT delivery_no, count(*) AS messages, count(delay) AS valid_messages,
        count(*) FILTER (delay > 3600) AS over_hour,
        count(*) FILTER (delay > 86400) AS over_day,
        max(delay) AS max_delay, count(*) FILTER (repeated) AS repeats
-FROM behavior_feed LEFT JOIN judged USING (message_id) GROUP BY ALL
+FROM behavior_feed LEFT JOIN marked USING (message_id) GROUP BY ALL

@@ -68,6 +68,33 @@ def retention_cohorts(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     )
 
 
+def weekly_growth(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each week's users as new, retained from the week before or returning, and those lost since.
+
+    Weeks start on Monday, and one without any user has no row.
+    """
+    week = F.col("week_start")
+    away = F.datediff(week, F.lag(week).over(Window.partitionBy("user_id").orderBy(week)))
+    weeks = (
+        clean(log, rules)
+        .select("user_id", F.trunc(shop_date(F.col("timestamp"), rules), "week"))
+        .toDF("user_id", "week_start")
+        .distinct()
+        .withColumn("away", away)
+        .groupBy(week)
+        .agg(
+            F.count("*").alias("active_users"),
+            F.count_if(F.col("away").isNull()).alias("new_users"),
+            F.count_if(F.col("away") == 7).alias("retained_users"),
+            F.count_if(F.col("away") > 7).alias("returning_users"),
+        )
+    )
+    # One row per week is left for this window.
+    week_before = Window.orderBy(F.unix_date(week)).rangeBetween(-7, -7)
+    active_before = F.zeroifnull(F.sum("active_users").over(week_before))
+    return weeks.withColumn("lost_users", active_before - F.col("retained_users"))
+
+
 def rolling_active_users(
     log: DataFrame, spans: Sequence[int] = (1, 7, 30), rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

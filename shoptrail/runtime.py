@@ -12,8 +12,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # With one open file per behavior, a partitioned write does not have to sort its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
-    # Events are narrow, so a default split holds too many of them to aggregate in memory.
+    # Events are narrow, so a task of the default size holds too many to handle in memory.
     "spark.sql.files.maxPartitionBytes": "64m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     # A run is many short jobs; these three cut the cost of building and compiling each.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -29,3 +30,8 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many tasks the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

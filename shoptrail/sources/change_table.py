@@ -25,6 +25,9 @@ INSERT, REPLACE, DELETE = 0, 1, 2
 VERSION = "_version"
 _MARKER = "_COMMITTED"
 
+# A table is compacted once a read would have to open more folders than this.
+COMPACT_AFTER = 100
+
 
 class ChangeTable:
     """The table at ``path``, for one writer at a time. Without a ``key`` it only takes inserts."""
@@ -47,11 +50,14 @@ class ChangeTable:
         """Store ``changes`` as a version, unless it exists. Rows are inserts if they do not say."""
         if self.has(version):
             return
-        if version < max(self.versions(), default=0):
+        earlier = self.versions()
+        if version < max(earlier, default=0):
             raise ValueError(f"{self.path} has moved past version {version}")
         if CHANGE not in changes.columns:
             changes = changes.withColumn(CHANGE, F.lit(INSERT))
         self._write("changes", version, changes)
+        if len(earlier) >= COMPACT_AFTER and len(self._live_folders()) > COMPACT_AFTER:
+            self.compact()
 
     def read(
         self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None
@@ -60,10 +66,7 @@ class ChangeTable:
 
         ``narrow`` drops unwanted rows early, before they are checked for being superseded.
         """
-        snapshot = max(self._committed("snapshot", before), default=-1)
-        folders = [self._folder("snapshot", snapshot)] if snapshot >= 0 else []
-        folders += [self._folder("changes", v) for v in self.versions(before) if v > snapshot]
-
+        folders = self._live_folders(before)
         rows = self._read(folders).where(F.col(CHANGE) != DELETE)
         if narrow:
             rows = narrow(rows)
@@ -82,7 +85,7 @@ class ChangeTable:
     def compact(self) -> None:
         """Write the current rows out whole, so that reads no longer need the older folders.
 
-        Call it between updates, once change sets have piled up. It deletes nothing.
+        Those are left in place, for the storage's own retention rules to expire.
         """
         latest = self.versions()[-1:]
         if latest != self._committed("snapshot")[-1:]:
@@ -96,6 +99,13 @@ class ChangeTable:
         versions = sorted(int(marker.split("/")[-2].removeprefix(f"{kind}-")) for marker in markers)
         return [version for version in versions if before is None or version < before]
 
+    def _live_folders(self, before: int | None = None) -> list[str]:
+        """The latest snapshot, if there is one, and the change sets after it."""
+        snapshot = max(self._committed("snapshot", before), default=-1)
+        since = [version for version in self.versions(before) if version > snapshot]
+        base = [self._folder("snapshot", snapshot)] if snapshot >= 0 else []
+        return base + [self._folder("changes", version) for version in since]
+
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
             return self.spark.createDataFrame([], self._stored_schema).limit(0)

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shoptrail.runtime import shuffle_tasks
+
 # Spark pads a task's number in file names to five digits, so name order breaks beyond this.
 MAX_FILES = 100_000
 
@@ -18,9 +20,8 @@ def write_sorted(
     Ranges are cut on all the order columns, so a heavy first column spreads over several files.
     Without ``files``, adaptive execution sizes them.
     """
-    most_files = files or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if most_files > MAX_FILES:
-        raise ValueError(f"names keep their order only up to {MAX_FILES} files; pass fewer")
+    if (files or shuffle_tasks(rows.sparkSession)) > MAX_FILES:
+        files = MAX_FILES
     ranges = rows.repartitionByRange(files, *order) if files else rows.repartitionByRange(*order)
     writer = ranges.sortWithinPartitions(*order).write.option("maxRecordsPerFile", 0)
     writer.mode("overwrite").parquet(path)

@@ -37,6 +37,7 @@ STATEMENTS = {
 # The queries that SQL cannot state, which have their own tests, and their rows on empty tables.
 WITHOUT_SQL = {
     "load_final_log": 1,
+    "final_table_checks": 7,
     "sample_whole_users": 0,
     "approx_daily_funnel": 0,
     "approx_category_reach": 0,

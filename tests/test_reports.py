@@ -1,11 +1,12 @@
-"""Comparing saved runs."""
+"""Reports on small inputs whose answers can be worked out by hand."""
 
 import logging
 
 from shoptrail import schemas
-from shoptrail.reports import runs
-from tests.datasets import record_body
-from tests.support import frame, rows_of
+from shoptrail.functions.clock import DAY, HOUR
+from shoptrail.reports import items, quality, runs
+from tests.datasets import T, record_body
+from tests.support import assert_rows, frame, rows_of
 
 SLOW = record_body([12.74, 68.08, 44.49, 44.03, 14.10, 203.81])
 FAST = record_body([10.89, 63.35, 45.71, 27.62, 6.90, 157.86])
@@ -40,3 +41,24 @@ def test_the_latest_readable_runs_are_compared_and_the_rest_reported(spark, tmp_
         (3, False, False),
     ]
     assert "skipped 2 of 6 run records" in caplog.text
+
+
+def test_an_hour_without_any_row_is_reported_as_a_drop(spark):
+    hour, users_by_day = T - T % HOUR, [40, 44, 42, 0, 50, 90]
+    rows = [
+        (user, 1, 1, "pv", hour + day * DAY)
+        for day, users in enumerate(users_by_day)
+        for user in range(1, users + 1)
+    ]
+    assert rows_of(quality.unusual_hours(frame(spark, rows * 2))) == [
+        (hour + 3 * DAY, 0, 42.0, "drop"),
+        (hour + 5 * DAY, 90, 42.0, "surge"),
+    ]
+
+
+def test_young_carts_do_not_count_as_abandoned(spark):
+    added = {1: T, 2: T, 3: T, 4: T + DAY, 5: T + 2 * DAY - 1}
+    rows = [(user, 1, 1, "cart", second) for user, second in added.items()]
+    rows += [(1, 1, 1, "buy", T + 5), (2, 1, 1, "buy", T + DAY), (4, 1, 1, "buy", T + 2 * DAY)]
+    curve = items.cart_conversion_curve(frame(spark, rows), until=T + 2 * DAY)
+    assert_rows(curve, [(1, 4, 1, 25.0), (2, 2, 1, 62.5)])

@@ -6,12 +6,14 @@ from pathlib import Path
 
 import pytest
 
+from shoptrail import schemas
 from shoptrail.__main__ import main
 from shoptrail.plans import queries, run, run_record
+from shoptrail.plans.checks import check_final_table
 from shoptrail.plans.run import BatchRun, StepNotFinished
 from shoptrail.reports.runs import record_checks
 from shoptrail.sources.event_files import read_by_behavior
-from tests.datasets import BOUNDARY_LOG, T
+from tests.datasets import BOUNDARY_LOG, T, every
 from tests.support import frame, rows_of, sql_rows
 
 
@@ -47,9 +49,31 @@ def finished(spark, finished_folder, tmp_path) -> BatchRun:
 def test_final_table_lacks_the_flagged_user_and_keeps_the_numbering(finished):
     rows = rows_of(finished.final_table())
     assert len(rows) == 43
-    assert sorted({(row[0], int(row[-1])) for row in rows}) == [
-        (1, 1), (1, 2), (2, 3), (3, 4), (3, 5), (4, 6), (5, 7), (7, 10),
+    user_of_session = {int(row[-1]): row[0] for row in rows}
+    assert user_of_session == {1: 1, 2: 1, 3: 2, 4: 3, 5: 3, 6: 4, 7: 5, 10: 7}
+
+
+def test_checks_pass_a_sound_table_and_name_each_kind_of_damage(spark, finished):
+    sound = finished.final_table()
+    assert set(dict(rows_of(check_final_table(sound))).values()) == {0}
+
+    # Made-up damage: a repeat, a stranger in session 3, an invalid row and a bot without pauses.
+    damage = [
+        (1, 10, 100, "pv", T, 0, False, "1"),
+        (8, 1, 1, "pv", T, None, True, "3"),
+        (0, 1, 1, "pv", T, 5, True, "50"),
+        *((*row, 0, False, "51") for row in every(1800, 18, user=9)),
     ]
+    damaged = sound.union(frame(spark, damage, schemas.SESSIONIZED_EVENTS))
+    assert dict(rows_of(check_final_table(damaged))) == {
+        "invalid_rows": 1,
+        "wrong_start_flags": 1,
+        "repeated_events": 1,
+        "sessions_of_several_users": 1,
+        "sessions_without_one_start": 2,
+        "sessions_with_wrong_pauses": 1,
+        "bot_like_users": 1,
+    }
 
 
 def test_stages_are_stored_by_behavior(spark, finished):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shoptrail import schemas
 from shoptrail.operators.cleaning import clean
 from shoptrail.plans import exports, ingest
-from shoptrail.sources import event_files, filesystem, scratch
+from shoptrail.sources import change_table, event_files, filesystem, scratch
 from shoptrail.sources.change_table import CHANGE, DELETE, INSERT, REPLACE, ChangeTable
 from shoptrail.sources.replay import log_as_csv
 from tests.datasets import BOUNDARY_LOG, DAMAGED_LINES, LARGEST, every, random_log
@@ -108,13 +108,14 @@ def test_change_table_is_unchanged_by_a_commit_that_stops(prices, monkeypatch):
     assert_rows(prices.read(), [(1, 20), (None, 62), (3, 80)])
 
 
-def test_compaction_frees_reads_from_older_folders(spark, prices):
-    prices.compact()
+def test_compaction_frees_reads_from_older_folders(spark, prices, monkeypatch):
+    monkeypatch.setattr(change_table, "COMPACT_AFTER", 2)
+    prices.commit(6, prices.read(before=0))
     edit = frame(spark, [(1, 11, REPLACE)], f"item_id BIGINT, price BIGINT, {CHANGE} INT")
-    prices.commit(6, edit)
+    prices.commit(7, edit)
     assert_rows(prices.read(), [(1, 11), (None, 31), (3, 40)])
     folders = {Path(path).parent.name for path in prices.read().inputFiles()}
-    assert folders == {"snapshot-0000000005", "changes-0000000006"}
+    assert folders == {"snapshot-0000000006", "changes-0000000007"}
 
 
 def test_scratch_lies_in_the_checkpoint_folder_and_a_scope_frees_only_its_own(spark):
