@@ -6,9 +6,11 @@ import logging
 from collections.abc import Sequence
 
 from shoptrail.catalog import all_queries
-from shoptrail.plans import run
+from shoptrail.plans import run, run_record
+from shoptrail.reports.runs import save_comparison
 from shoptrail.rules import Rules
 from shoptrail.runtime import build_session
+from shoptrail.sources.scratch import scratch_path
 
 _NUMERIC_RULES = ("ts_min", "ts_max", "gap", "max_duration", "min_events")
 
@@ -17,12 +19,10 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shoptrail", description="Process a shop's behavior log.")
     commands = parser.add_subparsers(required=True)
 
-    folders = argparse.ArgumentParser(add_help=False)
-    folders.add_argument("--output", required=True, help="folder for the results")
-    folders.add_argument("--temp", required=True, help="shared folder for the stages in between")
-
-    start = commands.add_parser("run", parents=[folders], help="process a CSV log end to end")
+    start = commands.add_parser("run", help="turn a CSV log into the final table")
     start.add_argument("csv", help="a headerless CSV file, or a folder of them")
+    start.add_argument("--output", required=True, help="folder for the results")
+    start.add_argument("--temp", help="folder to keep the stages in, so that the run can resume")
     for name in _NUMERIC_RULES:
         flag, default = "--" + name.replace("_", "-"), getattr(Rules, name)
         start.add_argument(flag, type=int, default=default, help=f"default: {default}")
@@ -31,9 +31,17 @@ def _parser() -> argparse.ArgumentParser:
     )
     start.set_defaults(action=_run)
 
-    resume = commands.add_parser("resume", parents=[folders], help="finish a stopped run")
+    resume = commands.add_parser("resume", help="finish a stopped run")
+    resume.add_argument("--output", required=True, help="the stopped run's folder for results")
+    resume.add_argument("--temp", required=True, help="the stopped run's folder for stages")
     resume.set_defaults(action=_resume)
 
+    compare = commands.add_parser("compare", help="compare the timings and output of two runs")
+    compare.add_argument("baseline", help="a run record, or a folder whose latest is taken")
+    compare.add_argument("candidate", help="likewise")
+    compare.add_argument("--output", required=True, help="folder for the comparison, as JSON")
+    compare.set_defaults(action=_compare)
+
     query = commands.add_parser("query", help="run a named query on a folder of tables")
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
     query.add_argument("--data", required=True, help="folder with behavior_log.parquet and so on")
@@ -47,13 +55,22 @@ def _parser() -> argparse.ArgumentParser:
 def _run(args: argparse.Namespace) -> None:
     thresholds = {name: getattr(args, name) for name in _NUMERIC_RULES}
     rules = Rules(per_behavior=not args.all_behaviors, **thresholds)
-    print(json.dumps(run.run(build_session(), args.csv, args.output, args.temp, rules), indent=2))
+    spark = build_session()
+    temp_dir = args.temp or scratch_path(spark, "stages")
+    print(json.dumps(run.run(spark, args.csv, args.output, temp_dir, rules), indent=2))
 
 
 def _resume(args: argparse.Namespace) -> None:
     print(json.dumps(run.resume(build_session(), args.output, args.temp), indent=2))
 
 
+def _compare(args: argparse.Namespace) -> None:
+    spark = build_session()
+    baseline = run_record.read_as_history(spark, args.baseline, log_id=0, code_version="v1")
+    candidate = run_record.read_as_history(spark, args.candidate, log_id=0, code_version="v2")
+    save_comparison(baseline.union(candidate), args.output).drop("log_id").show()
+
+
 def _query(args: argparse.Namespace) -> None:
     result = all_queries()[args.name](build_session(), args.data)
     if args.output:

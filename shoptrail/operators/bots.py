@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.cleaning import distinct_events
-from shoptrail.operators.joins import join_lookup
+from shoptrail.operators.joins import fits_broadcast, join_lookup
 from shoptrail.operators.sessions import session_table
 from shoptrail.rules import DEFAULT_RULES, Rules
 from shoptrail.sources.scratch import Stored, store
@@ -26,7 +26,7 @@ def is_abnormal(rules: Rules) -> Column:
 
 
 class Screening(NamedTuple):
-    """The rows of the users who may have an over-long session, and how many users there are."""
+    """All rows of every user who may have an over-long session, and the number of all users."""
 
     suspect_rows: DataFrame
     users: int
@@ -37,7 +37,8 @@ def screen(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> Screening:
 
     A session leaves no slot empty, so an over-long one occupies a long run of slots. Each user's
     slots are marked on a small ring of bits. Wrapping around can fake such a run but never hide
-    one, so nobody who should be flagged is cleared.
+    one, so nobody who should be flagged is cleared. If the suspects are too many to broadcast, all
+    rows are kept, since cutting them into sessions then costs less than shuffling them for a join.
     """
     ring_bits, width = 64 * _RING_WORDS, rules.gap + 1
     run = min((rules.max_duration + 1) // width + 1, ring_bits)
@@ -52,7 +53,9 @@ def screen(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> Screening:
     verdicts = rows.withColumn("bit", bit).groupBy("user_id").agg(has_run.alias("suspect"))
     users = store(verdicts, "screened-users", suspects=F.count_if("suspect"))
     suspects = Stored(users.frame.where("suspect").drop("suspect"), users.measured["suspects"], {})
-    return Screening(join_lookup(rows, suspects, ["user_id"], "left_semi"), users.rows)
+    if fits_broadcast(suspects):
+        rows = rows.join(F.broadcast(suspects.frame), "user_id", "left_semi")
+    return Screening(rows, users.rows)
 
 
 def apply_rule(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

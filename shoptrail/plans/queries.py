@@ -6,7 +6,6 @@ from shoptrail import schemas
 from shoptrail.operators.cleaning import clean, deduplicate
 from shoptrail.operators.grids import single_row
 from shoptrail.operators.joins import without_users
-from shoptrail.operators.sessionize import sessionize
 from shoptrail.plans import exports, ingest, run_record, steps
 from shoptrail.plans.checks import check_final_table
 from shoptrail.plans.run import BatchRun, new_run_id, run
@@ -102,7 +101,7 @@ def dedup_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def sessionize_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log's events with their pause and session number, and return the stored rows."""
     path = scratch_path(spark, "sessionized")
-    steps.save_sessionized(sessionize(clean(tables.behavior_log(spark, data_dir))), path)
+    steps.save_sessionized(clean(tables.behavior_log(spark, data_dir)), path)
     return spark.read.schema(schemas.SESSIONIZED_EVENTS).parquet(path)
 
 

@@ -15,7 +15,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail import schemas
-from shoptrail.operators.sessionize import sessionize
 from shoptrail.plans import run_record
 from shoptrail.plans.steps import (
     Audit,
@@ -102,7 +101,7 @@ class BatchRun:
         self._require("cleaned")
         rules, step = self.rules, self._step
         rows = read_by_behavior(self.spark, self.folder("cleaned"))
-        session = step("sessionized", lambda path: save_sessionized(sessionize(rows, rules), path))
+        session = step("sessionized", lambda path: save_sessionized(rows, path, rules))
         events = self._read("sessionized", schemas.SESSIONIZED_EVENTS)
         dedup = step("deduplicated", lambda path: save_deduplicated(events, rows, path, rules))
         funnel = step("funnel", lambda path: save_funnel(rows, path))

@@ -20,6 +20,7 @@ from shoptrail.operators.bots import apply_rule, screen
 from shoptrail.operators.cleaning import clean
 from shoptrail.operators.funnel import funnel
 from shoptrail.operators.joins import without_users
+from shoptrail.operators.sessionize import sessionize
 from shoptrail.rules import DEFAULT_RULES, Rules
 from shoptrail.sources.event_files import (
     read_by_behavior,
@@ -108,11 +109,11 @@ def _rows_by_behavior(rows: DataFrame, rules: Rules) -> dict[str, int]:
 
 
 @_audited
-def save_sessionized(sessionized: DataFrame, path: str) -> Audit:
-    """Store events with their session labels; report the exact number of events and sessions."""
+def save_sessionized(rows: DataFrame, path: str, rules: Rules = DEFAULT_RULES) -> Audit:
+    """Store the events of valid rows with their sessions; report the exact number of both."""
     seen = Observation()
     totals = F.count("*").alias("total_rows"), F.count_if("is_new_session").alias("session_count")
-    write_table(sessionized.observe(seen, *totals), path)
+    write_table(sessionize(rows, rules).observe(seen, *totals), path)
     return dict(seen.get)
 
 

@@ -4,32 +4,38 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# These take effect only when the session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # With one open file per behavior, a partitioned write does not have to sort its rows.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
-    # Events are narrow, so a task of the default size holds too many to handle in memory.
-    "spark.sql.files.maxPartitionBytes": "64m",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     # A run is many short jobs; these three cut the cost of building and compiling each.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# These apply unless the cluster or the caller has set them.
+DEFAULT_SETTINGS = {
+    # With one open file per behavior, a partitioned write does not have to sort its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Events are narrow, so a task of the usual size holds too many to handle in memory.
+    "spark.sql.files.maxPartitionBytes": "64m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, the choice is left to spark-submit."""
-    builder = SparkSession.builder.appName("shoptrail").config(map={**SETTINGS, **(settings or {})})
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+    chosen = {**STARTUP_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("shoptrail").config(map=chosen)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    cluster = spark.sparkContext.getConf()
+    for name, value in DEFAULT_SETTINGS.items():
+        if name not in chosen and not cluster.contains(name):
+            spark.conf.set(name, value)
+    return spark
 
 
 def shuffle_tasks(spark: SparkSession) -> int:

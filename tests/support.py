@@ -45,9 +45,12 @@ def in_order(rows) -> list[tuple]:
     return sorted(map(tuple, rows), key=key)
 
 
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result if isinstance(result, pa.Table) else result.toArrow()
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
-    table = result if isinstance(result, pa.Table) else result.toArrow()
-    return in_order(zip(*(column.to_pylist() for column in table.columns)))
+    return in_order(zip(*(column.to_pylist() for column in _as_arrow(result).columns)))
 
 
 def assert_rows(result: DataFrame | pa.Table, expected) -> None:
@@ -77,8 +80,8 @@ def sql_rows(data_dir: str, statement: str) -> list[tuple]:
     return rows_of(run_sql(data_dir, with_definitions(statement)))
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
-    found, wanted = result.toArrow(), run_sql(data_dir, sql)
+def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, sql: str) -> None:
+    found, wanted = _as_arrow(result), run_sql(data_dir, sql)
     assert found.column_names == wanted.column_names
     assert found.schema.types == wanted.schema.types
     assert_rows(found, rows_of(wanted))

@@ -1,5 +1,7 @@
 """Every named query against its plain SQL, on awkward tables and on empty ones."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from shoptrail.catalog import all_queries
@@ -65,22 +67,46 @@ def sql_of(name):
     return spec_sql(package, STATEMENTS.get(name, name))
 
 
+def run_ahead(request, spark, data_dir):
+    """Start the selected tests' queries side by side, since on small tables each mostly waits."""
+
+    def execute(name):
+        result = QUERIES[name](spark, data_dir)
+        return result, result.toArrow()
+
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = [item.callspec.params["name"] for item in users]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(execute, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def on_awkward(request, spark, awkward_dir):
+    yield from run_ahead(request, spark, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty(request, spark, empty_dir):
+    yield from run_ahead(request, spark, empty_dir)
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, awkward_dir, name, capsys):
-    result = QUERIES[name](spark, awkward_dir)
-    assert_matches_sql(result, awkward_dir, sql_of(name))
+def test_query_matches_its_sql(on_awkward, awkward_dir, name, capsys):
+    result, rows = on_awkward[name].result()
+    assert_matches_sql(rows, awkward_dir, sql_of(name))
     result.explain()
     plan = capsys.readouterr().out
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_handles_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
+def test_query_handles_empty_tables(on_empty, empty_dir, name):
+    _, rows = on_empty[name].result()
     if name in WITHOUT_SQL:
-        assert len(result.collect()) == WITHOUT_SQL[name]
+        assert rows.num_rows == WITHOUT_SQL[name]
     else:
-        assert_matches_sql(result, empty_dir, sql_of(name))
+        assert_matches_sql(rows, empty_dir, sql_of(name))
 
 
 @pytest.mark.usefixtures("as_if_large")

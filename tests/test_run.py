@@ -13,7 +13,7 @@ from shoptrail.plans.checks import check_final_table
 from shoptrail.plans.run import BatchRun, StepNotFinished
 from shoptrail.reports.runs import record_checks
 from shoptrail.sources.event_files import read_by_behavior
-from tests.datasets import BOUNDARY_LOG, T, every
+from tests.datasets import BOUNDARY_LOG, T, every, record_body
 from tests.support import frame, rows_of, sql_rows
 
 
@@ -195,3 +195,12 @@ def test_command_line_lists_and_runs_queries(spark, awkward_dir, tmp_path, capsy
     assert "cleaning_audit" in capsys.readouterr().out
     main(["query", "cleaning_audit", "--data", awkward_dir, "--output", str(tmp_path / "audit")])
     assert spark.read.parquet(str(tmp_path / "audit")).first().filtered_rows > 0
+
+
+def test_command_line_compares_two_runs(spark, finished, tmp_path):
+    (tmp_path / "old.json").write_text(record_body([1000] * 6))
+    records = [str(tmp_path / "old.json"), finished.records_folder]
+    main(["compare", *records, "--output", str(tmp_path / "compared")])
+    saved = spark.read.json(str(tmp_path / "compared" / "comparison"))
+    changes = {row.metric: row.change_pct for row in saved.collect()}
+    assert changes["final_row_count"] == 437.5 and changes["total_seconds"] < 0
