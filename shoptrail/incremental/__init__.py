@@ -1,5 +1,5 @@
 """Stored tables that are kept current one delivery at a time.
 
 Each job has ``apply``, which merges a delivery and can safely be repeated or resumed after a stop,
-and ``read``, which returns the table as of the last delivery that was merged completely.
+and ``read``, which returns the stored table.
 """

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.incremental.deliveries import DATED_EVENTS, Delivery, by_day
+from shoptrail.incremental.deliveries import DATED_EVENTS, Delivery, by_day, require_earlier_done
 from shoptrail.incremental.sessions import SessionTable
 from shoptrail.operators.bots import is_abnormal
 from shoptrail.operators.joins import join_lookup
@@ -38,6 +38,7 @@ class BotFreeEvents:
         """Flag the users that the delivery exposes, delete their events and add everyone else's."""
         if self.history.has(number):
             return
+        require_earlier_done(number, self.sessions, self.history.has)
         if self.flagged.versions(before=number):
             known_bots = counted(self.flagged.read(before=number))
             rows = join_lookup(rows, known_bots, ["user_id"], "left_anti")

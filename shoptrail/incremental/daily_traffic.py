@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.incremental.deliveries import DATED_EVENTS, Delivery, by_day
+from shoptrail.incremental.deliveries import DATED_EVENTS, Delivery, by_day, require_earlier_done
 from shoptrail.rules import DEFAULT_RULES, Rules
 from shoptrail.sources import filesystem
 from shoptrail.sources.change_table import ChangeTable
@@ -21,16 +21,16 @@ class DailyTraffic:
 
     def __init__(self, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES) -> None:
         self.spark = spark
-        self.path = path
         self.rules = rules
         self.events = ChangeTable(spark, f"{path}/events", DATED_EVENTS)
         self.figures_path = f"{path}/figures"
+        self.done_path = f"{path}/restated"
 
     def apply(self, number: int, rows: DataFrame) -> None:
         """Store the delivery's unseen events and restate every day on which it has a valid row."""
-        done = f"{self.path}/restated/{number}"
-        if filesystem.exists(self.spark, done):
+        if self._is_done(number):
             return
+        require_earlier_done(number, self.events, self._is_done)
         delivery = Delivery(number, rows, self.rules)
         self.events.commit(number, by_day(delivery.unseen(self.events)))
 
@@ -46,7 +46,10 @@ class DailyTraffic:
         spread = figures.repartition(self.spark.sparkContext.defaultParallelism, "event_date")
         writer = spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("event_date").parquet(self.figures_path)
-        filesystem.write_text(self.spark, done, "")
+        filesystem.write_text(self.spark, f"{self.done_path}/{number}", "")
+
+    def _is_done(self, number: int) -> bool:
+        return filesystem.exists(self.spark, f"{self.done_path}/{number}")
 
     def read(self) -> DataFrame:
         """The daily figures, each with the last delivery that restated its day."""

@@ -1,6 +1,7 @@
 """A delivery of new rows, and how it is matched with the events that are already stored."""
 
 import logging
+from collections.abc import Callable
 from functools import cached_property
 from typing import Protocol
 
@@ -73,6 +74,13 @@ def by_day(events: DataFrame) -> DataFrame:
     return events.sortWithinPartitions("event_date")
 
 
+def require_earlier_done(number: int, begun: ChangeTable, is_done: Callable[[int], bool]) -> None:
+    """Refuse a delivery while the one before it has reached only some of a job's tables."""
+    earlier = max(begun.versions(before=number), default=None)
+    if earlier is not None and not is_done(earlier):
+        raise ValueError(f"delivery {earlier} stopped midway; apply it again before {number}")
+
+
 class IncrementalJob(Protocol):
     """A stored table that takes deliveries in rising order."""
 

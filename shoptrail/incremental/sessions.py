@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.incremental.deliveries import DATED_EVENTS, Delivery, by_day
+from shoptrail.incremental.deliveries import DATED_EVENTS, Delivery, by_day, require_earlier_done
 from shoptrail.operators.joins import fits_broadcast
 from shoptrail.operators.sessions import activity_spans, merge_spans, number_spans, session_table
 from shoptrail.rules import DEFAULT_RULES, Rules
@@ -102,6 +102,7 @@ class MergedSessions:
 
     def apply(self, number: int, rows: DataFrame) -> None:
         """Remember the delivery's unseen events and merge them into the sessions."""
+        require_earlier_done(number, self.events, self.sessions.has)
         if not self.events.has(number):
             unseen = Delivery(number, rows, self.rules).unseen(self.events)
             self.events.commit(number, by_day(unseen))

@@ -12,6 +12,11 @@ from shoptrail.operators.sessions import opens_session
 from shoptrail.rules import DEFAULT_RULES, Rules
 
 
+def session_sizes(table: DataFrame) -> DataFrame:
+    """Each session's user and rows: a small table by which two runs' results can be compared."""
+    return table.groupBy("session_id", "user_id").agg(F.count("*").alias("behavior_num"))
+
+
 def check_final_table(table: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per ``check_name`` with its ``violations``, all 0 for a sound table.
 

@@ -19,7 +19,7 @@ from shoptrail.functions.events import behavior_counts
 from shoptrail.operators.bots import apply_rule, screen
 from shoptrail.operators.cleaning import clean
 from shoptrail.operators.funnel import funnel
-from shoptrail.operators.joins import without_users
+from shoptrail.operators.joins import join_lookup
 from shoptrail.operators.sessionize import sessionize
 from shoptrail.rules import DEFAULT_RULES, Rules
 from shoptrail.sources.event_files import (
@@ -28,6 +28,7 @@ from shoptrail.sources.event_files import (
     write_by_behavior,
     write_table,
 )
+from shoptrail.sources.scratch import counted
 
 logger = logging.getLogger(__name__)
 
@@ -146,7 +147,8 @@ def save_final(sessionized: DataFrame, flagged: DataFrame, path: str) -> Audit:
     Session ids are kept as they are, so removed users leave holes in the numbering.
     """
     spark = sessionized.sparkSession
-    write_table(without_users(sessionized, flagged), path)
+    bots = counted(flagged.select("user_id"))
+    write_table(join_lookup(sessionized, bots, ["user_id"], "left_anti"), path)
     written = spark.read.schema(sessionized.schema).parquet(path).count()
     size = table_bytes(spark, path)
     return {

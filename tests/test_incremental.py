@@ -3,6 +3,7 @@
 import datetime
 import itertools
 from pathlib import Path
+from unittest.mock import DEFAULT, Mock
 
 import pytest
 
@@ -54,6 +55,17 @@ def test_upsert_corrects_categories_and_keeps_known_ones(spark, tmp_path):
     assert job.table.written(2).count() == 3
 
 
+@pytest.mark.parametrize("job_class", [MergedSessions, BotFreeEvents, DailyTraffic])
+def test_a_delivery_cannot_overtake_one_that_stopped(spark, tmp_path, job_class, monkeypatch):
+    job, rows = job_class(spark, str(tmp_path)), frame(spark, every(60, 3, user=1))
+    first_commit_only = Mock(wraps=filesystem.write_text, side_effect=[DEFAULT, InterruptedError])
+    monkeypatch.setattr(filesystem, "write_text", first_commit_only)
+    with pytest.raises(InterruptedError):
+        job.apply(0, rows)
+    with pytest.raises(ValueError, match="delivery 0 stopped midway"):
+        job.apply(1, rows)
+
+
 def test_a_late_event_joins_sessions_and_leaves_the_others_alone(spark, tmp_path):
     job, log = MergedSessions(spark, str(tmp_path)), every(3600, 3, user=1)
     job.apply(0, frame(spark, log))

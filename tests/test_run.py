@@ -9,7 +9,7 @@ import pytest
 from shoptrail import schemas
 from shoptrail.__main__ import main
 from shoptrail.plans import queries, run, run_record
-from shoptrail.plans.checks import check_final_table
+from shoptrail.plans.checks import check_final_table, session_sizes
 from shoptrail.plans.run import BatchRun, StepNotFinished
 from shoptrail.reports.runs import record_checks
 from shoptrail.sources.event_files import read_by_behavior
@@ -47,9 +47,9 @@ def finished(spark, finished_folder, tmp_path) -> BatchRun:
 
 
 def test_final_table_lacks_the_flagged_user_and_keeps_the_numbering(finished):
-    rows = rows_of(finished.final_table())
-    assert len(rows) == 43
-    user_of_session = {int(row[-1]): row[0] for row in rows}
+    sessions = rows_of(session_sizes(finished.final_table()))
+    assert sum(rows for _, _, rows in sessions) == 43
+    user_of_session = {int(session): user for session, user, _ in sessions}
     assert user_of_session == {1: 1, 2: 1, 3: 2, 4: 3, 5: 3, 6: 4, 7: 5, 10: 7}
 
 
