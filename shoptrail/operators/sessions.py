@@ -101,7 +101,8 @@ def slot_sessions(rows: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
 def session_values(rows: DataFrame, value: Column, name: str, gap: int) -> DataFrame:
     """The distinct non-null values in each session, as ``user_id``, ``session_seq`` and ``name``.
 
-    All rows shape the sessions, including those whose value is null.
+    All rows shape the sessions, including those whose value is null. Values are never gathered per
+    session, and a slot with very many of them is split by adaptive execution's skew join.
     """
     slot = slot_of(F.col("timestamp"), gap).alias("slot")
     per_slot = rows.select("user_id", slot, value.alias(name)).dropna().distinct()

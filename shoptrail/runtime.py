@@ -21,6 +21,9 @@ DEFAULT_SETTINGS = {
     # Events are narrow, so a task of the usual size holds too many to handle in memory.
     "spark.sql.files.maxPartitionBytes": "64m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    # For the same reason, even a few megabytes are worth spreading over all cores.
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
 
