@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def to_uri(spark: SparkSession, path: str) -> str:
+    """The absolute URI of a path, which means the same on every machine."""
+    system, target = _resolve(spark, path)
+    return system.makeQualified(target).toUri().toASCIIString()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in name order."""
     system, target = _resolve(spark, pattern)
@@ -35,11 +41,16 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file. It appears under its name only once it is whole."""
+    write_bytes(spark, path, text.encode("utf-8"))
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. It appears under its name only once it is whole."""
     system, target = _resolve(spark, path)
     draft = target.getParent().suffix(f"/_draft-{uuid.uuid4().hex}")
     stream = system.create(draft)
     try:
-        stream.write(text.encode("utf-8"))
+        stream.write(content)
     finally:
         stream.close()
     if not system.rename(draft, target):
