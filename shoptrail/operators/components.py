@@ -5,46 +5,57 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.joins import join_lookup
+from shoptrail.operators.joins import fits_broadcast, join_lookup
 from shoptrail.operators.overlap import both_ways
 from shoptrail.sources.scratch import Stored, store
 
+# The first passes go by the nodes' own order, which folds a star around its least node at once.
+_ORDERED_PASSES = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the undirected edges ``a``-``b`` with its component.
 
+    Returns:
+        ``node``, ``component`` (its smallest node) and ``component_size``.
+    """
+    labels = component_labels(edges).withColumnRenamed("component", "label")
+    summary = labels.groupBy("label").agg(
+        F.min("node").alias("component"), F.count("*").alias("component_size")
+    )
+    return join_lookup(labels, store(summary, "components"), ["label"]).drop("label")
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Each ``node`` of the edges with its ``component``, which is named for any one of its nodes.
+
     In each pass every node picks, among itself and its neighbors, the one with the least hash, and
     nodes with the same pick merge. The graph shrinks by a constant factor in expectation whatever
     its shape, so a chain takes a logarithmic number of passes and a clique takes one.
-
-    Returns:
-        ``node``, ``component`` (its smallest node) and ``component_size``.
     """
     graph = store(edges.select("a", "b"), "edges")
-    labels = None
+    labels = graph.frame.toDF("node", "component")
     for attempt in itertools.count():
+        if not graph.rows:
+            return labels
         picks = store(_picks(graph.frame, attempt), "picks")
-        if labels is None:
-            labels = picks.frame.withColumnRenamed("pick", "label")
+        if not attempt:
+            labels = picks.frame.withColumnRenamed("pick", "component")
+        elif fits_broadcast(picks) and attempt < _ORDERED_PASSES:
+            labels = _follow(labels, "component", picks)
         else:
-            labels = store(_follow(labels, "label", picks), "labels").frame
+            labels = store(_follow(labels, "component", picks), "labels").frame
         merged = _follow(_follow(graph.frame, "a", picks), "b", picks)
         graph = store(merged.where(F.col("a") != F.col("b")).distinct(), "edges")
-        if not graph.rows:
-            break
-
-    summary = labels.groupBy("label").agg(
-        F.min("node").alias("component"), F.count("*").alias("component_size")
-    )
-    return join_lookup(labels, store(summary, "components"), ["label"]).drop("label")
 
 
-def _picks(edges: DataFrame, seed: int) -> DataFrame:
+def _picks(edges: DataFrame, attempt: int) -> DataFrame:
+    order = F.col("option") if attempt < _ORDERED_PASSES else F.xxhash64(F.lit(attempt), "option")
     return (
         both_ways(edges, "a", "b")
         .select(F.col("a").alias("node"), F.explode(F.array("a", "b")).alias("option"))
         .groupBy("node")
-        .agg(F.min_by("option", F.xxhash64(F.lit(seed), "option")).alias("pick"))
+        .agg(F.min_by("option", order).alias("pick"))
     )
 
 
