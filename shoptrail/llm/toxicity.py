@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shoptrail.llm import gru
 from shoptrail.llm.arrays import Words, offsets_of, positions_within, slices, split_words
 from shoptrail.llm.columns import decodable_text
-from shoptrail.llm.word_inputs import SEPARATORS, Inputs, add_up, choose_vocabulary, word_keys
+from shoptrail.llm.word_inputs import SEPARATORS, Inputs, add_up, choose_vocabulary, known_inputs
 from shoptrail.llm.workers import ship_library
 from shoptrail.operators.joins import join_lookup
 from shoptrail.sources.scratch import store
@@ -78,7 +78,7 @@ class ToxicityModel:
 
     def inputs(self, words: pa.BinaryArray) -> list[Inputs]:
         """The embeddings that make up each word's word input, and its character input."""
-        return [keys.among(self.vocabulary) for keys in word_keys(words)]
+        return known_inputs(words, self.vocabulary)
 
     def embed(self, inputs: list[Inputs], words: int) -> np.ndarray:
         """A column for each word, with both its inputs, and a last one of zeros for padding."""

@@ -5,6 +5,7 @@ They let the network recognize inflections and misspellings that it has never se
 eight bytes, and so is its own 64-bit key.
 """
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +19,7 @@ SEPARATORS = ASCII_SPACE + b'.,;:!?"()[]{}<>|'
 
 _AFFIX_LENGTHS = (4, 5, 6, 7, 8)
 _TRIGRAM = 0xFFFFFF
+_WORDS_PER_CHUNK = 1 << 15
 
 # A cue must be worth this many unexplained toxic texts.
 _MIN_CUE_GAIN = 2.0
@@ -32,14 +34,30 @@ class Inputs(NamedTuple):
     words: np.ndarray
     values: np.ndarray
 
-    def among(self, vocabulary: np.ndarray) -> "Inputs":
-        """The pairs whose key is in ``vocabulary``, with its position there in place of the key."""
-        rows = pc.index_in(self.values, pa.array(vocabulary)).fill_null(-1).to_numpy()
+
+def known_inputs(words: pa.BinaryArray, vocabulary: np.ndarray) -> list[Inputs]:
+    """The positions in ``vocabulary`` of the words, and those of their character n-grams."""
+
+    def look_up(keys: Inputs) -> Inputs:
+        rows = pc.index_in(keys.values, pa.array(vocabulary)).fill_null(-1).to_numpy()
         known = np.flatnonzero(rows >= 0)
-        return Inputs(self.words[known], rows[known])
+        return Inputs(keys.words[known], rows[known])
+
+    chunks = [list(map(look_up, kinds)) for kinds in _keys_in_chunks(words)]
+    return [_joined(kind) for kind in zip(*chunks)]
+
+
+def _joined(parts: Iterable[Inputs]) -> Inputs:
+    return Inputs(*map(np.concatenate, zip(*parts)))
+
 
+def _keys_in_chunks(words: pa.BinaryArray) -> Iterator[tuple[Inputs, Inputs]]:
+    for first in range(0, max(len(words), 1), _WORDS_PER_CHUNK):
+        kinds = _keys(words[first : first + _WORDS_PER_CHUNK])
+        yield tuple(Inputs(first + numbers, keys) for numbers, keys in kinds)
 
-def word_keys(words: pa.BinaryArray) -> tuple[Inputs, Inputs]:
+
+def _keys(words: pa.BinaryArray) -> tuple[Inputs, Inputs]:
     """The keys of the words, in lower case, and the keys of their character n-grams."""
     marked = pc.binary_join_element_wise("<", pc.utf8_lower(words.cast(pa.string())), ">", "")
     spelled = marked.cast(pa.binary()).to_numpy(zero_copy_only=False)
@@ -88,19 +106,14 @@ def choose_vocabulary(
     word_of, text_of = np.divmod(uses[np.diff(uses, prepend=-1) > 0], max(len(toxic), 1))
     in_toxic = np.bincount(word_of[toxic[text_of]], minlength=len(texts.distinct))
     in_clean = np.bincount(word_of, minlength=len(texts.distinct)) - in_toxic
-
-    words, keys = map(np.concatenate, zip(*word_keys(texts.distinct)))
-    coded = pa.array(keys).dictionary_encode()
-    keys, inputs = coded.dictionary.to_numpy(), coded.indices.to_numpy()
-    support = np.bincount(inputs, in_toxic[words], len(keys))
-    cost = clean_weight * np.bincount(inputs, in_clean[words], len(keys))
+    keys, support, cost = _totals_by_key(texts.distinct, in_toxic, clean_weight * in_clean)
 
     # A trigram is no cue, since it is bound to occur in harmless words outside the sample.
-    promising = ((support - cost >= _MIN_CUE_GAIN) & (keys > _TRIGRAM))[inputs]
-    candidates, inputs = np.unique(inputs[promising], return_inverse=True)
-    words, repeats = words[promising], in_toxic[words[promising]]
+    candidates = np.flatnonzero((support - cost >= _MIN_CUE_GAIN) & (keys > _TRIGRAM))
+    words, inputs = _joined(known_inputs(texts.distinct, keys[candidates]))
+    repeats = in_toxic[words]
     toxic_uses = np.repeat(offsets_of(in_toxic)[words], repeats) + positions_within(repeats)
-    evidence = Inputs(np.repeat(words, repeats), np.repeat(inputs, repeats))
+    evidence = Inputs(np.repeat(words, repeats), np.repeat(inputs.astype(np.int64), repeats))
     # Of inputs that explain as much, the longest misfires least; its key is the largest.
     handicap = cost[candidates] + 1 / np.log2(keys[candidates])
     holders = text_of[toxic[text_of]][toxic_uses]
@@ -111,6 +124,20 @@ def choose_vocabulary(
     return Vocabulary(keys[chosen[:size]], len(cues))
 
 
+def _totals_by_key(words: pa.BinaryArray, *measures: np.ndarray) -> list[np.ndarray]:
+    """The distinct keys of the words, and each measure summed over the words that have the key."""
+
+    def summed(keys: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
+        distinct, inverse = np.unique(keys, return_inverse=True)
+        return [distinct, *(np.bincount(inverse, each).astype(np.float32) for each in values)]
+
+    chunks = [
+        summed(keys, *(measure[owners] for measure in measures))
+        for owners, keys in map(_joined, _keys_in_chunks(words))
+    ]
+    return summed(*map(np.concatenate, zip(*chunks)))
+
+
 def _explain(evidence: Inputs, holders: np.ndarray, costs: np.ndarray, limit: int) -> list[int]:
     """Greedily pick the inputs that occur in the most toxic texts that are still unexplained.
 
