@@ -28,7 +28,7 @@ from shoptrail.llm.workers import ship_library
 
 _SPACE_MARK = "▁"
 _NO_MERGE = -math.inf
-_CACHED_PAIRS = 300_000
+_CACHED_PAIRS = 200_000
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 # A model that normalizes text, trims spaces or is not BPE encodes this differently than we do.
@@ -73,6 +73,24 @@ def decode_ids(
     return rows.withColumn(text_col, decode(F.coalesce(ids_col, F.lit(b""))))
 
 
+def encode_and_decode(
+    docs: DataFrame, model_file: str | Path, *, text_col: str = "text", result_col: str = "coded"
+) -> DataFrame:
+    """Add a struct of each text's ``ids`` and what they are ``decoded`` to, to audit a tokenizer.
+
+    It equals ``encode_texts`` followed by ``decode_ids``, but the ids cross to Python only once.
+    """
+    model = _checked_model(docs, model_file)
+
+    @F.arrow_udf("ids binary, decoded string")
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = _codec(model).encode(texts)
+        return pa.StructArray.from_arrays([ids, _codec(model).decode(ids)], ["ids", "decoded"])
+
+    coded = there_and_back.asNondeterministic()(decodable_text(text_col))
+    return docs.withColumn(result_col, coded)
+
+
 def _checked_model(rows: DataFrame, model_file: str | Path) -> bytes:
     ship_library(rows.sparkSession)
     model = Path(model_file).read_bytes()

@@ -70,13 +70,12 @@ def common_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and the text that they decode to."""
-    model = tokenizer_path(PIECE_MODEL)
-    encoded = piece_codec.encode_texts(tables.documents(spark, data_dir), model)
-    return piece_codec.decode_ids(encoded.select("doc_id", "ids"), model).select(
+    docs = tables.documents(spark, data_dir).select("doc_id", "text")
+    return piece_codec.encode_and_decode(docs, tokenizer_path(PIECE_MODEL)).select(
         "doc_id",
-        (F.length("ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        (F.length("coded.ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -15,8 +15,8 @@ from shoptrail.llm.arrays import from_bytes, slices, to_bytes
 
 ID_TYPE = np.dtype("<u4")
 
-# A worker remembers this many segments of up to this length, in about 130 MB.
-_CACHED_SEGMENTS = 600_000
+# A worker remembers this many segments of up to this length, in about 110 MB.
+_CACHED_SEGMENTS = 500_000
 _CACHED_BYTES = 48
 
 

@@ -6,7 +6,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from shoptrail.llm.piece_codec import PieceCodec, decode_ids, encode_texts
+from shoptrail.llm.piece_codec import PieceCodec, decode_ids, encode_and_decode, encode_texts
 from shoptrail.llm.queries import PIECE_MODEL
 from shoptrail.llm.segments import ID_TYPE, pack_ids
 from shoptrail.llm.workers import tokenizer_path
@@ -63,6 +63,8 @@ def test_whole_texts_go_there_and_back(spark, library):
         found.select("ids", "text", "key"),
         [(pack_ids(ids), library.decode(ids), 7) for ids in expected],
     )
+    in_one_go = encode_and_decode(docs.union(not_utf8), model).select("coded.*")
+    assert_rows(in_one_go, [(pack_ids(ids), library.decode(ids)) for ids in expected])
 
 
 def test_no_documents_give_no_rows(spark):
