@@ -9,7 +9,7 @@ import pyarrow as pa
 ASCII_SPACE = b" \t\n\x0b\x0c\r"
 
 # Work on a text takes some twenty times its size, so batches are handled in slices.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 3 << 20
 
 
 class Words(NamedTuple):
@@ -68,6 +68,8 @@ def slices(values: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]
         stop = max(start + 1, np.searchsorted(offsets, offsets[start] + max_bytes, "right") - 1)
         yield values[start:stop]
         start = stop
+    # Workers outlive their tasks, and Arrow would keep the most that any of them needed.
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array, separators: bytes) -> Words:

@@ -20,7 +20,7 @@ from shoptrail.llm.columns import fingerprint
 from shoptrail.llm.copies import collapse_copies, label_copies
 from shoptrail.llm.tiles import to_tiles
 from shoptrail.llm.vectors import has_direction, norms, to_matrix, unit_rows
-from shoptrail.llm.workers import ship_library
+from shoptrail.llm.workers import prepare_workers
 from shoptrail.operators.components import component_labels
 from shoptrail.operators.joins import join_lookup
 from shoptrail.runtime import shuffle_tasks
@@ -58,7 +58,7 @@ def near_duplicate_vectors(
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError("min_cosine must lie between -1 and 1")
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     vector = F.col(vector_col)
     keyed = rows.select(
         F.col(id_col).alias("id"), fingerprint(vector).alias("content"), vector.alias("vector")

@@ -25,7 +25,7 @@ from shoptrail.llm.arrays import ASCII_SPACE, slices, split_words
 from shoptrail.llm.columns import attach, fingerprint, text_or_empty, unused_name
 from shoptrail.llm.copies import collapse_copies, label_copies
 from shoptrail.llm.linking import PairTest, connect_within_groups
-from shoptrail.llm.workers import ship_library
+from shoptrail.llm.workers import prepare_workers
 from shoptrail.operators.joins import hot_keys, join_lookup
 from shoptrail.runtime import shuffle_tasks
 from shoptrail.sources.scratch import store
@@ -170,7 +170,7 @@ def _label_texts(
 ) -> DataFrame:
     if shingle_words < 1 or not 0 < min_similarity <= 1:
         raise ValueError("shingles need a word, and the similarity must be above 0 and at most 1")
-    ship_library(texts.sparkSession)
+    prepare_workers(texts.sparkSession)
     shape = shape or Signatures.for_similarity(min_similarity)
     schema = f"{texts.drop('text').schema.toDDL()}, n_shingles long, signature array<long>"
     signed = texts.mapInArrow(functools.partial(_sign, shingle_words, shape), schema)

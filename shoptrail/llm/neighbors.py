@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shoptrail.llm.vectors import has_direction, norms, to_matrix, unit_rows
-from shoptrail.llm.workers import ship_library
+from shoptrail.llm.workers import prepare_workers
 from shoptrail.operators.ordered import top_per_group
 from shoptrail.runtime import shuffle_tasks
 from shoptrail.sources.scratch import Stored, store
@@ -138,7 +138,7 @@ def nearest_neighbors(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     asking, indexed = (_distinct_vectors(side, id_col, vector_col) for side in (queries, rows))
     query_blocks, row_blocks = (side.rows // block_rows + 1 for side in (asking, indexed))
 

@@ -20,7 +20,7 @@ from shoptrail.llm import bin_completion
 from shoptrail.llm.arrays import byte_set, from_bytes, offsets_of, positions_within, to_bytes
 from shoptrail.llm.columns import decodable_text
 from shoptrail.llm.segments import ID_TYPE, SegmentEncoder, pack_ids
-from shoptrail.llm.workers import ship_library
+from shoptrail.llm.workers import prepare_workers
 from shoptrail.runtime import shuffle_tasks
 from shoptrail.sources.scratch import store
 
@@ -48,7 +48,7 @@ def cut_pieces(
     """
     if capacity < 1:
         raise ValueError("the capacity must be at least 1")
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     piece_bytes = capacity * ID_TYPE.itemsize
 
@@ -80,7 +80,7 @@ def pack_pieces(
         pool_rows: About so many pieces are packed together, in one task.
         steps_per_piece: The effort of the search. When it is spent, best fit places what is left.
     """
-    ship_library(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     stored = store(pieces.drop("sequence_id", "offset"), "pieces")
     pooled = (
         stored.frame.select(F.struct("*").alias("row"), "length")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from shoptrail.llm.arrays import from_bytes, slices, to_bytes
 from shoptrail.llm.columns import decodable_text
 from shoptrail.llm.segments import ID_TYPE, SegmentEncoder, pack_ids
-from shoptrail.llm.workers import ship_library
+from shoptrail.llm.workers import prepare_workers
 
 _SPACE_MARK = "▁"
 _NO_MERGE = -math.inf
@@ -92,7 +92,7 @@ def encode_and_decode(
 
 
 def _checked_model(rows: DataFrame, model_file: str | Path) -> bytes:
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     model = Path(model_file).read_bytes()
     _codec(model)
     return model

@@ -4,20 +4,19 @@ Token ids travel as packed little-endian unsigned 32-bit integers, the form in w
 them. In NumPy that is ``np.frombuffer(ids, ID_TYPE)``.
 """
 
-import functools
 import struct
 from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from shoptrail.llm.arrays import from_bytes, slices, to_bytes
 
 ID_TYPE = np.dtype("<u4")
 
-# A worker remembers this many segments of up to this length, in about 110 MB.
-_CACHED_SEGMENTS = 500_000
-_CACHED_BYTES = 48
+# What a worker remembers from task to task, in Arrow arrays: some 800,000 words with their ids.
+CACHE_BYTES = 24 << 20
 
 
 def pack_ids(ids: Sequence[int]) -> bytes:
@@ -31,12 +30,17 @@ class SegmentEncoder:
     Args:
         cuts: 256 by 256 flags; whether the tokens of a text always part between these two bytes.
         encode: The ids of one segment.
+        cache_bytes: Beyond this size, the segments that were used least recently are forgotten.
     """
 
-    def __init__(self, cuts: np.ndarray, encode: Callable[[str], Sequence[int]]) -> None:
-        self._cuts = cuts.ravel()
-        self._encode = lambda segment: pack_ids(encode(segment.decode()))
-        self._recall = functools.lru_cache(_CACHED_SEGMENTS)(self._encode)
+    def __init__(
+        self,
+        cuts: np.ndarray,
+        encode: Callable[[str], Sequence[int]],
+        cache_bytes: int = CACHE_BYTES,
+    ) -> None:
+        self._cuts, self._encode, self._cache_bytes = cuts.ravel(), encode, cache_bytes
+        self._known = self._known_ids = pa.array([], pa.binary())
 
     def __call__(self, texts: pa.Array) -> pa.BinaryArray:
         """The packed ids of each text. There must be no nulls."""
@@ -50,9 +54,21 @@ class SegmentEncoder:
         is_bound[offsets] = True
         bounds = np.flatnonzero(is_bound)
         coded = from_bytes(data, bounds).dictionary_encode()
-        encoded = [
-            self._recall(segment) if len(segment) <= _CACHED_BYTES else self._encode(segment)
-            for segment in coded.dictionary.to_numpy(zero_copy_only=False)
-        ]
-        ids, id_offsets = to_bytes(pa.array(encoded, pa.binary()).take(coded.indices))
+        ids, id_offsets = to_bytes(self._ids_of(coded.dictionary).take(coded.indices))
         return from_bytes(ids, id_offsets[np.searchsorted(bounds, offsets)])
+
+    def _ids_of(self, segments: pa.BinaryArray) -> pa.BinaryArray:
+        """The ids of distinct segments, which then move to the front of the cache."""
+        places = pc.index_in(self._known, segments)
+        hits = places.drop_null().to_numpy()
+        misses = np.delete(np.arange(len(segments)), hits)
+        fresh = [pack_ids(self._encode(new.decode())) for new in segments.take(misses).to_pylist()]
+        found = [self._known_ids.filter(places.is_valid()), pa.array(fresh, pa.binary())]
+        ids = pa.concat_arrays(found).take(np.argsort(np.concatenate([hits, misses])))
+
+        known = pa.concat_arrays([segments, self._known.filter(places.is_null())])
+        known_ids = pa.concat_arrays([ids, self._known_ids.filter(places.is_null())])
+        used = to_bytes(known)[1] + to_bytes(known_ids)[1] + 8 * np.arange(len(known) + 1)
+        fitting = np.searchsorted(used, self._cache_bytes, "right") - 1
+        self._known, self._known_ids = known[:fitting], known_ids[:fitting]
+        return ids

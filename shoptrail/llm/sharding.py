@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.llm.columns import fingerprint, unused_name
-from shoptrail.llm.workers import ship_library
+from shoptrail.llm.workers import prepare_workers
 from shoptrail.operators.joins import join_lookup
 from shoptrail.runtime import shuffle_tasks
 from shoptrail.sources.scratch import store
@@ -39,7 +39,7 @@ def assign_shards(rows: DataFrame, shards: int, *, group: Column, size: Column)
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     keyed = rows.select(
         fingerprint(group).alias("group"),
         F.greatest(size.cast("long"), F.lit(0)).alias("size"),

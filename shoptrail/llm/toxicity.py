@@ -17,7 +17,7 @@ from shoptrail.llm import gru
 from shoptrail.llm.arrays import Words, offsets_of, positions_within, slices, split_words
 from shoptrail.llm.columns import decodable_text
 from shoptrail.llm.word_inputs import SEPARATORS, Inputs, add_up, choose_vocabulary, known_inputs
-from shoptrail.llm.workers import ship_library
+from shoptrail.llm.workers import prepare_workers
 from shoptrail.operators.joins import join_lookup
 from shoptrail.sources.scratch import store
 
@@ -141,7 +141,7 @@ def score_toxicity(
     A null or empty text is scored as one window without words. Every row is scored on its own, so
     repeats and empty tables need no rule. A column named ``score_col`` is replaced.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:

@@ -30,7 +30,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from shoptrail.llm import warc_records, zip_directory
 from shoptrail.llm.columns import text_or_empty
-from shoptrail.llm.workers import ship_library
+from shoptrail.llm.workers import prepare_workers
 from shoptrail.llm.zip_directory import ChunkStream, DamagedArchive, Member
 from shoptrail.operators.joins import join_lookup
 from shoptrail.runtime import shuffle_tasks
@@ -88,7 +88,7 @@ def write_archives(
     spark = pages.sparkSession
     if filesystem.exists(spark, folder):
         raise FileExistsError(folder)
-    ship_library(spark)
+    prepare_workers(spark)
     payload = text_or_empty("html").cast("binary")
     hashed = pages.select(
         "page_id",
@@ -123,7 +123,7 @@ def read_index(spark: SparkSession, folder: str, pattern: str = "*.{wacz,zip}")
         ``archive``, ``member``, ``url``, and ``offset`` and ``length`` within the archive. A WARC
         member that no index mentions is one range with a null url.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
 
     def ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,7 +141,7 @@ def read_records(ranges: DataFrame, split_bytes: int = 4 << 20) -> DataFrame:
     Returns:
         ``archive``, ``fields`` (the WARC header, names in lower case) and ``payload``.
     """
-    ship_library(ranges.sparkSession)
+    prepare_workers(ranges.sparkSession)
     split = F.floor(F.col("offset") / split_bytes)
     return (
         ranges.select("archive", "member", "offset", "length")

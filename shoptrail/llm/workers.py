@@ -11,12 +11,23 @@ from pyspark.sql import SparkSession
 from shoptrail.sources import filesystem
 from shoptrail.sources.scratch import shared_dir
 
+# Every batch exists several times over, on both sides, outside the executor's heap.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 << 20
+
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied_applications: set[str] = set()
 _supplying = threading.Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library, and keep Arrow batches small unless the session has chosen their size."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Send the library to present and future executors, unless it came as an archive already."""
     context = spark.sparkContext
     with _supplying:
