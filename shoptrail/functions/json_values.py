@@ -3,33 +3,28 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STANDARD_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "damage",
-}
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_object(text: Column, schema: str) -> Column:
-    """Parse one complete JSON object into the struct type ``schema``; anything else gives null.
+def is_one_object(text: Column) -> Column:
+    """Whether a text is exactly one JSON object, whatever its fields hold.
 
-    Spark's parsers stop after the first value and ignore what trails it, so the text is wrapped
-    in an envelope whose last field is reached only if nothing does.
+    Spark's parsers stop after the first value and ignore what trails it. So the text is made the
+    first of a list of two, whose second is its own hash: it could not end the list early without
+    containing that hash, nor add to it without making it longer.
     """
-    envelope = F.concat(F.lit('{"content":'), text, F.lit(',"complete":true}'))
-    fields = f"content: {schema}, complete: BOOLEAN"
-    parsed = F.try_variant_get(F.try_parse_json(envelope), "$", f"STRUCT<{fields}>")
-    # The variant parser refuses objects that repeat a key, although JSON allows them.
-    reparsed = F.from_json(envelope, f"STRUCT<{fields}, damage: STRING>", _STANDARD_JSON)
-    return F.coalesce(
-        _content_if(parsed, lambda found: found["complete"]),
-        _content_if(reparsed, lambda found: found["complete"] & found["damage"].isNull()),
-    )
+    seal = F.sha2(text, 256)
+    pair = F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))
+    rest = F.slice(F.from_json(pair, "ARRAY<STRING>", _STANDARD_JSON), 2, 2)
+    return text.rlike(r"\A[ \t\r\n]*\{") & rest.eqNullSafe(F.array(seal))
 
 
-def _content_if(envelope: Column, accept) -> Column:
-    """The envelope's content if it is accepted. The one-element array makes Spark parse once."""
-    return F.get(F.filter(F.array(envelope), accept), 0)["content"]
+def parse_object(text: Column, schema: str) -> Column:
+    """Parse one complete JSON object into the struct type ``schema``; anything else gives null."""
+    parsed = F.try_variant_get(F.try_parse_json(text), "$", schema)
+    # The variant parser refuses objects that repeat a key, although JSON allows them.
+    reparsed = F.from_json(text, schema, _STANDARD_JSON)
+    return F.when(is_one_object(text), F.coalesce(parsed, reparsed))
 
 
 def as_number(value: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import DAY, floor_to
-from shoptrail.functions.json_values import as_integer, as_number, parse_object
+from shoptrail.functions.json_values import as_integer, as_number, is_one_object, parse_object
 from shoptrail.functions.metrics import percentage, rounded
 from shoptrail.operators.ordered import previous, with_previous
 from shoptrail.plans import run_record
@@ -66,11 +66,8 @@ def run_history(records: DataFrame) -> DataFrame:
 def unreadable_records(records: DataFrame) -> DataFrame:
     """The runs whose record is ``empty`` or ``damaged``, and which the other reports skip."""
     fault = F.when(F.col("body").rlike(r"\S"), "damaged").otherwise("empty")
-    return (
-        parse_records(records)
-        .where(F.col("record").isNull())
-        .select("run_id", "log_id", "code_version", "saved_ts", fault.alias("fault"))
-    )
+    unreadable = records.where(~is_one_object(F.col("body")))
+    return unreadable.select("run_id", "log_id", "code_version", "saved_ts", fault.alias("fault"))
 
 
 def record_checks(records: DataFrame) -> DataFrame:
@@ -171,7 +168,7 @@ def save_comparison(
     records: DataFrame, path: str, baseline: str = "v1", candidate: str = "v2"
 ) -> DataFrame:
     """Save ``comparison`` and ``incomparable_logs`` as JSON under ``path``; return the former."""
-    pairs = latest_pairs(records, baseline, candidate)
+    pairs = store(latest_pairs(records, baseline, candidate), "run-pairs").frame
     compared = comparison(pairs)
     compared.write.mode("overwrite").json(f"{path}/comparison", ignoreNullFields=False)
     incomparable_logs(records, pairs).write.mode("overwrite").json(f"{path}/incomparable_logs")

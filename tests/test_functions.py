@@ -1,6 +1,8 @@
 """Column expressions and line parsing against Python's own answers."""
 
 import datetime
+import json
+import random
 import re
 
 import pytest
@@ -11,7 +13,7 @@ from shoptrail.functions.json_values import as_integer, as_number, parse_object
 from shoptrail.functions.metrics import fixed_text, percentage, rounded
 from shoptrail.operators.lines import parse_lines
 from shoptrail.rules import BEHAVIORS, DEFAULT_RULES, Rules
-from tests.datasets import DAMAGED_LINES
+from tests.datasets import DAMAGED_LINES, record_body
 from tests.support import frame, in_order, rows_of
 
 
@@ -48,19 +50,42 @@ def test_json_is_read_strictly(spark):
         ('{"n": "3"}', True, None, None),
         ('{"n": true}', True, None, None),
         ('{"n": 1, "n": 2}', True, 2.0, 2),
+        ('{"a": 1, "a": 2, "part": "n/a", "n": 5}', True, 5.0, 5),
+        ('{"n": 2},"part":{"m": 5}', False, None, None),
+        ('{"n": 3},"complete":true} junk', False, None, None),
+        ('{"n": 3},""] junk', False, None, None),
+        ('{"n": 3},{}', False, None, None),
         ('{"n": 1} trailing', False, None, None),
         ('{"n": 1}}', False, None, None),
         ('{"n": NaN}', False, None, None),
         ('{"n": 01}', False, None, None),
         ('[{"n": 1}]', False, None, None),
     ]
-    parsed = parse_object(F.col("text"), "STRUCT<n: VARIANT>")
+    parsed = parse_object(F.col("text"), "STRUCT<n: VARIANT, part: STRUCT<m: VARIANT>>")
     found = frame(spark, cases, "text STRING").select(
         "text", parsed.isNotNull(), as_number(parsed["n"]), as_integer(parsed["n"])
     )
     assert rows_of(found) == in_order(cases)
 
 
+def test_readability_agrees_with_pythons_parser_on_mutated_records(spark):
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text, parse_constant=int), dict)
+        except ValueError:
+            return False
+
+    # Made-up damage: a few characters of a sound record are replaced.
+    rng, whole, bodies = random.Random(0), record_body([1, 2.5, 3, 4e-9, 5, 16]), []
+    patches = [*'{}[]",:\\-.e0 \t\n\0/\'', "", "NaN", "Infinity", "null", "},{", '"load":1,']
+    for _ in range(3000):
+        at = rng.randrange(len(whole) + 1)
+        bodies.append(whole[:at] + rng.choice(patches) + whole[at + rng.randrange(3) :])
+    parsed = parse_object(F.col("text"), "STRUCT<load: STRUCT<row_count: VARIANT>>")
+    found = frame(spark, list(zip(bodies)), "text STRING").select("text", parsed.isNotNull())
+    assert set(rows_of(found)) == {(body, is_object(body)) for body in bodies}
+
+
 def plain_parse(line):
     fields = [re.sub(r'(?s)\A"(.*)"\Z', r"\1", field) or None for field in line.split(",")]
     numbers = [field for place, field in enumerate(fields) if place != 3 and field]
