@@ -46,6 +46,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
     query.add_argument("--data", required=True, help="folder with behavior_log.parquet and so on")
     query.add_argument("--output", help="new folder for the result; without it, rows are shown")
+    query.add_argument("--model", help="for bot_classifier: a folder in which to keep the model")
     query.set_defaults(action=_query)
 
     commands.add_parser("list", help="list the named queries").set_defaults(action=_list)
@@ -72,7 +73,8 @@ def _compare(args: argparse.Namespace) -> None:
 
 
 def _query(args: argparse.Namespace) -> None:
-    result = all_queries()[args.name](build_session(), args.data)
+    options = {"model_dir": args.model} if args.model else {}
+    result = all_queries()[args.name](build_session(), args.data, **options)
     if args.output:
         result.write.parquet(args.output)
     else:

@@ -1,5 +1,7 @@
 """Who will buy soon, and what kinds of users there are."""
 
+import logging
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -14,6 +16,8 @@ from shoptrail.operators.grids import expand
 from shoptrail.rules import DEFAULT_RULES, Rules
 from shoptrail.sources.scratch import store
 
+logger = logging.getLogger(__name__)
+
 
 def purchase_propensity(
     log: DataFrame, cutoff: int, horizon_days: int = 7, rules: Rules = DEFAULT_RULES
@@ -75,6 +79,8 @@ def user_segments(log: DataFrame, segments: int = 4, rules: Rules = DEFAULT_RULE
     point = array_to_vector(F.array(*(F.log1p(name) for name in counts)))
     kmeans = KMeans(k=segments, weightCol="count", maxIter=100, tol=0.005, seed=0)
     model = kmeans.fit(points.frame.withColumn("features", point))
+    if model.summary.numIter == kmeans.getMaxIter():
+        logger.warning("the segments were still moving after %d passes", kmeans.getMaxIter())
 
     activity = [center.sum() for center in model.clusterCenters()]
     numbers = (np.argsort(np.argsort(activity)) + 1).tolist()

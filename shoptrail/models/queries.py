@@ -21,10 +21,10 @@ def learn_session_timeout(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeout.learn_session_timeout(tables.behavior_log(spark, data_dir))
 
 
-def bot_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def bot_classifier(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Every user's chance of being a bot, learned from staff verdicts."""
     log, reviews = tables.behavior_log(spark, data_dir), tables.account_reviews(spark, data_dir)
-    path = scratch_path(spark, "bot-model")
+    path = model_dir or scratch_path(spark, "bot-model")
     return bots.classify_users(log, reviews, VERDICT_HOLDOUT_START, path)
 
 

@@ -1,6 +1,6 @@
 """Recommending items that a user has not touched yet."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import shop_day
@@ -8,11 +8,9 @@ from shoptrail.operators.cleaning import clean
 from shoptrail.operators.joins import join_lookup
 from shoptrail.operators.ordered import top_per_group, with_position
 from shoptrail.rules import DEFAULT_RULES, Rules
-from shoptrail.sources.scratch import store
+from shoptrail.sources.scratch import Stored, store
 
-FAVORITE_CATEGORIES = 5
-
-# A heavy user's search through the popularity ranking is split into pieces of this length.
+# A heavy user's search through a ranking is split into pieces of this length.
 PLACES_PER_TASK = 10_000
 
 _USER_ITEM = ["user_id", "item_id"]
@@ -23,23 +21,25 @@ def recommend_items(
 ) -> DataFrame:
     """``limit`` untouched items for each user, learned only from the rows before ``cutoff``.
 
-    Shoppers return to a few categories and mostly pick the popular items there. So the leading
-    items of a user's favorite categories are scored by the days the user spent in the category
-    times the item's share of its audience. Places that this leaves open go to the most popular
-    untouched items of the whole catalog, so a list is short only if the catalog runs out.
+    Shoppers return to a few categories and mostly pick the popular items there. So the untouched
+    items of all a user's categories are scored by the days the user spent in the category times
+    the item's share of its audience. Places that this leaves open go to the most popular untouched
+    items of the whole catalog, so a list is short only if the catalog runs out.
     """
     rows = clean(log, rules).where((F.col("timestamp") < cutoff) & F.col("item_id").isNotNull())
     touched = rows.groupBy(_USER_ITEM).agg(F.min("category_id").alias("category_id"))
     touched = store(touched, "touched").frame
-    catalog = store(_catalog(touched), "catalog").frame
+    catalog = store(_catalog(touched), "catalog")
 
     def best(scored: DataFrame) -> DataFrame:
         return top_per_group(scored, ["user_id"], [F.desc("score"), "item_id"], limit, "item_rank")
 
-    by_taste = _by_taste(rows, catalog, 2 * limit, rules).join(touched, _USER_ITEM, "left_anti")
+    by_taste = _by_taste(rows, touched, catalog, limit, rules)
+    by_taste = by_taste.join(touched, _USER_ITEM, "left_anti")
     personal = store(best(by_taste).drop("item_rank"), "personal-picks").frame
     taken = touched.select(_USER_ITEM).union(personal.select(_USER_ITEM))
-    fillers = _by_popularity(touched, personal, catalog, limit).join(taken, _USER_ITEM, "left_anti")
+    fillers = _by_popularity(touched, personal, catalog.frame, limit)
+    fillers = fillers.join(taken, _USER_ITEM, "left_anti")
     return best(personal.unionByName(fillers)).select("user_id", "item_rank", "item_id")
 
 
@@ -54,23 +54,44 @@ def _catalog(touched: DataFrame) -> DataFrame:
     )
 
 
-def _by_taste(rows: DataFrame, catalog: DataFrame, shelf_size: int, rules: Rules) -> DataFrame:
-    """A positive score for the ``shelf_size`` leading items of each user's favorite categories."""
-    audiences = catalog.groupBy("category_id").agg(F.sum("users").alias("audience"))
-    shelves = (
-        top_per_group(catalog, ["category_id"], [F.desc("users"), "item_id"], shelf_size, "place")
-        .join(audiences, "category_id")
-        .select("category_id", "item_id", (F.col("users") / F.col("audience")).alias("share"))
+def _by_taste(
+    rows: DataFrame, touched: DataFrame, catalog: Stored, limit: int, rules: Rules
+) -> DataFrame:
+    """A positive score for enough leading items of each of a user's categories.
+
+    For a user who has touched ``n`` items of a category, its first ``n + limit`` always suffice.
+    """
+    order = ["category_id", F.desc("users"), "item_id"]
+    ranking = store(with_position(catalog.frame.dropna(), order), "category-ranking")
+    shelves = ranking.frame.groupBy("category_id").agg(
+        F.sum("users").alias("audience"),
+        F.min("position").alias("top"),
+        F.max("position").alias("bottom"),
     )
+    shelf = ["user_id", "category_id"]
+    homes = catalog.select("item_id", "category_id")
+    seen = join_lookup(touched.select(_USER_ITEM), homes, ["item_id"]).groupBy(shelf).count()
     interest = (
         rows.dropna(subset=["category_id"])
-        .groupBy("user_id", "category_id")
+        .groupBy(shelf)
         .agg(F.count_distinct(shop_day(F.col("timestamp"), rules)).alias("days"))
+        .join(seen, shelf, "left")
     )
-    order = [F.desc("days"), "category_id"]
-    favorites = top_per_group(interest, ["user_id"], order, FAVORITE_CATEGORIES, "place")
-    return join_lookup(favorites, store(shelves, "shelves"), ["category_id"]).select(
-        *_USER_ITEM, (F.col("days") * F.col("share")).alias("score")
+    interest = join_lookup(interest, store(shelves, "shelves"), ["category_id"])
+    last = F.least(F.col("top") + F.zeroifnull("count") + limit - 1, "bottom")
+    places = _positions(interest.drop("category_id"), F.col("top"), last)
+    score = F.col("days") * F.col("users") / F.col("audience")
+    return join_lookup(places, ranking, ["position"]).select(*_USER_ITEM, score.alias("score"))
+
+
+def _positions(users: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Repeat each row for every ``position`` from ``first`` to ``last``, in many tasks if long."""
+    step = F.lit(PLACES_PER_TASK).cast("bigint")
+    stretch = F.sequence("from", F.least(F.col("from") + step - 1, last))
+    return (
+        users.withColumn("from", F.explode(F.sequence(first, last, step)))
+        .repartition("user_id", "from")
+        .withColumn("position", F.explode(stretch))
     )
 
 
@@ -91,17 +112,7 @@ def _by_popularity(
     ranking = with_position(catalog.select("item_id", "users"), [F.desc("users"), "item_id"])
     needed = ranking.where(F.col("position") <= short.measured["deepest"]).drop("users")
 
-    one, step = F.lit(1).cast("bigint"), F.lit(PLACES_PER_TASK).cast("bigint")
-    places = (
-        short.frame.withColumn("first", F.explode(F.sequence(one, "depth", step)))
-        .repartition("user_id", "first")
-        .select(
-            "user_id",
-            F.explode(F.sequence("first", F.least(F.col("first") + step - 1, "depth"))).alias(
-                "position"
-            ),
-        )
-    )
+    places = _positions(short.frame, F.lit(1).cast("bigint"), F.col("depth"))
     return join_lookup(places, store(needed, "popularity"), ["position"]).select(
         *_USER_ITEM, (-F.col("position")).cast("double").alias("score")
     )

@@ -5,6 +5,7 @@ two normal distributions is fitted to them, and the timeout is where the second
 """
 
 import math
+import logging
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +19,8 @@ from shoptrail.operators.ordered import hour_block, previous, with_previous
 from shoptrail.rules import DEFAULT_RULES, Rules
 from shoptrail.sources.scratch import Stored, store
 
+logger = logging.getLogger(__name__)
+
 MIN_DISTINCT_PAUSES = 10
 
 # All pauses are summed up in this many bins, each under 0.001 wide on the log scale. Fitting
@@ -113,7 +116,8 @@ def _refine(histogram: Histogram, memberships: np.ndarray) -> Mixture:
         memberships = np.exp(densities - np.logaddexp(*densities))
         before, mixture = mixture, _fit_humps(histogram, memberships)
         if np.abs(np.subtract(mixture, before)).max() < CONVERGED:
-            break
+            return mixture
+    logger.warning("a fit of the pauses had not converged after %d steps", MAX_STEPS)
     return mixture
 
 

@@ -15,7 +15,10 @@ from shoptrail.models import bots, customers, forecast, item_vectors, queries, t
 from shoptrail.models.habits import HABITS
 from shoptrail.models.queries import HOLDOUT_DAY, HOLDOUT_START, VERDICT_HOLDOUT_START
 from shoptrail.models.recommendations import recommend_items
+from shoptrail.operators.bots import without_bots
+from shoptrail.operators.cleaning import clean
 from shoptrail.sources import tables
+from shoptrail.sources.scratch import store
 from tests.datasets import BOUNDARY_LOG, T, every
 from tests.support import assert_rows, frame, rows_of, sql_rows
 
@@ -195,3 +198,27 @@ def test_item_vectors_recover_planted_shelves_despite_noise(spark):
     assert len(found) == 80 * 5
     assert all(item != other and -1.001 < cosine < 1.001 for item, _, other, cosine in found)
     assert np.mean([item // 8 == other // 8 for item, _, other, _ in found]) > 0.95
+
+
+def test_substitutes_are_the_nearest_vectors_of_the_whole_catalog(spark, shop_dir):
+    rows = without_bots(clean(tables.behavior_log(spark, shop_dir)))
+    pairs = store(item_vectors.context_pairs(rows, reach=3, gap=1800), "pairs")
+    vectors = item_vectors.item_vectors(pairs.frame)
+    found = item_vectors.nearest_items(vectors, limit=5).toArrow().sort_by("item_id")
+    assert len(found) == 5 * vectors.rows
+
+    matrix = np.array(vectors.frame.toArrow().sort_by("item_id")["vector"].to_pylist())
+    fifth_nearest = np.partition(matrix[::5] @ matrix.T, -6, axis=1)[:, -6, None]
+    similarities = found["similarity"].to_numpy().reshape(-1, 5)[::5]
+    assert np.mean(similarities >= fifth_nearest - 1e-9) >= 0.9
+
+
+def test_a_user_who_knows_a_categorys_leaders_is_offered_the_next_in_line(spark):
+    rows = [(2, item, 1, "pv", T) for item in range(1, 23)]
+    rows += [(1, item, 1, "pv", T) for item in range(1, 21)]
+    rows += [(user, 99, 2, "pv", T) for user in range(3, 9)]
+    # User 9 has six categories, and only the last of them has anything new.
+    rows += [(9, 100 + category, category, "pv", T) for category in range(11, 17)]
+    rows.append((10, 200, 16, "pv", T))
+    found = recommend_items(frame(spark, rows), cutoff=T + 1)
+    assert_rows(found.where("user_id IN (1, 9) AND item_rank = 1"), [(1, 1, 21), (9, 1, 200)])
