@@ -11,7 +11,7 @@ from shoptrail.operators.bots import without_bots
 from shoptrail.operators.cleaning import clean
 from shoptrail.operators.joins import join_lookup
 from shoptrail.operators.ordered import top_per_group
-from shoptrail.operators.overlap import SMALL_GROUP, Crowds, both_ways, overlaps
+from shoptrail.operators.overlap import SMALL_GROUP, Crowds, both_ways, closest_cohorts, overlaps
 from shoptrail.operators.sessions import session_values
 from shoptrail.rules import DEFAULT_RULES, Rules
 from shoptrail.runtime import shuffle_tasks
@@ -57,13 +57,13 @@ def _crowd_partners(crowds: Crowds, limit: int) -> DataFrame:
     smallest = top_per_group(crowds.cohorts.frame, ["cohort"], ["member"], limit + 1, "rank")
     leaders = store(smallest.drop("rank"), "cohort-leaders")
     offers = join_lookup(
-        crowds.pairs.frame.withColumnRenamed("shared_crowds", "shared"),
+        closest_cohorts(crowds, limit + 1),
         leaders.renamed(member="other", cohort="other_cohort"),
         ["other_cohort"],
     )
     per_cohort = _best_partners(offers, "cohort", limit + 1).select("cohort", "other", "shared")
     partners = join_lookup(crowds.cohorts.frame, store(per_cohort, "cohort-partners"), ["cohort"])
-    return partners.where(F.col("member") != F.col("other")).drop("cohort")
+    return partners.where(F.col("member") != F.col("other")).drop("cohort", "crowds")
 
 
 def frequent_category_sets(

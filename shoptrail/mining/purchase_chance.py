@@ -2,6 +2,10 @@
 
 Sessions are read as walks over categories that end in a purchase or an exit. The step counts make
 an absorbing Markov chain, and the chances solve ``chance = direct + steps @ chance``.
+
+The system is solved by block Jacobi sweeps. Tasks solve blocks of categories exactly, given the
+other blocks' chances from the sweep before. Blocks follow the number of visits, so a script that
+bounces between a few categories stays within one and cannot slow the sweeps down.
 """
 
 import numpy as np
@@ -12,20 +16,21 @@ from pyspark.sql import functions as F
 from shoptrail.functions.events import is_behavior
 from shoptrail.operators.cleaning import clean
 from shoptrail.operators.joins import join_lookup
-from shoptrail.operators.ordered import hour_block, previous, with_previous
+from shoptrail.operators.ordered import hour_block, previous, with_position, with_previous
 from shoptrail.operators.sessions import activity_spans, number_spans, slot_of
 from shoptrail.rules import DEFAULT_RULES, Rules
-from shoptrail.sources.scratch import store
+from shoptrail.sources.scratch import Stored, store
 
-# Up to this many categories, the step counts are solved as one matrix of at most 32 MB.
-MAX_DENSE_CATEGORIES = 2_000
+# The step counts within a block make one matrix of at most 32 MB.
+BLOCK_CATEGORIES = 2_000
 
-# Beyond that they are iterated on the cluster, until no chance can be off by more than this.
+# Sweeps go on until no chance can be off by more than this, with so many between two checks.
 TOLERANCE = 1e-10
+SWEEPS_PER_CHECK = 4
 
 
 def category_purchase_chance(
-    log: DataFrame, rules: Rules = DEFAULT_RULES, max_dense: int = MAX_DENSE_CATEGORIES
+    log: DataFrame, rules: Rules = DEFAULT_RULES, block_size: int = BLOCK_CATEGORIES
 ) -> DataFrame:
     """Each category's ``visits`` on the way to a first purchase or an exit, and its chance."""
     arrivals = store(_arrivals(clean(log, rules), rules.gap), "category-arrivals").frame
@@ -36,8 +41,7 @@ def category_purchase_chance(
         .groupBy(F.col("origin").alias("category_id"), "target")
         .agg(F.sum("count").alias("moves"))
     )
-    solve = _solve_dense if categories.rows <= max_dense else _solve_iteratively
-    chances = solve(categories.frame, moves)
+    chances = _solve(categories, moves, block_size)
     return categories.frame.join(chances, "category_id").select(
         "category_id", "visits", "purchase_chance"
     )
@@ -91,41 +95,52 @@ def _categories(arrivals: DataFrame) -> DataFrame:
     )
 
 
-def _solve_dense(categories: DataFrame, moves: DataFrame) -> DataFrame:
-    states, steps = categories.toArrow().sort_by("category_id"), moves.toArrow()
-    ids = states["category_id"].to_numpy()
-    origins, targets = (np.searchsorted(ids, steps[end]) for end in ("category_id", "target"))
-    system = np.diag(states["departures"].to_numpy().astype(float))
-    system[origins, targets] -= steps["moves"].to_numpy()
-    chances = np.linalg.solve(system, states["purchases"].to_numpy().astype(float))
-    solved = pa.table({"category_id": ids, "purchase_chance": chances.clip(0.0, 1.0)})
-    return categories.sparkSession.createDataFrame(solved)
-
-
-def _solve_iteratively(categories: DataFrame, moves: DataFrame) -> DataFrame:
-    """Lengthen the walks a step at a time. The share still ``walking`` bounds the error."""
-    steps = store(moves, "category-moves").frame
-    state = store(
-        categories.select(
-            "category_id", F.lit(0.0).alias("purchase_chance"), F.lit(1.0).alias("walking")
-        ),
-        "chances",
-        error=F.max("walking"),
-    )
-    while state.rows and state.measured["error"] > TOLERANCE:
-        onward = (
-            join_lookup(steps, state.renamed(category_id="target"), ["target"])
+def _solve(categories: Stored, moves: DataFrame, block_size: int) -> DataFrame:
+    """Each category's chance. The share of its walks that is still ``walking`` bounds the error."""
+    ranked = with_position(categories.frame, [F.desc("visits"), "category_id"])
+    placed = store(ranked.withColumn("block", F.ceil(F.col("position") / block_size)), "blocks")
+    blocks = placed.select("category_id", "block")
+    moves = join_lookup(moves, blocks, ["category_id"])
+    moves = join_lookup(moves, blocks.renamed(category_id="target", block="to_block"), ["target"])
+    moves, stays = store(moves, "category-moves").frame, F.col("block") == F.col("to_block")
+    near = F.collect_list(F.struct("target", "moves")).alias("near")
+    inner = moves.where(stays).groupBy("category_id").agg(near)
+    equations = store(placed.frame.join(inner, "category_id", "left"), "equations").frame
+
+    def solve_block(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("category_id").combine_chunks().to_batches()[0]
+        ids, near = rows["category_id"].to_numpy(), rows["near"]
+        targets, counts = (field.to_numpy() for field in near.flatten().flatten())
+        system = np.diag(rows["departures"].to_numpy().astype(float))
+        system[near.value_parent_indices().to_numpy(), np.searchsorted(ids, targets)] -= counts
+        known = np.column_stack([rows["bought"].to_numpy(), rows["open"].to_numpy()])
+        chances, walking = np.linalg.solve(system, known).clip(0.0, 1.0).T
+        return pa.table({"category_id": ids, "purchase_chance": chances, "walking": walking})
+
+    def sweep(state: DataFrame) -> DataFrame:
+        beyond = (
+            moves.where(~stays)
+            .join(state.withColumnRenamed("category_id", "target"), "target")
             .groupBy("category_id")
             .agg(
-                F.sum(F.col("moves") * F.col("purchase_chance")).alias("later_purchases"),
-                F.sum(F.col("moves") * F.col("walking")).alias("still_walking"),
+                F.sum(F.col("moves") * F.col("purchase_chance")).alias("bought"),
+                F.sum(F.col("moves") * F.col("walking")).alias("open"),
             )
         )
-        purchases = F.col("purchases") + F.zeroifnull("later_purchases")
-        updated = categories.join(onward, "category_id", "left").select(
-            "category_id",
-            (purchases / F.col("departures")).alias("purchase_chance"),
-            (F.zeroifnull("still_walking") / F.col("departures")).alias("walking"),
+        return (
+            equations.join(beyond, "category_id", "left")
+            .fillna(0, ["bought", "open"])
+            .withColumn("bought", F.col("bought") + F.col("purchases"))
+            .groupBy("block")
+            .applyInArrow(solve_block, "category_id long, purchase_chance double, walking double")
         )
-        state = store(updated, "chances", error=F.max("walking"))
-    return state.frame.drop("walking")
+
+    start = {"purchase_chance": F.lit(0.0), "walking": F.lit(1.0)}
+    state = sweep(equations.select("category_id").withColumns(start))
+    while True:
+        checked = store(state, "chances", error=F.zeroifnull(F.max("walking")))
+        state = checked.frame
+        if checked.measured["error"] <= TOLERANCE:
+            return state.drop("walking")
+        for _ in range(SWEEPS_PER_CHECK):
+            state = sweep(state)

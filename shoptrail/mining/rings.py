@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shoptrail.operators.cleaning import clean
 from shoptrail.operators.components import connected_components
 from shoptrail.operators.joins import join_lookup
-from shoptrail.operators.overlap import SMALL_GROUP, Crowds, both_ways, overlaps
+from shoptrail.operators.overlap import SMALL_GROUP, Crowds, both_ways, linked_cohorts, overlaps
 from shoptrail.rules import DEFAULT_RULES, Rules
 from shoptrail.sources.scratch import store
 
@@ -56,12 +56,11 @@ def lockstep_rings(
 
 def _crowd_links(crowds: Crowds, min_shared: int) -> tuple[DataFrame, DataFrame]:
     """Enough edges to connect the users whom crowds link, and each such user's number of links."""
-    linked = crowds.pairs.frame.where(F.col("shared_crowds") >= min_shared)
-    sized = join_lookup(linked, crowds.sizes.renamed(cohort="other_cohort"), ["other_cohort"])
+    linked = store(linked_cohorts(crowds, min_shared), "cohort-edges").frame
     # A linked cohort is always linked with itself, and a user is not their own partner.
-    partners = sized.groupBy("cohort").agg((F.sum("members") - 1).alias("links"))
+    partners = linked.groupBy("cohort").agg((F.sum("partners") - 1).alias("links"))
     members = join_lookup(
         crowds.cohorts.frame, store(partners.where("links > 0"), "cohort-links"), ["cohort"]
     )
-    between = linked.where(F.col("cohort") < F.col("other_cohort")).select("cohort", "other_cohort")
+    between = linked.where(F.col("cohort") != F.col("root")).select("cohort", "root")
     return members.select("member", "cohort").union(between), members.select("member", "links")

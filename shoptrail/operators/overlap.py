@@ -4,12 +4,15 @@ Pairs are formed only inside *small* groups, where each member meets a bounded n
 Larger groups are *crowds*. Members who are in exactly the same crowds form a *cohort*, and what
 they share through crowds is counted once per pair of cohorts. A scraper that views the whole
 catalog every day, or a million accounts that click in the same second, make a single cohort.
-Nothing is capped or left out.
+Pairs of cohorts never become rows: tasks count them in matrices, tile by tile, and pass on only a
+few rows for each cohort. Nothing is capped or left out.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,20 +22,23 @@ from shoptrail.sources.scratch import Stored, store
 
 SMALL_GROUP = 256
 
+# A tile holds about this many cohorts on each side, and adds up as many crowds at a time.
+TILE = 2048
+
 
 class Crowds(NamedTuple):
     """What members share through crowds.
 
     Attributes:
-        cohorts: Each ``member`` of a crowd with its ``cohort``, named after its smallest member.
+        cohorts: Each ``member`` of a crowd with its ``cohort``, named after its smallest member,
+            and its number of ``crowds``.
         sizes: Each ``cohort`` with its number of ``members``.
-        pairs: ``cohort``, ``other_cohort`` and their ``shared_crowds``, in both directions and
-            including each cohort with itself.
+        present: Each ``cohort``, with its ``members``, in each ``crowd`` that it is in.
     """
 
     cohorts: Stored
     sizes: Stored
-    pairs: Stored
+    present: Stored
 
 
 class Overlaps(NamedTuple):
@@ -54,19 +60,54 @@ def overlaps(
     """Count shared groups, given distinct rows of a ``member`` and non-null ``group`` columns."""
     group = list(group)
     rows = store(memberships, "memberships").frame
-    crowded = store(rows.groupBy(group).count().where(F.col("count") > small_group), "crowds")
+    crowded = rows.groupBy(group).count().where(F.col("count") > small_group)
+    number = F.monotonically_increasing_id().alias("crowd")
+    crowded = store(crowded.select(*group, number), "crowds")
     if not crowded.rows:
         return Overlaps(_small_pairs(rows, group).withColumn("shared_crowds", F.lit(0)), None)
 
-    crowds = _crowds(join_lookup(rows, crowded, group, "left_semi"), group, small_group)
-    pairs = _small_pairs(join_lookup(rows, crowded, group, "left_anti"), group)
-    pairs = join_lookup(pairs, crowds.cohorts, ["member"], "left")
-    others = crowds.cohorts.renamed(member="other", cohort="other_cohort")
-    pairs = join_lookup(pairs, others, ["other"], "left")
-    pairs = join_lookup(pairs, crowds.pairs, ["cohort", "other_cohort"], "left")
+    crowds = _crowds(join_lookup(rows, crowded, group).select("member", "crowd"))
+    uncrowded = join_lookup(rows, crowded, group, "left_anti")
+    pairs = store(_small_pairs(uncrowded, group), "small-pairs").frame
+    both = pairs.join(_shared_crowds(pairs, crowds), ["member", "other"], "left")
     in_crowds = F.zeroifnull("shared_crowds")
     totals = (F.col("shared") + in_crowds).alias("shared"), in_crowds.alias("shared_crowds")
-    return Overlaps(pairs.select("member", "other", *totals), crowds)
+    return Overlaps(both.select("member", "other", *totals), crowds)
+
+
+def closest_cohorts(crowds: Crowds, limit: int, tile: int = TILE) -> DataFrame:
+    """``cohort``, ``other_cohort`` and their ``shared`` crowds, for at least each one's best.
+
+    Those are the ``limit`` cohorts, itself among them, that share most; ties go to smaller names.
+    """
+
+    def leaders(left: np.ndarray, right: np.ndarray, _: np.ndarray, shared: np.ndarray) -> list:
+        best = np.argsort(-shared, axis=1, kind="stable")[:, :limit]
+        own, place = np.nonzero(np.take_along_axis(shared, best, axis=1))
+        return [left[own], right[best[own, place]], shared[own, best[own, place]]]
+
+    return _from_tiles(crowds, tile, leaders, ["cohort", "other_cohort", "shared"])
+
+
+def linked_cohorts(crowds: Crowds, min_shared: int, tile: int = TILE) -> DataFrame:
+    """Edges from ``cohort`` to ``root`` that connect all cohorts which share ``min_shared`` crowds.
+
+    A cohort's ``partners`` add up to the members of the cohorts it is linked with, itself included.
+    """
+
+    def forest(left: np.ndarray, right: np.ndarray, sizes: np.ndarray, shared: np.ndarray) -> list:
+        linked, names = shared >= min_shared, np.concatenate([left, right])
+        roots = names.copy()
+        for row in np.flatnonzero(linked.any(axis=1)):
+            met = np.unique(np.append(roots[len(left) :][linked[row]], roots[row]))
+            if len(met) > 1:
+                roots[np.isin(roots, met)] = met[0]
+        partners = np.pad(linked @ sizes, (0, len(right)))
+        has_link = np.concatenate([linked.any(axis=1), linked.any(axis=0)])
+        return [column[has_link] for column in (names, roots, partners)]
+
+    edges = _from_tiles(crowds, tile, forest, ["cohort", "root", "partners"])
+    return edges.groupBy("cohort", "root").agg(F.sum("partners").alias("partners"))
 
 
 def both_ways(pairs: DataFrame, left: str, right: str) -> DataFrame:
@@ -89,40 +130,76 @@ def _small_pairs(rows: DataFrame, group: list[str]) -> DataFrame:
     )
 
 
-def _crowds(rows: DataFrame, group: list[str], tile: int) -> Crowds:
-    """Form cohorts from the memberships of crowds, and count what each two cohorts share."""
+def _crowds(rows: DataFrame) -> Crowds:
+    """Form cohorts from each ``member`` of each ``crowd``."""
     # A 128-bit digest stands for a member's set of crowds, so the set is never gathered anywhere.
-    digest = {f"digest{seed}": F.bit_xor(F.xxhash64(F.lit(seed), *group)) for seed in (1, 2)}
-    signed = rows.groupBy("member").agg(*(value.alias(name) for name, value in digest.items()))
+    digest = {f"digest{seed}": F.bit_xor(F.xxhash64(F.lit(seed), "crowd")) for seed in (1, 2)}
+    signed = rows.groupBy("member").agg(
+        F.count("*").alias("crowds"), *(value.alias(name) for name, value in digest.items())
+    )
     signed = store(signed, "crowd-digests").frame
     named = signed.groupBy(*digest).agg(
         F.min("member").alias("cohort"), F.count("*").alias("members")
     )
     named = store(named, "cohort-names")
-    cohorts = store(join_lookup(signed, named, list(digest)).select("member", "cohort"), "cohorts")
+    cohorts = join_lookup(signed, named, list(digest)).select("member", "cohort", "crowds")
     sizes = named.select("cohort", "members")
+    present = join_lookup(rows.withColumnRenamed("member", "cohort"), sizes, ["cohort"])
+    return Crowds(store(cohorts, "cohorts"), sizes, store(present, "crowd-cohorts"))
+
+
+def _shared_crowds(pairs: DataFrame, crowds: Crowds) -> DataFrame:
+    """The crowds that given pairs share, by looking up those of the one who is in fewer."""
+    others = crowds.cohorts.renamed(member="other", cohort="other_cohort", crowds="other_crowds")
+    known = join_lookup(join_lookup(pairs, crowds.cohorts, ["member"]), others, ["other"])
+    own, other, has_fewer = F.col("cohort"), F.col("other_cohort"), F.expr("crowds < other_crowds")
+    known = known.select(
+        "member",
+        "other",
+        F.when(has_fewer, own).otherwise(other).alias("asker"),
+        F.when(has_fewer, other).otherwise(own).alias("cohort"),
+    )
+    present = crowds.present.select("cohort", "crowd")
+    asked = join_lookup(known, present.renamed(cohort="asker"), ["asker"])
+    common = join_lookup(asked, present, ["cohort", "crowd"], "left_semi")
+    return common.groupBy("member", "other").agg(F.count("*").alias("shared_crowds"))
 
-    delegates = rows.withColumnRenamed("member", "cohort")
-    present = store(join_lookup(delegates, sizes, ["cohort"], "left_semi"), "crowd-cohorts").frame
-    return Crowds(cohorts, sizes, store(_cohort_pairs(present, group, tile), "cohort-pairs"))
 
+def _from_tiles(
+    crowds: Crowds, tile: int, summarize: Callable[..., list], columns: list[str]
+) -> DataFrame:
+    """Hash cohorts into strips, and summarize each ordered pair of strips that meet in a crowd.
 
-def _cohort_pairs(present: DataFrame, group: list[str], tile: int) -> DataFrame:
-    """Count the crowds that cohorts share. A crowd of many cohorts is joined tile by tile."""
-    strips = present.groupBy(group).agg(F.ceil(F.count("*") / tile).cast("int").alias("strips"))
-    placed = join_lookup(present, store(strips, "crowd-strips"), group).select(
-        *group,
-        "cohort",
-        F.pmod(F.hash("cohort"), F.col("strips")).alias("row"),
-        F.explode(F.sequence(F.lit(0), F.col("strips") - 1)).alias("column"),
-    )
-    mirrored = placed.toDF(*group, "other_cohort", "column", "row")
-    # A fixed task count, since the join's input is small and its output is not.
-    tasks = shuffle_tasks(present.sparkSession)
-    tiles = [*group, "row", "column"]
+    ``summarize`` gets the sorted cohorts of both, the members of the second's and the matrix of
+    shared crowds, and returns one array for each of ``columns``.
+    """
+
+    def count(rows: pa.Table) -> pa.Table:
+        crowd = np.unique(rows["crowd"].to_numpy(), return_inverse=True)[1]
+        sides = rows["is_left"].to_numpy(), ~rows["is_left"].to_numpy()
+        names, places = zip(
+            *(np.unique(rows["cohort"].to_numpy()[side], return_inverse=True) for side in sides)
+        )
+        shared = np.zeros((len(names[0]), len(names[1])), np.int64)
+        for first in range(0, crowd.max() + 1, tile):
+            width = min(tile, crowd.max() + 1 - first)
+            left, right = grids = [np.zeros((len(some), width), np.float32) for some in names]
+            for grid, side, place in zip(grids, sides, places):
+                now = crowd[side] // tile == first // tile
+                grid[place[now], crowd[side][now] - first] = 1
+            shared += (left @ right.T).astype(np.int64)
+        members = np.zeros(len(names[1]), np.int64)
+        members[places[1]] = rows["members"].to_numpy()[sides[1]]
+        return pa.table(summarize(*names, members, shared), names=columns)
+
+    strip = F.pmod(F.hash("cohort"), F.lit(crowds.sizes.rows // tile + 1))
+    placed = crowds.present.frame.withColumn("strip", strip)
+    met = store(placed.select("crowd", F.col("strip").alias("met")).distinct(), "crowd-strips")
+    roles = F.expr("stack(2, strip, met, true, met, strip, false) AS (down, across, is_left)")
     return (
-        placed.repartition(tasks, *tiles)
-        .join(mirrored.hint("merge"), tiles)
-        .groupBy("cohort", "other_cohort")
-        .agg(F.count("*").alias("shared_crowds"))
+        join_lookup(placed, met, ["crowd"])
+        .select("crowd", "cohort", "members", roles)
+        .repartition(shuffle_tasks(placed.sparkSession), "down", "across")
+        .groupBy("down", "across")
+        .applyInArrow(count, ", ".join(f"{name} long" for name in columns))
     )

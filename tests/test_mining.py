@@ -92,12 +92,15 @@ def test_purchase_chance_equals_brute_force(spark):
     assert_rows(found, plain_purchase_chances(rows))
 
 
-def test_purchase_chance_is_the_same_when_iterated_on_the_cluster(spark):
+def test_purchase_chance_is_exact_across_the_blocks_of_a_large_catalog(spark):
     trails = [[1, 1, 2, 3, "buy"], [1, 3], [2, 2, 2, "buy"], [1, 2, 4], [3, 4, "buy"], [5]]
     rows = [
         (user, 1, None if step == "buy" else step, "buy" if step == "buy" else "pv", T + place)
         for user, trail in enumerate(trails, 1)
         for place, step in enumerate(trail)
     ]
-    found = purchase_chance.category_purchase_chance(frame(spark, rows), max_dense=0)
-    assert_rows(found, plain_purchase_chances(rows))
+    # 600 shops of five categories each, so that every shop is cut by the border between blocks.
+    shops = range(0, 6000, 10)
+    log = [(u + shop, i, c and c + shop, *rest) for shop in shops for u, i, c, *rest in rows]
+    expected = [(c + shop, *rest) for c, *rest in plain_purchase_chances(rows) for shop in shops]
+    assert_rows(purchase_chance.category_purchase_chance(frame(spark, log)), expected)

@@ -12,7 +12,7 @@ from shoptrail.functions.clock import floor_to
 from shoptrail.operators import ordered
 from shoptrail.operators.components import connected_components
 from shoptrail.operators.joins import join_lookup, without_users
-from shoptrail.operators.overlap import overlaps
+from shoptrail.operators.overlap import closest_cohorts, linked_cohorts, overlaps
 from shoptrail.sources.scratch import store
 from tests.datasets import BOUNDARY_LOG
 from tests.support import assert_rows, frame, rows_of
@@ -90,18 +90,31 @@ def test_overlaps_account_for_every_shared_group(spark):
     rows = [(member, number) for number, group in enumerate(groups) for member in group]
     found = overlaps(frame(spark, rows, "member BIGINT, team BIGINT"), ["team"], small_group=4)
 
-    cohort = dict(rows_of(found.crowds.cohorts.frame))
-    in_crowds = {(a, b): shared for a, b, shared in rows_of(found.crowds.pairs.frame)}
+    cohort = dict(rows_of(found.crowds.cohorts.frame.drop("crowds")))
+    all_pairs = rows_of(closest_cohorts(found.crowds, limit=40, tile=2))
+    in_crowds = {(a, b): shared for a, b, shared in all_pairs}
     counts = {(a, b): in_crowds[cohort[a], cohort[b]] for a, b in combinations(range(40), 2)}
     counts |= {(a, b): shared for a, b, shared, _ in rows_of(found.pairs)}
     assert counts == expected
 
+    partners = linked_cohorts(found.crowds, 4, tile=2).groupBy("cohort").sum("partners")
+    linked = (a for a in set(cohort.values()) for b in cohort.values() if in_crowds[a, b] >= 4)
+    assert dict(rows_of(partners)) == Counter(linked)
+
+
+def test_crowds_that_all_overlap_differently_give_a_few_rows_per_member(spark):
+    rows = spark.range(16 * 1200).selectExpr("id div 16 AS member", "id % 16 AS team")
+    crowds = overlaps(rows.where("hash(member, team) > 0"), ["team"]).crowds
+    assert crowds.sizes.rows > 1100
+    assert linked_cohorts(crowds, min_shared=3).count() <= 1200
+    assert closest_cohorts(crowds, limit=6).count() <= 6 * 1200
+
 
 def test_identical_crowds_form_no_pairs(spark):
     rows = spark.range(300_000).selectExpr("id % 100000 AS member", "id div 100000 AS team")
     found = overlaps(rows, ["team"])
     assert found.pairs.isEmpty()
-    assert rows_of(found.crowds.pairs.frame) == [(0, 0, 3)]
+    assert rows_of(closest_cohorts(found.crowds, limit=5)) == [(0, 0, 3)]
 
 
 def test_components_of_a_chain_a_star_and_a_pair(spark):
