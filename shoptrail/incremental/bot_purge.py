@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.incremental.deliveries import DATED_EVENTS, Delivery, by_day, require_earlier_done
+from shoptrail.incremental.deliveries import BY_DAY, DATED_EVENTS, Delivery, require_earlier_done
 from shoptrail.incremental.sessions import SessionTable
 from shoptrail.operators.bots import is_abnormal
+from shoptrail.operators.grids import single_row
 from shoptrail.operators.joins import join_lookup
 from shoptrail.rules import DEFAULT_RULES, Rules
 from shoptrail.sources.change_table import CHANGE, DELETE, INSERT, ChangeTable
@@ -27,7 +28,7 @@ class BotFreeEvents:
     def __init__(self, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES) -> None:
         self.rules = rules
         # Keyed by user, so that one deletion takes out all of a user's earlier events.
-        self.events = ChangeTable(spark, f"{path}/events", DATED_EVENTS, key=["user_id"])
+        self.events = ChangeTable(spark, f"{path}/events", DATED_EVENTS, ["user_id"], BY_DAY)
         self.flagged = ChangeTable(spark, f"{path}/flagged_users", "user_id BIGINT")
         self.sessions = SessionTable(
             spark, f"{path}/sessions", rules.detection_keys, rules.gap, ["behavior_num"]
@@ -53,21 +54,34 @@ class BotFreeEvents:
         changes = added.withColumn(CHANGE, F.lit(INSERT)).unionByName(
             new_bots.frame.withColumn(CHANGE, F.lit(DELETE)), allowMissingColumns=True
         )
-        self.events.commit(number, by_day(changes))
+        self.events.commit(number, changes)
         self.history.commit(number, self._tally(number, new_bots))
 
     def _tally(self, number: int, new_bots: Stored) -> DataFrame:
-        """The delivery's line of history, counted from the stored tables."""
-        marks = new_bots.select("user_id", F.lit(True).alias("purged"))
-        earlier = join_lookup(self.events.read(before=number), marks, ["user_id"], "left")
-        added = self.events.written(number).withColumn("added", F.lit(True))
-        return earlier.unionByName(added, allowMissingColumns=True).agg(
-            F.lit(number).alias("delivery_no"),
-            F.lit(new_bots.rows).cast("bigint").alias("newly_flagged"),
-            F.count("purged").alias("purged_rows"),
-            F.count("added").alias("added_rows"),
-            (F.count("*") - F.count("purged")).alias("final_rows"),
+        """The delivery's line of history, from the earlier lines and without reading old events."""
+        growth = F.sum(F.col("added_rows") - F.col("purged_rows"))
+        stored = self.history.read().agg(F.zeroifnull(growth)).first()[0]
+        added, purged = self.events.written(number).count(), 0
+        if new_bots.rows:
+            sessions = join_lookup(self.sessions.read(number), new_bots, ["user_id"], "left_semi")
+            purged = sessions.agg(F.zeroifnull(F.sum("behavior_num"))).first()[0]
+        line = single_row(
+            self.events.spark,
+            newly_flagged=new_bots.rows,
+            purged_rows=purged,
+            added_rows=added,
+            final_rows=stored - purged + added,
         )
+        return line.withColumn("delivery_no", F.lit(number))
+
+    def erase_purged(self) -> list[str]:
+        """Rewrite the table so that purged events leave the disk; see ``ChangeTable.vacuum``.
+
+        This costs a pass over the table, so call it as often as retention rules demand.
+        """
+        following = max(self.sessions.versions(), default=0) + 1
+        require_earlier_done(following, self.sessions, self.history.has)
+        return self.events.vacuum()
 
     def read(self) -> DataFrame:
         """The events of unflagged users."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.incremental.deliveries import DATED_EVENTS, Delivery, by_day, require_earlier_done
+from shoptrail.incremental.deliveries import BY_DAY, DATED_EVENTS, Delivery, require_earlier_done
 from shoptrail.rules import DEFAULT_RULES, Rules
 from shoptrail.sources import filesystem
 from shoptrail.sources.change_table import ChangeTable
@@ -22,7 +22,7 @@ class DailyTraffic:
     def __init__(self, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES) -> None:
         self.spark = spark
         self.rules = rules
-        self.events = ChangeTable(spark, f"{path}/events", DATED_EVENTS)
+        self.events = ChangeTable(spark, f"{path}/events", DATED_EVENTS, layout=BY_DAY)
         self.figures_path = f"{path}/figures"
         self.done_path = f"{path}/restated"
 
@@ -32,7 +32,7 @@ class DailyTraffic:
             return
         require_earlier_done(number, self.events, self._is_done)
         delivery = Delivery(number, rows, self.rules)
-        self.events.commit(number, by_day(delivery.unseen(self.events)))
+        self.events.commit(number, delivery.unseen(self.events))
 
         touched = self.events.read()
         if self.events.versions(before=number):

@@ -21,6 +21,9 @@ logger = logging.getLogger(__name__)
 
 DATED_EVENTS = f"{EVENTS}, event_date DATE"
 
+# The layout of stored events: a delivery opens only its own days, and a user lies together in each.
+BY_DAY = ("event_date", "user_id")
+
 
 class Delivery:
     """The distinct valid events in a batch of raw rows."""
@@ -69,11 +72,6 @@ class Delivery:
         return self.join_stored(table, "left_anti")
 
 
-def by_day(events: DataFrame) -> DataFrame:
-    """Order each file's events by day, so that Parquet statistics let readers skip other days."""
-    return events.sortWithinPartitions("event_date")
-
-
 def require_earlier_done(number: int, begun: ChangeTable, is_done: Callable[[int], bool]) -> None:
     """Refuse a delivery while the one before it has reached only some of a job's tables."""
     earlier = max(begun.versions(before=number), default=None)

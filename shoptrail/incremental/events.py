@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.incremental.deliveries import DATED_EVENTS, Delivery, by_day
+from shoptrail.incremental.deliveries import BY_DAY, DATED_EVENTS, Delivery
 from shoptrail.rules import DEFAULT_RULES, Rules
 from shoptrail.schemas import EVENT_KEY
 from shoptrail.sources.change_table import CHANGE, INSERT, REPLACE, ChangeTable
@@ -19,7 +19,7 @@ class MergedEvents:
     def __init__(self, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES) -> None:
         self.rules = rules
         schema = f"{DATED_EVENTS}, first_delivery INT, last_delivery INT"
-        self.table = ChangeTable(spark, path, schema, EVENT_KEY)
+        self.table = ChangeTable(spark, path, schema, EVENT_KEY, BY_DAY)
 
     def apply(self, number: int, rows: DataFrame) -> None:
         """Insert the delivery's new events and update those that were known."""
@@ -36,7 +36,7 @@ class MergedEvents:
             )
         else:
             changes = delivery.events.withColumn("first_delivery", this)
-        self.table.commit(number, by_day(changes.withColumn("last_delivery", this)))
+        self.table.commit(number, changes.withColumn("last_delivery", this))
 
     def read(self) -> DataFrame:
         """The merged events."""

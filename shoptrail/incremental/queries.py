@@ -33,6 +33,7 @@ def incremental_bot_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users that each delivery exposed as bots, and the rows it purged and added."""
     job = BotFreeEvents(spark, scratch_path(spark, "bot-free-events"))
     _catch_up(job, spark, data_dir)
+    job.erase_purged()
     return job.history.read().where("delivery_no > 0")
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.incremental.deliveries import DATED_EVENTS, Delivery, by_day, require_earlier_done
+from shoptrail.incremental.deliveries import BY_DAY, DATED_EVENTS, Delivery, require_earlier_done
 from shoptrail.operators.joins import fits_broadcast
 from shoptrail.operators.sessions import activity_spans, merge_spans, number_spans, session_table
 from shoptrail.rules import DEFAULT_RULES, Rules
@@ -95,7 +95,7 @@ class MergedSessions:
 
     def __init__(self, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES) -> None:
         self.rules = rules
-        self.events = ChangeTable(spark, f"{path}/events", DATED_EVENTS)
+        self.events = ChangeTable(spark, f"{path}/events", DATED_EVENTS, layout=BY_DAY)
         self.sessions = SessionTable(
             spark, f"{path}/sessions", ["user_id"], rules.gap, ["behavior_num", "log_sessions"]
         )
@@ -105,7 +105,7 @@ class MergedSessions:
         require_earlier_done(number, self.events, self.sessions.has)
         if not self.events.has(number):
             unseen = Delivery(number, rows, self.rules).unseen(self.events)
-            self.events.commit(number, by_day(unseen))
+            self.events.commit(number, unseen)
         events, count = self.events.written(number), F.count("*")
         if number == 0:
             sessions = session_table(events, ["user_id"], self.rules.gap, behavior_num=count)

@@ -2,20 +2,26 @@
 
 Late events touch almost every day of a large table, so rewriting the partitions that a delivery
 touches would rewrite nearly all of it. Here a delivery or micro-batch writes only the rows it
-changes, into a folder of its own, and readers hide the rows that later changes supersede.
+changes, into a folder of its own, and readers hide the rows that later changes supersede. The keys
+of those are stored apart and counted, so that a few edits never make a reader shuffle the table.
 
 A folder counts only once it holds a commit marker. A write that stops midway therefore leaves the
 table as it was, and a version that is committed a second time changes nothing.
 """
 
+import functools
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoptrail.functions.events import same_key
+from shoptrail.operators.joins import fits_broadcast, join_lookup
 from shoptrail.sources import filesystem
 from shoptrail.sources.event_files import write_table
+from shoptrail.sources.filesystem import OwnFolder
+from shoptrail.sources.scratch import Stored
 
 # The column that says what a row does, and its values. A replacement or deletion hides the rows
 # of earlier versions that have its key.
@@ -23,6 +29,8 @@ CHANGE = "_change"
 INSERT, REPLACE, DELETE = 0, 1, 2
 
 VERSION = "_version"
+
+# A marker holds the name of the subfolder with the version's files, and its number of edits.
 _MARKER = "_COMMITTED"
 
 # A table is compacted once a read would have to open more folders than this.
@@ -30,13 +38,28 @@ COMPACT_AFTER = 100
 
 
 class ChangeTable:
-    """The table at ``path``, for one writer at a time. Without a ``key`` it only takes inserts."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = ()):
+    """The table at ``path``, for one writer at a time. Without a ``key`` it only takes inserts.
+
+    With a ``layout``, every version is partitioned by its first column and sorted by the others.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str] = (),
+        layout: Sequence[str] = (),
+    ) -> None:
         self.spark = spark
         self.path = path
         self.key = list(key)
-        self._stored_schema = f"{schema}, {CHANGE} INT, {VERSION} BIGINT"
+        self.layout = list(layout)
+        self._stored_schema = StructType.fromDDL(f"{schema}, {CHANGE} INT, {VERSION} BIGINT")
+        self._own_files: dict[str, OwnFolder] = {}
+        # A committed folder never changes, so it is looked into only once.
+        self._marker = functools.lru_cache(2 * COMPACT_AFTER)(self._read_marker)
+        self._rows = functools.lru_cache(2 * COMPACT_AFTER)(self._read_rows)
 
     def versions(self, before: int | None = None) -> list[int]:
         """The committed versions, oldest first."""
@@ -67,30 +90,57 @@ class ChangeTable:
         ``narrow`` drops unwanted rows early, before they are checked for being superseded.
         """
         folders = self._live_folders(before)
-        rows = self._read(folders).where(F.col(CHANGE) != DELETE)
+        parts = list(map(self._rows, folders))
+        parts = parts or [self.spark.createDataFrame([], self._stored_schema).limit(0)]
+        rows = functools.reduce(DataFrame.union, parts).where(F.col(CHANGE) != DELETE)
         if narrow:
             rows = narrow(rows)
-        if self.key and len(folders) > 1:
-            edits = self._read(folders[1:]).where(F.col(CHANGE).isin(REPLACE, DELETE))
-            is_later = F.col(f"edit.{VERSION}") > F.col(f"row.{VERSION}")
-            hides = [*same_key("row", "edit", self.key), is_later]
-            rows = rows.alias("row").join(edits.alias("edit"), hides, "left_anti")
+        edited = {files: edits for files, edits in map(self._marker, folders[1:]) if edits}
+        if edited:
+            paths = [f"{files}/edits" for files in edited]
+            keys = self.spark.read.schema(self._stored_schema).parquet(*paths)
+            edits = Stored(keys.select(*self.key, VERSION), sum(edited.values()), {})
+            rows = self._hide_superseded(rows, edits)
         return rows.drop(CHANGE, VERSION)
 
     def written(self, version: int) -> DataFrame:
         """The rows that one version inserted or replaced."""
-        rows = self._read([self._folder("changes", version)])
+        rows = self._rows(self._folder("changes", version))
         return rows.where(F.col(CHANGE) != DELETE).drop(CHANGE, VERSION)
 
     def compact(self) -> None:
-        """Write the current rows out whole, so that reads no longer need the older folders.
-
-        Those are left in place, for the storage's own retention rules to expire.
-        """
+        """Write the current rows out whole, so that reads no longer need the older folders."""
         latest = self.versions()[-1:]
         if latest != self._committed("snapshot")[-1:]:
             self._write("snapshot", latest[0], self.read().withColumn(CHANGE, F.lit(INSERT)))
 
+    def vacuum(self) -> list[str]:
+        """Compact the table and erase the superseded files that this object wrote.
+
+        Earlier versions can no longer be read afterwards, so no reader may be under way.
+
+        Returns:
+            The superseded folders that earlier runs wrote. They are left for their owner to delete.
+        """
+        self.compact()
+        live = self._live_folders()
+        for folder in self._own_files.keys() - live:
+            self._own_files.pop(folder).remove()
+        needed = tuple(self._marker(folder)[0].rpartition("/")[2] for folder in live)
+        stored = filesystem.glob(self.spark, f"{self.path}/*/{OwnFolder.PREFIX}*")
+        return [files for files in stored if not files.endswith(needed)]
+
+    def _hide_superseded(self, rows: DataFrame, edits: Stored) -> DataFrame:
+        if fits_broadcast(edits):
+            is_later = F.col(f"edit.{VERSION}") > F.col(f"row.{VERSION}")
+            hides = [*same_key("row", "edit", self.key), is_later]
+            small = F.broadcast(edits.frame.alias("edit"))
+            return rows.alias("row").join(small, hides, "left_anti")
+        key = F.struct(*self.key).alias("_key")
+        latest = edits.frame.groupBy(key).agg(F.max(VERSION).alias("_edited"))
+        marked = join_lookup(rows.select("*", key), edits._replace(frame=latest), ["_key"], "left")
+        return marked.where(F.zeroifnull("_edited") <= F.col(VERSION)).select(rows.columns)
+
     def _folder(self, kind: str, version: int) -> str:
         return f"{self.path}/{kind}-{version:010d}"
 
@@ -106,12 +156,30 @@ class ChangeTable:
         base = [self._folder("snapshot", snapshot)] if snapshot >= 0 else []
         return base + [self._folder("changes", version) for version in since]
 
-    def _read(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return self.spark.createDataFrame([], self._stored_schema).limit(0)
-        return self.spark.read.schema(self._stored_schema).parquet(*folders)
+    def _read_marker(self, folder: str) -> tuple[str, int]:
+        name, edits = filesystem.read_text(self.spark, f"{folder}/{_MARKER}").split()
+        return f"{folder}/{name}", int(edits)
+
+    def _read_rows(self, folder: str) -> DataFrame:
+        return self._scan(self._marker(folder)[0])
+
+    def _scan(self, files: str) -> DataFrame:
+        rows = self.spark.read.schema(self._stored_schema).parquet(f"{files}/rows")
+        return rows.select(self._stored_schema.names)
 
     def _write(self, kind: str, version: int, rows: DataFrame) -> None:
-        folder = self._folder(kind, version)
-        write_table(rows.withColumn(VERSION, F.lit(version).cast("bigint")), folder)
-        filesystem.write_text(self.spark, f"{folder}/{_MARKER}", "")
+        folder, seen = self._folder(kind, version), Observation()
+        files = OwnFolder(self.spark, folder, lasting=True)
+        if self.layout:
+            rows = rows.hint("rebalance", self.layout[0]).sortWithinPartitions(self.layout)
+        is_edit = F.col(CHANGE) != INSERT
+        rows = rows.withColumn(VERSION, F.lit(version).cast("bigint"))
+        rows = rows.observe(seen, F.count_if(is_edit).alias("edits"))
+        write_table(rows, f"{files.path}/rows", self.layout[:1])
+        edits = seen.get["edits"]
+        if edits:
+            keys = self._scan(files.path).where(is_edit).select(*self.key, VERSION)
+            write_table(keys, f"{files.path}/edits")
+        name = files.path.rpartition("/")[2]
+        filesystem.write_text(self.spark, f"{folder}/{_MARKER}", f"{name} {edits}")
+        self._own_files[folder] = files

@@ -57,23 +57,26 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         raise OSError(f"could not create {path}")
 
 
-def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
-    """Set a file's modification time."""
-    system, target = _resolve(spark, path)
-    system.setTimes(target, epoch_millis, -1)
+def modified(spark: SparkSession, pattern: str) -> int:
+    """The latest modification time of the files that match a pattern, in epoch milliseconds."""
+    system, target = _resolve(spark, pattern)
+    return max(status.getModificationTime() for status in system.globStatus(target))
 
 
 class OwnFolder:
     """A folder with a fresh name that this application creates, and therefore may remove.
 
-    It goes when ``remove`` is called, or else when the application ends.
+    It goes when ``remove`` is called or, unless it is ``lasting``, when the application ends.
     """
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        self.path = f"{parent.rstrip('/')}/shoptrail-{uuid.uuid4().hex}"
+    PREFIX = "shoptrail-"
+
+    def __init__(self, spark: SparkSession, parent: str, lasting: bool = False) -> None:
+        self.path = f"{parent.rstrip('/')}/{self.PREFIX}{uuid.uuid4().hex}"
         self._system, self._target = _resolve(spark, self.path)
         self._system.mkdirs(self._target)
-        self._system.deleteOnExit(self._target)
+        if not lasting:
+            self._system.deleteOnExit(self._target)
 
     def remove(self) -> None:
         """Delete the folder and what was written into it."""

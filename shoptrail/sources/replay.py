@@ -7,8 +7,7 @@ a rule has changed. Rows pass through unchanged.
 import math
 import time
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql import DataFrame
 
 from shoptrail import schemas
 from shoptrail.sources import filesystem
@@ -27,33 +26,37 @@ def log_as_csv(log: DataFrame) -> str:
 
 
 def feed_as_stream(feed: DataFrame, batches: int = 3) -> DataFrame:
-    """A stream that yields an archived feed in arrival order, in about ``batches`` batches."""
-    inbox = scratch_path(feed.sparkSession, "feed-inbox")
-    write_sorted(feed, inbox, ["arrived_ts", "message_id"], _file_count(feed, batches))
-    return _paced_reader(feed.sparkSession, inbox, batches).schema(schemas.FEED).parquet(inbox)
+    """A stream that yields an archived feed in arrival order, in about ``batches`` batches.
+
+    File streams go by modification time, so the batches land in the inbox one after another.
+    """
+    spark = feed.sparkSession
+    staging, inbox = scratch_path(spark, "feed-sorted"), scratch_path(spark, "feed-inbox")
+    write_sorted(feed, staging, ["arrived_ts", "message_id"], _file_count(feed, batches))
+    files = filesystem.glob(spark, f"{staging}/part-*")
+    per_batch = math.ceil(len(files) / batches)
+    for first in range(0, len(files), per_batch):
+        # Some stores keep only whole seconds, and no two batches may share one.
+        if first and filesystem.modified(spark, f"{inbox}/part-*") % 1000 == 0:
+            time.sleep(1)
+        batch = spark.read.schema(schemas.FEED).parquet(*files[first : first + per_batch])
+        batch.repartition(per_batch).write.mode("append").parquet(inbox)
+    reader = spark.readStream.option("maxFilesPerTrigger", per_batch)
+    return reader.schema(schemas.FEED).parquet(inbox)
 
 
 def lines_as_stream(lines: DataFrame, batches: int = 3) -> DataFrame:
-    """A text stream that yields archived CSV lines in file order, in about ``batches`` batches.
+    """A text stream of archived CSV lines, in no fixed order, in about ``batches`` batches.
 
     The lines are cut into files of equal size, however uneven the original files were.
     """
     inbox = scratch_path(lines.sparkSession, "csv-inbox")
-    order = ["file_name", "line_id"]
-    files = lines.repartitionByRange(_file_count(lines, batches), *order)
-    files.sortWithinPartitions(order).select("line").write.text(inbox)
-    return _paced_reader(lines.sparkSession, inbox, batches).text(inbox)
+    files = _file_count(lines, batches)
+    lines.select("line").repartition(files).write.text(inbox)
+    reader = lines.sparkSession.readStream
+    return reader.option("maxFilesPerTrigger", math.ceil(files / batches)).text(inbox)
 
 
 def _file_count(rows: DataFrame, batches: int) -> int:
     per_batch = math.ceil(max(rows.count(), 1) / batches / ROWS_PER_FILE)
     return min(per_batch * batches, MAX_FILES)
-
-
-def _paced_reader(spark: SparkSession, inbox: str, batches: int) -> DataStreamReader:
-    """A reader that takes the inbox in name order. File streams go by modification time."""
-    files = filesystem.glob(spark, f"{inbox}/part-*")
-    first_second = int(time.time()) - len(files)
-    for place, path in enumerate(files):
-        filesystem.set_modified(spark, path, (first_second + place) * 1000)
-    return spark.readStream.option("maxFilesPerTrigger", max(1, math.ceil(len(files) / batches)))

@@ -37,3 +37,8 @@ def excluded_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staff verdicts on whether accounts are bots."""
     return _read(spark, data_dir, "account_reviews", schemas.ACCOUNT_REVIEWS)
+
+
+def final_table(spark: SparkSession, data_dir: str, version: str) -> DataFrame:
+    """The final table that a past run wrote, stored as ``final_table_<version>``."""
+    return _read(spark, data_dir, f"final_table_{version}", schemas.SESSIONIZED_EVENTS)

@@ -5,6 +5,7 @@ import itertools
 from pathlib import Path
 from unittest.mock import DEFAULT, Mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from shoptrail.incremental.bot_purge import BotFreeEvents
@@ -86,6 +87,34 @@ def test_a_newly_flagged_user_loses_all_stored_events(spark, tmp_path):
     assert rows_of(job.history.read()) == [(0, 1, 0, 19, 19), (1, 1, 17, 1, 3)]
 
 
+def test_purged_events_can_be_erased_from_disk(spark, tmp_path):
+    job, events = BotFreeEvents(spark, str(tmp_path)), every(1800, 18, user=1)
+    job.apply(0, frame(spark, events[:17] + every(60, 2, user=2)))
+    job.apply(1, frame(spark, events[17:]))
+    assert len(BotFreeEvents(spark, str(tmp_path)).erase_purged()) == 2
+    assert job.erase_purged() == []
+
+    files = (tmp_path / "events").rglob("*.parquet")
+    assert [u for f in files for u in pq.ParquetFile(f).read()["user_id"].to_pylist()] == [2, 2]
+    job.apply(2, frame(spark, events + every(60, 3, user=2)))
+    assert_rows(job.read(), every(60, 3, user=2))
+
+
+def test_an_upsert_opens_only_its_days_and_its_edits_shuffle_nothing(spark, tmp_path, capsys):
+    job, log = MergedEvents(spark, str(tmp_path)), every(86400, 2, user=1)
+    job.apply(0, frame(spark, log))
+    # Made-up damage, which fails whoever opens the other day.
+    (other_day,) = tmp_path.rglob("event_date=2017-11-26/*.parquet")
+    other_day.write_bytes(b"not Parquet")
+    job.apply(1, frame(spark, log[:1]))
+    assert job.table.written(1).first().first_delivery == 0
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    job.read().explain()
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
 def test_only_touched_days_are_restated(spark, tmp_path):
     job, log = DailyTraffic(spark, str(tmp_path)), every(86400, 3, user=1)
     job.apply(0, frame(spark, log))
