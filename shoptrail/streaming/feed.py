@@ -5,8 +5,9 @@ is within ``rules.max_delay`` of their arrival. A timely message can then trail
 by twice that at most, so a watermark that far back never drops one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -45,9 +46,23 @@ def with_watermark(rows: DataFrame, seconds: str, rules: Rules, rounded_by: int
     return timed.withWatermark(EVENT_TIME, f"{wait} seconds")
 
 
+def with_fewer_copies(rows: DataFrame) -> DataFrame:
+    """Merge identical rows that lie close together, before any shuffle.
+
+    A stream's ``dropDuplicates`` has no such step, and would send a flood of one row to one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grouped = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from grouped.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema.toNullable())
+
+
 def timely_events(messages: DataFrame, rules: Rules) -> DataFrame:
     """Each timely event once, as soon as its first copy arrives."""
-    rows = timely_messages(messages, rules).select(schemas.EVENT_COLUMNS)
+    rows = with_fewer_copies(timely_messages(messages, rules).select(schemas.EVENT_COLUMNS))
     return with_watermark(rows, "timestamp", rules).dropDuplicates([*schemas.EVENT_KEY, EVENT_TIME])
 
 

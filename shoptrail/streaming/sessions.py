@@ -81,12 +81,15 @@ class AbnormalAlerts(StreamJob):
         self.events.commit(batch, rows.sortWithinPartitions("timestamp"))
         self.sessions.add(batch, self.events.written(batch))
         standing = self.table.read()
-        crossings = self._crossings(self._slots_to_check(self.sessions.written(batch), standing))
+        crossings = self._crossings(self._slots_to_check(batch, standing))
         changed = crossings.join(standing, standing.columns, "left_anti")
         self.table.commit(batch, changed.withColumn(CHANGE, F.lit(REPLACE)))
 
-    def _slots_to_check(self, changed: DataFrame, alerts: DataFrame) -> Stored:
-        """The slots in which changed sessions may cross the limit, unless an earlier one has."""
+    def _slots_to_check(self, batch: int, alerts: DataFrame) -> Stored:
+        """The slots in which the batch's sessions may cross the limit sooner than was alerted.
+
+        A session that merely goes on after its alert is not looked at again.
+        """
         rules, start = self.rules, F.col("session_start")
         # A session has an event in every gap, so it cannot take longer than this to cross.
         latest = start + max(rules.max_duration + rules.gap, (rules.min_events - 1) * rules.gap)
@@ -95,19 +98,25 @@ class AbnormalAlerts(StreamJob):
             slot_of(F.least("session_end", latest), rules.gap),
             F.lit(rules.gap + 1).cast("bigint"),
         )
-        alerted = alerts.select(*_TIMELINE, start.alias("alerted_start"))
+        matters_from = start + (rules.max_duration + 1 if rules.duration_implies_events else 0)
+        new_events = join_lookup(self.events.written(batch), store(alerts, "alerts"), _TIMELINE)
+        sooner = new_events.where(F.col("timestamp").between(matters_from, F.col("crossed_ts") - 1))
+        settled = alerts.join(sooner.select(_TIMELINE).distinct(), _TIMELINE, "left_anti")
         to_check = (
-            changed.where(is_too_long(rules))
-            .join(alerted, _TIMELINE, "left")
-            .where(start <= F.coalesce("alerted_start", start))
+            self.sessions.written(batch)
+            .where(is_too_long(rules))
+            .join(settled.select(*_TIMELINE, start.alias("alerted_start")), _TIMELINE, "left")
+            .where(F.coalesce(start < F.col("alerted_start"), F.lit(True)))
             .select(*_TIMELINE, "session_start", "session_end", F.explode(slots).alias("slot"))
         )
-        return store(to_check, "slots-to-check", earliest=F.min("session_start"))
+        bounds = {"earliest": F.min("session_start"), "latest": F.max("slot") + rules.gap}
+        return store(to_check, "slots-to-check", **bounds)
 
     def _crossings(self, slots: Stored) -> DataFrame:
         """Per timeline, the first of the checked sessions to become abnormal, and when it does."""
         rules, second, session = self.rules, F.col("timestamp"), [*_TIMELINE, "session_start"]
-        recent = self.events.read().where(second >= F.lit(slots.measured["earliest"]))
+        bounds = (F.lit(slots.measured[name]) for name in ("earliest", "latest"))
+        recent = self.events.read().where(second.between(*bounds))
         events = join_lookup(
             recent.withColumn("slot", slot_of(second, rules.gap)), slots, [*_TIMELINE, "slot"]
         ).where(second.between(F.col("session_start"), F.col("session_end")))

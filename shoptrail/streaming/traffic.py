@@ -17,6 +17,7 @@ from shoptrail.streaming.feed import (
     TimelyFeedJob,
     first_seen,
     timely_messages,
+    with_fewer_copies,
     with_watermark,
 )
 from shoptrail.streaming.job import StreamJob
@@ -113,7 +114,7 @@ class TrendingItems(StreamJob):
             .select(floor_to(F.col("timestamp"), HOUR).alias("hour_start"), "item_id", "user_id")
         )
         counts = (
-            with_watermark(visits, "hour_start", self.rules, rounded_by=HOUR)
+            with_watermark(with_fewer_copies(visits), "hour_start", self.rules, rounded_by=HOUR)
             .dropDuplicates()
             .groupBy(EVENT_TIME, "hour_start", "item_id")
             .agg(F.count("*").alias("users"))

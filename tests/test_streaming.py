@@ -9,7 +9,7 @@ from shoptrail import schemas
 from shoptrail.rules import Rules
 from shoptrail.streaming import queries
 from shoptrail.streaming.conversions import CartConversions, LiveFunnel
-from shoptrail.streaming.feed import read_feed
+from shoptrail.streaming.feed import read_feed, with_fewer_copies
 from shoptrail.streaming.ingest import CsvExtract, FeedDedup
 from shoptrail.streaming.sessions import AbnormalAlerts, LiveSessions
 from shoptrail.streaming.traffic import TrafficWindows, TrendingItems
@@ -98,6 +98,27 @@ def test_an_alert_is_raised_at_once_and_corrected_by_late_events(spark, folder,
     assert deliver(job, [events[1]], arrived=H + 999999) == [(1, "pv", H, H + 17 * 1800)]
 
 
+def test_an_alerted_session_is_read_again_only_for_an_event_that_hastens_it(spark, folder, deliver):
+    job, events, checked = AbnormalAlerts(spark, folder), every(1800, 40, user=1, start=H), []
+    crossings = job._crossings
+
+    def noting(slots):
+        checked.append(slots.rows > 0)
+        return crossings(slots)
+
+    job._crossings = noting
+    for batch in (events[:20], events[20:30], [*events[30:], (1, 2, 1, "pv", H + 5)]):
+        assert deliver(job, batch) == [(1, "pv", H, H + 17 * 1800)]
+    assert deliver(job, [(1, 2, 1, "pv", H + 28801)]) == [(1, "pv", H, H + 28801)]
+    assert checked == [True, False, False, True]
+
+
+def test_a_flood_of_one_row_is_thinned_before_the_shuffle(spark):
+    flood = spark.range(50_000, numPartitions=2).selectExpr("nullif(id % 2, 0) AS item_id")
+    thinned = rows_of(with_fewer_copies(flood))
+    assert set(thinned) == {(None,), (1,)} and len(thinned) < 50
+
+
 def test_an_alert_waits_for_enough_distinct_events(spark, folder, deliver):
     job = AbnormalAlerts(spark, folder, Rules(gap=7200))
     events = every(7200, 9, user=1, start=H) * 2 + every(7200, 11, user=2, start=H) * 2
