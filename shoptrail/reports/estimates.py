@@ -13,6 +13,7 @@ from shoptrail.operators.sessions import session_table
 from shoptrail.rules import DEFAULT_RULES, Rules
 from shoptrail.schemas import EVENT_KEY
 from shoptrail.sources.event_files import write_table
+from shoptrail.sources.scratch import store
 
 # 2^14 registers: at most 16 KB per sketch and a standard error of 0.8%.
 HLL_BITS = 14
@@ -20,8 +21,8 @@ HLL_BITS = 14
 # A quantile's rank is off by at most the inverse of this.
 QUANTILE_ACCURACY = 2_000
 
-# With this many counters, a frequent value's count is off by at most 0.03% of the rows.
-FREQUENT_VALUE_COUNTERS = 10_000
+# The frequent values of so many input splits are merged into one list.
+SPLITS_PER_LIST = 32
 
 _SKETCH_SCHEMA = "category_id BIGINT, event_date DATE, audience BINARY"
 
@@ -98,20 +99,28 @@ def session_quantiles(
 def heavy_hitters(log: DataFrame, one_in: int = 500, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The users, items and categories that hold more than one in ``one_in`` valid rows.
 
-    One scan fills a frequent-values sketch per column. The cut lies at three quarters of the share,
-    so no value above the share is missed and none below half of it is reported.
+    One scan fills a frequent-values sketch per column for each few splits. Their lists of leaders
+    are then added up by value, so no task merges more as the log grows. An estimate is off by less
+    than a fifth of the share, and the cut lies at three quarters of it, so no value above the share
+    is missed and none below half of it is reported.
     """
     columns = ["user_id", "item_id", "category_id"]
-    counters = max(FREQUENT_VALUE_COUNTERS, 20 * one_in)
 
     def leaders(name: str) -> Column:
-        return F.call_function("approx_top_k", F.col(name), F.lit(2 * one_in), F.lit(counters))
+        return F.call_function("approx_top_k", F.col(name), F.lit(12 * one_in), F.lit(40 * one_in))
 
-    return (
+    lists = (
         clean(log, rules)
+        .withColumn("splits", F.floor(F.spark_partition_id() / SPLITS_PER_LIST))
+        .groupBy("splits")
         .agg(F.count("*").alias("rows"), *(leaders(name).alias(name) for name in columns))
-        .unpivot("rows", columns, "column_name", "leaders")
-        .select("column_name", "rows", F.inline("leaders"))
-        .where(F.col("item").isNotNull() & (F.col("count") >= 0.75 * F.col("rows") / one_in))
-        .select("column_name", F.col("item").alias("id"), F.col("count").alias("rows_estimate"))
+    )
+    lists = store(lists, "frequent-values", total=F.zeroifnull(F.sum("rows")))
+    return (
+        lists.frame.unpivot([], columns, "column_name", "leaders")
+        .select("column_name", F.inline("leaders"))
+        .dropna(subset=["item"])
+        .groupBy("column_name", F.col("item").alias("id"))
+        .agg(F.sum("count").alias("rows_estimate"))
+        .where(F.col("rows_estimate") >= 0.75 * lists.measured["total"] / one_in)
     )
