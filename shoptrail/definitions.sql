@@ -8,6 +8,19 @@ WITH valid_rows AS (
 dated_rows AS (
     SELECT *, DATE '1970-01-01' + ((timestamp + 28800) // 86400)::INT AS event_date FROM valid_rows
 ),
+covered_period AS (
+    WITH days AS (
+        SELECT event_date, count(DISTINCT user_id) AS users,
+               min(timestamp) AS first_ts, max(timestamp) AS last_ts
+        FROM dated_rows GROUP BY ALL)
+    SELECT min(first_ts) AS log_start, max(last_ts) + 1 AS log_end,
+           min(event_date) AS first_day, max(event_date) AS last_day
+    FROM days
+    WHERE users * 5 >= (
+        SELECT min(users) FROM (
+            SELECT users FROM days
+            QUALIFY 2 * sum(users) OVER (ORDER BY users) >= sum(users) OVER ()))
+),
 log_events AS (
     SELECT user_id, item_id, min(category_id) AS category_id, behavior_type, timestamp, event_date,
            list_position(['pv', 'fav', 'cart', 'buy'], behavior_type) AS behavior_rank

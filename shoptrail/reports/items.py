@@ -17,6 +17,7 @@ from shoptrail.operators.ordered import (
     with_running,
 )
 from shoptrail.operators.sessions import activity_spans, number_spans, slot_of
+from shoptrail.reports.coverage import covered_period
 from shoptrail.rules import DEFAULT_RULES, Rules
 from shoptrail.sources.scratch import store
 
@@ -115,27 +116,45 @@ def cart_abandonment(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
-def cart_conversion_curve(log: DataFrame, until: int, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def cart_conversion_curve(
+    log: DataFrame, until: int | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The share of cart additions that are bought within each number of ``days``.
 
-    The log is taken to end at ``until``. A cart from its last hour has had no time to be bought,
-    and calling it abandoned would understate conversion. This is the Kaplan-Meier estimate, in
-    which a cart counts only for the days that it could be watched in full.
+    A cart from the log's last hour has had no time to be bought, and calling it abandoned would
+    understate conversion. This is the Kaplan-Meier estimate, in which a cart counts only for the
+    days that it could be watched in full. The log's end is found from its rows, unless given as
+    ``until``. ``unwatched_carts`` are those outside the log's period or less than a day old.
     """
-    carts = cart_abandonment(log.where(F.col("timestamp") < until), rules)
-    watched_days = F.floor((until - F.col("cart_ts")) / DAY)
+    period, added = covered_period(clean(log, rules), rules), F.col("cart_ts")
+    end = period.end if until is None else until
+    is_inside = added.between(period.start, end)
+    watched = F.when(is_inside, F.floor((end - added) / DAY)).otherwise(0)
     purchase_day = F.floor(F.col("seconds_to_buy") / DAY) + 1
     # From here on there is one row per day of waiting.
     endings = (
-        carts.where(watched_days > 0)
-        .groupBy(F.least(watched_days, purchase_day).cast("int").alias("days"))
-        .agg(F.count("*").alias("ended"), F.count_if(purchase_day <= watched_days).alias("bought"))
+        cart_abandonment(log, rules)
+        .groupBy(F.least(watched, purchase_day).alias("days"))
+        .agg(
+            F.count("*").alias("ended"),
+            F.count_if(purchase_day <= watched).alias("bought"),
+            F.max(watched).alias("watched"),
+        )
     )
-    still_open = F.product(1 - F.col("bought") / F.col("open_carts")).over(Window.orderBy("days"))
+    unwatched = F.sum(F.when(F.col("days") == 0, F.col("ended")))
+    endings = store(endings, "cart-endings", longest=F.max("watched"), unwatched=unwatched)
+    longest, unwatched = (endings.measured[name] or 0 for name in ("longest", "unwatched"))
+
+    hazard = F.col("bought") / F.greatest("open_carts", F.lit(1))
+    still_open = F.product(1 - hazard).over(Window.orderBy("days"))
     return (
-        endings.withColumn("open_carts", F.sum("ended").over(Window.orderBy(F.desc("days"))))
-        .where(F.col("bought") > 0)
+        log.sparkSession.range(1, longest + 1, numPartitions=1)
+        .select(F.col("id").cast("int").alias("days"))
+        .join(endings.frame, "days", "left")
+        .fillna(0)
+        .withColumn("open_carts", F.sum("ended").over(Window.orderBy(F.desc("days"))))
         .select("days", "open_carts", "bought", ((1 - still_open) * 100).alias("converted_pct"))
+        .withColumn("unwatched_carts", F.lit(unwatched).cast("bigint"))
     )
 
 

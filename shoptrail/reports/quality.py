@@ -11,6 +11,7 @@ from shoptrail.operators.cleaning import clean, count_copies
 from shoptrail.operators.grids import fill_grid
 from shoptrail.operators.joins import join_lookup
 from shoptrail.operators.lines import EMPTY, INVALID, MALFORMED, VALID, parse_lines
+from shoptrail.reports.coverage import covered_period
 from shoptrail.rules import DEFAULT_RULES, Rules
 from shoptrail.schemas import EVENT_COLUMNS, EVENT_KEY
 from shoptrail.sources.scratch import store
@@ -156,25 +157,28 @@ def unusual_hours(
 
     An hour is compared with the median of the same hour on the seven days before it. It stands out
     if it is off by both ``factor`` and ``min_difference`` users, even if it has no rows at all.
-    Users are counted instead of events so that one script cannot cause a surge.
+    Users are counted instead of events so that one script cannot cause a surge. Only the period
+    that the log covers is judged; an hour beyond it that has rows is listed as ``outside_log``.
     """
     start, users, usual = F.col("hour_start"), F.col("users"), F.col("usual_users")
-    hourly = (
-        clean(log, rules)
-        .groupBy(floor_to(F.col("timestamp"), HOUR).alias("hour_start"))
-        .agg(F.count_distinct("user_id").alias("users"))
+    rows = clean(log, rules)
+    period = covered_period(rows, rules)
+    hourly = rows.groupBy(floor_to(F.col("timestamp"), HOUR).alias("hour_start")).agg(
+        F.count_distinct("user_id").alias("users")
     )
-    hourly = store(hourly, "hourly-users").frame
-    span = hourly.agg(F.sequence(F.min(start), F.max(start), F.lit(HOUR)).alias("hours"))
-    week_before = Window.partitionBy(start % DAY).orderBy(start).rowsBetween(-7, -1)
-    kind = F.when(users * factor < usual, "drop").when(users > usual * factor, "surge")
+    calendar = log.sparkSession.range(period.start - period.start % HOUR, period.end, HOUR, 1)
+    covered = F.col("covered")
+    week_before = Window.partitionBy(covered, start % DAY).orderBy(start).rowsBetween(-7, -1)
+    change = F.when(users * factor < usual, "drop").when(users > usual * factor, "surge")
+    is_clear = (usual > 0) & (F.abs(users - usual) >= min_difference)
     return (
-        span.select(F.explode("hours").alias("hour_start"))
-        .join(hourly, "hour_start", "left")
+        calendar.select(F.col("id").alias("hour_start"), F.lit(True).alias("covered"))
+        .join(hourly, "hour_start", "full")
         .fillna(0)
-        .withColumn("usual_users", F.percentile("users", 0.5).over(week_before))
-        .withColumn("kind", kind)
-        .where(kind.isNotNull() & (usual > 0) & (F.abs(users - usual) >= min_difference))
+        .withColumn("usual_users", F.when(covered, F.percentile("users", 0.5).over(week_before)))
+        .withColumn("kind", F.when(covered.isNull(), "outside_log").when(is_clear, change))
+        .dropna(subset=["kind"])
+        .drop("covered")
     )
 
 

@@ -2,13 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.reports import bots, estimates, funnels, items, quality, runs, sessions, users
+from shoptrail.reports import (
+    bots,
+    drift,
+    estimates,
+    funnels,
+    items,
+    quality,
+    runs,
+    sessions,
+    users,
+    verdicts,
+)
 from shoptrail.sources import tables
 from shoptrail.sources.scratch import scratch_path
 
-# When the log was cut and the feed took over: 2017-12-04 00:00 at UTC+8.
-LOG_END = 1512316800
-
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows cleaning keeps and drops."""
@@ -56,6 +64,12 @@ def feed_lateness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.feed_lateness(log, feed)
 
 
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each delivery's mix of behaviors, categories and hours departs from the log's."""
+    log, feed = tables.behavior_log(spark, data_dir), tables.behavior_feed(spark, data_dir)
+    return drift.delivery_drift(log, feed)
+
+
 def run_stage_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timings and output size of every readable run."""
     return runs.run_history(tables.run_records(spark, data_dir)).drop("saved_ts")
@@ -153,6 +167,12 @@ def abnormal_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return bots.threshold_sweep(tables.behavior_log(spark, data_dir))
 
 
+def bot_rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The real customers that the bot rule removes, and the bots it misses, by staff verdicts."""
+    log, reviews = tables.behavior_log(spark, data_dir), tables.account_reviews(spark, data_dir)
+    return verdicts.rule_accuracy(log, reviews)
+
+
 def bot_traffic_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funnel before and after bots are removed."""
     return bots.traffic_impact(tables.behavior_log(spark, data_dir))
@@ -210,7 +230,7 @@ def cart_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cart_conversion_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of carts bought within each number of days, allowing for the log's end."""
-    return items.cart_conversion_curve(tables.behavior_log(spark, data_dir), LOG_END)
+    return items.cart_conversion_curve(tables.behavior_log(spark, data_dir))
 
 
 def purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

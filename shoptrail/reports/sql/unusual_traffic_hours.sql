@@ -5,7 +5,7 @@ WITH hourly AS (
 ),
 hours AS (
     SELECT hour_start, coalesce(seen, 0) AS users
-    FROM (SELECT unnest(generate_series(min(hour_start), max(hour_start), 3600)) FROM hourly)
+    FROM (SELECT unnest(range(log_start // 3600 * 3600, log_end, 3600)) FROM covered_period)
         AS calendar (hour_start)
     LEFT JOIN hourly USING (hour_start)
 )
@@ -16,3 +16,5 @@ FROM hours h, range(1, 8) AS days (back), hours b
 WHERE b.hour_start = h.hour_start - back * 86400
 GROUP BY h.hour_start, h.users
 HAVING kind IS NOT NULL AND usual_users > 0 AND abs(h.users - usual_users) >= 20
+UNION ALL
+SELECT hour_start, seen, NULL, 'outside_log' FROM hourly ANTI JOIN hours USING (hour_start)

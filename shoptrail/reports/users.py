@@ -11,6 +11,7 @@ from shoptrail.functions.metrics import percentage
 from shoptrail.operators.cleaning import clean, distinct_events
 from shoptrail.operators.ordered import running_sum, with_running
 from shoptrail.operators.sessions import session_table
+from shoptrail.reports.coverage import covered_period
 from shoptrail.rules import DEFAULT_RULES, Rules
 from shoptrail.sources.scratch import Stored, store
 
@@ -71,28 +72,40 @@ def retention_cohorts(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
 def weekly_growth(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each week's users as new, retained from the week before or returning, and those lost since.
 
-    Weeks start on Monday, and one without any user has no row.
+    Weeks start on Monday, and empty ones have a row too. ``covered_days`` tells how much of a week
+    lies in the period that the log covers. Where none does, losses are unknown, and null.
     """
-    week = F.col("week_start")
+    rows, week = clean(log, rules), F.col("week_start")
     away = F.datediff(week, F.lag(week).over(Window.partitionBy("user_id").orderBy(week)))
+    counts = {
+        "active_users": F.count("*"),
+        "new_users": F.count_if(F.col("away").isNull()),
+        "retained_users": F.count_if(F.col("away") == 7),
+        "returning_users": F.count_if(F.col("away") > 7),
+    }
     weeks = (
-        clean(log, rules)
-        .select("user_id", F.trunc(shop_date(F.col("timestamp"), rules), "week"))
+        rows.select("user_id", F.trunc(shop_date(F.col("timestamp"), rules), "week"))
         .toDF("user_id", "week_start")
         .distinct()
         .withColumn("away", away)
         .groupBy(week)
-        .agg(
-            F.count("*").alias("active_users"),
-            F.count_if(F.col("away").isNull()).alias("new_users"),
-            F.count_if(F.col("away") == 7).alias("retained_users"),
-            F.count_if(F.col("away") > 7).alias("returning_users"),
-        )
+        .agg(*(count.alias(name) for name, count in counts.items()))
+    )
+    # From here on there is one row per week.
+    weeks = store(weeks, "weekly-users").frame
+    span = weeks.agg(F.sequence(F.min(week), F.max(week), F.expr("INTERVAL 7 DAYS")).alias("all"))
+    start, end = covered_period(rows, rules)
+    first_day = F.greatest(week, shop_date(F.lit(start), rules))
+    last_day = F.least(F.date_add(week, 6), shop_date(F.lit(end - 1), rules))
+    covered = F.greatest(F.datediff(last_day, first_day) + 1, F.lit(0))
+    lost = F.lag("active_users", 1, 0).over(Window.orderBy(week)) - F.col("retained_users")
+    return (
+        span.select(F.explode("all").alias("week_start"))
+        .join(weeks, "week_start", "left")
+        .fillna(0)
+        .select(week, covered.alias("covered_days"), *counts)
+        .withColumn("lost_users", F.when(F.col("covered_days") > 0, lost))
     )
-    # One row per week is left for this window.
-    week_before = Window.orderBy(F.unix_date(week)).rangeBetween(-7, -7)
-    active_before = F.zeroifnull(F.sum("active_users").over(week_before))
-    return weeks.withColumn("lost_users", active_before - F.col("retained_users"))
 
 
 def rolling_active_users(

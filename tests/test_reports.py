@@ -1,10 +1,11 @@
 """Reports on small inputs whose answers can be worked out by hand."""
 
+import datetime
 import logging
 
 from shoptrail import schemas
-from shoptrail.functions.clock import DAY, HOUR
-from shoptrail.reports import items, quality, runs
+from shoptrail.functions.clock import DAY, HOUR, WEEK
+from shoptrail.reports import bots, drift, items, quality, runs, sessions, users
 from tests.datasets import T, record_body
 from tests.support import assert_rows, frame, rows_of
 
@@ -43,16 +44,18 @@ def test_the_latest_readable_runs_are_compared_and_the_rest_reported(spark, tmp_
     assert "skipped 2 of 6 run records" in caplog.text
 
 
-def test_an_hour_without_any_row_is_reported_as_a_drop(spark):
+def test_an_hour_without_any_row_is_a_drop_only_within_the_log(spark):
     hour, users_by_day = T - T % HOUR, [40, 44, 42, 0, 50, 90]
     rows = [
         (user, 1, 1, "pv", hour + day * DAY)
-        for day, users in enumerate(users_by_day)
-        for user in range(1, users + 1)
+        for day, count in enumerate(users_by_day)
+        for user in range(1, count + 1)
     ]
+    rows.append((1, 1, 1, "pv", hour + 9 * DAY))
     assert rows_of(quality.unusual_hours(frame(spark, rows * 2))) == [
         (hour + 3 * DAY, 0, 42.0, "drop"),
         (hour + 5 * DAY, 90, 42.0, "surge"),
+        (hour + 9 * DAY, 1, None, "outside_log"),
     ]
 
 
@@ -61,4 +64,70 @@ def test_young_carts_do_not_count_as_abandoned(spark):
     rows = [(user, 1, 1, "cart", second) for user, second in added.items()]
     rows += [(1, 1, 1, "buy", T + 5), (2, 1, 1, "buy", T + DAY), (4, 1, 1, "buy", T + 2 * DAY)]
     curve = items.cart_conversion_curve(frame(spark, rows), until=T + 2 * DAY)
-    assert_rows(curve, [(1, 4, 1, 25.0), (2, 2, 1, 62.5)])
+    assert_rows(curve, [(1, 4, 1, 25.0, 1), (2, 2, 1, 62.5, 1)])
+
+
+def test_the_curve_has_every_day_wherever_in_time_the_log_lies(spark):
+    rows = [(user, 1, 1, "cart", 0) for user in range(1, 11)] + [(1, 1, 1, "buy", DAY + 5)]
+    rows += [(user, 1, 1, "pv", 3 * DAY) for user in range(1, 11)] + [(2, 2, 1, "cart", -50 * DAY)]
+    for start in (T, T + 4 * WEEK):
+        curve = items.cart_conversion_curve(frame(spark, [(*r[:4], r[4] + start) for r in rows]))
+        assert_rows(curve, [(1, 10, 0, 0.0, 1), (2, 10, 1, 10.0, 1), (3, 9, 0, 10.0, 1)])
+
+
+def test_users_are_lost_into_an_empty_week_but_not_into_the_time_after_the_log(spark):
+    rows = [(user, 1, 1, "pv", T) for user in range(1, 11)]
+    rows += [(user, 1, 1, "pv", T + 2 * WEEK) for user in (1, 2, 11)]
+    rows.append((1, 1, 1, "pv", T + 3 * WEEK))
+    assert rows_of(users.weekly_growth(frame(spark, rows))) == [
+        (datetime.date(2017, 11, 20), 2, 10, 10, 0, 0, 0),
+        (datetime.date(2017, 11, 27), 7, 0, 0, 0, 0, 10),
+        (datetime.date(2017, 12, 4), 6, 3, 1, 0, 2, 0),
+        (datetime.date(2017, 12, 11), 0, 1, 0, 1, 0, None),
+    ]
+
+
+# User 1 views, carts and buys within 70 seconds and returns two days later; user 2 bounces.
+TWO_SHOPPERS = [
+    (1, 5, 7, "pv", T),
+    (1, 5, 8, "cart", T + 59),
+    (1, 5, 8, "buy", T + 70),
+    (2, 6, 7, "pv", T + 70),
+    (1, 6, 9, "buy", T + 2 * DAY),
+]
+
+
+def test_visits_are_credited_to_their_first_category(spark):
+    found = sessions.landing_categories(frame(spark, TWO_SHOPPERS))
+    assert_rows(found, [(7, 2, 2.0, 50.0, 50.0), (9, 1, 1.0, 100.0, 100.0)])
+
+
+def test_a_session_is_still_open_in_its_last_second(spark):
+    hour, found = T - T % HOUR, sessions.concurrent_sessions(frame(spark, TWO_SHOPPERS))
+    assert_rows(found, [(hour, 2, 2), (hour + 2 * DAY, 1, 1)])
+
+
+def test_the_earliest_of_equally_busy_minutes_is_the_peak(spark):
+    found = bots.burst_rates(frame(spark, TWO_SHOPPERS))
+    assert_rows(found, [(1, 2, T + 59, 3), (2, 1, T + 70, 1)])
+
+
+def test_a_purchase_is_traced_to_the_buyers_own_touches(spark):
+    assert rows_of(items.purchase_attribution(frame(spark, TWO_SHOPPERS))) == [
+        (1, 5, T + 70, 2, T, T + 59, "cart", True),
+        (1, 6, T + 2 * DAY, 0, None, None, None, None),
+    ]
+
+
+def test_users_stay_in_the_weekly_count_on_a_day_without_rows(spark):
+    found = rows_of(users.rolling_active_users(frame(spark, TWO_SHOPPERS)))
+    assert [row[1:] for row in found] == [(2, 2, 2, 2), (0, 2, 2, 0), (1, 2, 2, 0)]
+
+
+def test_drift_is_measured_on_valid_rows_only(spark):
+    messages = [(1, 1, T, 3, 1, None, "pv", T), (2, 1, T, 3, 1, 7, "pv", T)]
+    feed = frame(spark, [*messages, (3, 2, T, 0, 1, 7, "pv", T)], schemas.FEED)
+    expected = [(1, "behavior_type", 2, 0, 0.6), (1, "category_id", 2, 1, 0.6)]
+    expected.append((1, "hour_of_day", 2, 0, 0.0))
+    expected += [(2, row[1], 0, 0, None) for row in expected]
+    assert_rows(drift.delivery_drift(frame(spark, TWO_SHOPPERS), feed), expected)
