@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from shoptrail.functions.events import is_valid
 from shoptrail.operators.bots import flagged_users
 from shoptrail.operators.cleaning import clean, count_copies
+from shoptrail.operators.ordered import hour_block, previous, with_previous
 from shoptrail.operators.sessions import opens_session
 from shoptrail.rules import DEFAULT_RULES, Rules
+from shoptrail.sources.scratch import store
 
 
 def session_sizes(table: DataFrame) -> DataFrame:
@@ -44,7 +46,22 @@ def check_final_table(table: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     )
     repeats = count_copies(table).agg(F.count_if(F.col("copies") > 1).alias("repeated_events"))
     bots = flagged_users(clean(table, rules), rules).agg(F.count("*").alias("bot_like_users"))
-    parts = (rows, sessions, repeats, bots)
+    parts = (rows, sessions, _check_breaks(clean(table, rules), rules.gap), repeats, bots)
     return functools.reduce(
         DataFrame.union, (part.unpivot([], None, "check_name", "violations") for part in parts)
     )
+
+
+def _check_breaks(rows: DataFrame, gap: int) -> DataFrame:
+    """Hold each session's start against the end of the user's session before it."""
+    sessions = rows.groupBy("user_id", "session_id").agg(
+        F.max("timestamp").alias("end"),
+        F.max(F.when(F.col("is_new_session"), F.col("timediff"))).alias("stored_pause"),
+        F.min("timestamp").alias("timestamp"),
+    )
+    sessions, order = store(sessions, "session-bounds").frame, ["timestamp", "session_id"]
+    pause = F.col("timestamp") - previous("end")
+    return with_previous(sessions, ["user_id"], order, hour_block(), carry=["end"]).agg(
+        F.count_if(pause <= gap).alias("sessions_split_without_pause"),
+        F.count_if(~pause.eqNullSafe(F.col("stored_pause"))).alias("wrong_pauses_before_sessions"),
+    )

@@ -1,23 +1,44 @@
-"""Copies of the log for other tools: one in global order, and one of a sample of users."""
+"""Copies for other tools: the log or the final table in global order, and a sample of users."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail import schemas
+from shoptrail.operators.bots import flagged_users
 from shoptrail.operators.cleaning import clean, deduplicate
+from shoptrail.operators.joins import without_users
+from shoptrail.operators.sessionize import sessionize
 from shoptrail.rules import DEFAULT_RULES, Rules
 from shoptrail.sources.event_files import write_table
+from shoptrail.sources.scratch import store
 from shoptrail.sources.sorted_files import read_with_position, write_sorted
 
 SAMPLE_RESOLUTION = 1_000_000
 
+_ORDER = ["user_id", "timestamp", "behavior_type", "item_id"]
+
 
 def export_sorted(
     log: DataFrame, path: str, rules: Rules = DEFAULT_RULES, files: int | None = None
 ) -> None:
     """Write the log's events so that the files, in name order, ascend by user and then time."""
-    order = ["user_id", "timestamp", "behavior_type", "item_id"]
-    write_sorted(deduplicate(clean(log, rules)), path, order, files)
+    write_sorted(deduplicate(clean(log, rules)), path, _ORDER, files)
+
+
+def export_sorted_final(
+    log: DataFrame, path: str, rules: Rules = DEFAULT_RULES, files: int | None = None
+) -> DataFrame:
+    """Write the sessionized, bot-free events in the same order, so that a user lies in few files.
+
+    Returns:
+        The written rows, each with its position over all files as ``row_no``.
+    """
+    rows = clean(log, rules)
+    # Stored, because choosing the files' ranges takes a pass of its own.
+    final = store(without_users(sessionize(rows, rules), flagged_users(rows, rules)), "final")
+    write_sorted(final.frame, path, _ORDER, files)
+    written = read_with_position(log.sparkSession, path, schemas.SESSIONIZED_EVENTS)
+    return written.select(F.col("position").alias("row_no"), *written.drop("position").columns)
 
 
 def user_index(spark: SparkSession, path: str) -> DataFrame:

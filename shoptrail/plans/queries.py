@@ -6,7 +6,7 @@ from shoptrail import schemas
 from shoptrail.operators.cleaning import clean, deduplicate
 from shoptrail.operators.grids import single_row
 from shoptrail.operators.joins import without_users
-from shoptrail.plans import exports, ingest, run_record, steps
+from shoptrail.plans import differences, exports, ingest, run_record, steps
 from shoptrail.plans.checks import check_final_table
 from shoptrail.plans.run import BatchRun, new_run_id, run
 from shoptrail.rules import FUNNEL_STAGES
@@ -139,6 +139,18 @@ def export_sorted_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.user_index(spark, path)
 
 
+def export_sorted_final_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the final table in user and time order and return its rows with their positions."""
+    log = tables.behavior_log(spark, data_dir)
+    return exports.export_sorted_final(log, scratch_path(spark, "sorted-final"))
+
+
+def compare_final_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save and return what is missing, extra or changed in the second of two runs' final tables."""
+    first, second = (tables.final_table(spark, data_dir, version) for version in ("v1", "v2"))
+    return differences.save_differences(first, second, scratch_path(spark, "differences"))
+
+
 def sample_whole_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the complete histories of a tenth of the users and return a line on each."""
     log = tables.behavior_log(spark, data_dir)

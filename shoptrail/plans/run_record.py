@@ -11,6 +11,10 @@ from shoptrail.plans.steps import Audit
 from shoptrail.sources import filesystem
 
 VERSION = "v2"
+DESCRIPTION = (
+    "shoptrail batch run. Repeats are removed in the session step's sort, and the dedup step only "
+    "stores the result, so compare the sum of their seconds with other runs."
+)
 
 
 def schema(count: str = "BIGINT", number: str = "DOUBLE") -> str:
@@ -48,7 +52,7 @@ def build(
     return {
         "pipeline_date": date.isoformat(),
         "version": VERSION,
-        "description": "shoptrail batch run",
+        "description": DESCRIPTION,
         "extract": extract,
         "transform": {**transform, "funnel": printed},
         "load": load,

@@ -21,6 +21,8 @@ TABLE_SCHEMAS = {
     "run_records": schemas.RUN_RECORDS,
     "excluded_users": schemas.EXCLUDED_USERS,
     "account_reviews": schemas.ACCOUNT_REVIEWS,
+    "final_table_v1": schemas.SESSIONIZED_EVENTS,
+    "final_table_v2": schemas.SESSIONIZED_EVENTS,
 }
 
 
@@ -188,7 +190,7 @@ def awkward_rows():
 
 
 def write_tables(folder: Path, rows: dict, on_top_of: Path | None = None) -> None:
-    """Write all six tables, optionally adding to those in another folder."""
+    """Write all the tables, optionally adding to those in another folder."""
     for name, schema in TABLE_SCHEMAS.items():
         table = arrow_table(rows.get(name, []), schema)
         if on_top_of:

@@ -1,8 +1,10 @@
 """Every named query against its plain SQL, on awkward tables and on empty ones."""
 
+import threading
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shoptrail.catalog import all_queries
 from shoptrail.specs import spec_sql
@@ -22,6 +24,8 @@ STATEMENTS = {
     "exclude_listed_users": "unlisted_rows",
     "ingest_csv_quarantine": "line_outcomes",
     "export_sorted_log": "user_positions",
+    "export_sorted_final_table": "numbered_final_events",
+    "compare_final_tables": "final_table_differences",
     "compare_runs": "run_comparison",
     "upsert_feed_events": "merged_events",
     "incremental_sessions": "merged_sessions",
@@ -39,7 +43,7 @@ STATEMENTS = {
 # The queries that SQL cannot state, which have their own tests, and their rows on empty tables.
 WITHOUT_SQL = {
     "load_final_log": 1,
-    "final_table_checks": 7,
+    "final_table_checks": 9,
     "sample_whole_users": 0,
     "approx_daily_funnel": 0,
     "approx_category_reach": 0,
@@ -68,17 +72,32 @@ def sql_of(name):
 
 
 def run_ahead(request, spark, data_dir):
-    """Start the selected tests' queries side by side, since on small tables each mostly waits."""
+    """Start the selected tests' queries side by side, since on small tables each mostly waits.
+
+    Each gives its rows, and the plans of its result and of every table that it wrote on the way.
+    """
+    current, write = threading.local(), DataFrameWriter.parquet
+
+    def plan_of(rows):
+        return rows._jdf.queryExecution().sparkPlan().toString()
+
+    def noting_write(writer, *args, **kwargs):
+        if hasattr(current, "plans"):
+            current.plans.append(plan_of(writer._df))
+        write(writer, *args, **kwargs)
 
     def execute(name):
+        current.plans = []
         result = QUERIES[name](spark, data_dir)
-        return result, result.toArrow()
+        return "".join([*current.plans, plan_of(result)]), result.toArrow()
 
     users = [item for item in request.session.items if request.fixturename in item.fixturenames]
     names = [item.callspec.params["name"] for item in users]
     pool = ThreadPoolExecutor(max_workers=4)
-    yield {name: pool.submit(execute, name) for name in names}
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", noting_write)
+        yield {name: pool.submit(execute, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture(scope="module")
@@ -92,12 +111,10 @@ def on_empty(request, spark, empty_dir):
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(on_awkward, awkward_dir, name, capsys):
-    result, rows = on_awkward[name].result()
+def test_query_matches_its_sql(on_awkward, awkward_dir, name):
+    plans, rows = on_awkward[name].result()
     assert_matches_sql(rows, awkward_dir, sql_of(name))
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plans]
 
 
 @pytest.mark.parametrize("name", QUERIES)

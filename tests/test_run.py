@@ -72,10 +72,21 @@ def test_checks_pass_a_sound_table_and_name_each_kind_of_damage(spark, finished)
         "sessions_of_several_users": 1,
         "sessions_without_one_start": 2,
         "sessions_with_wrong_pauses": 1,
+        "sessions_split_without_pause": 0,
+        "wrong_pauses_before_sessions": 0,
         "bot_like_users": 1,
     }
 
 
+def test_checks_do_not_trust_the_stored_pause_before_a_session(spark):
+    split = [(1, 1, 1, "pv", T, None, True, "1"), (1, 1, 1, "pv", T + 10, None, True, "2")]
+    found = check_final_table(frame(spark, split, schemas.SESSIONIZED_EVENTS))
+    assert rows_of(found.where("violations > 0")) == [
+        ("sessions_split_without_pause", 1),
+        ("wrong_pauses_before_sessions", 1),
+    ]
+
+
 def test_stages_are_stored_by_behavior(spark, finished):
     for step, rows in (("cleaned", 65), ("deduplicated", 62)):
         assert read_by_behavior(spark, finished.folder(step)).count() == rows
