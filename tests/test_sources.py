@@ -114,7 +114,8 @@ def test_compaction_frees_reads_from_older_folders(spark, prices, monkeypatch):
     edit = frame(spark, [(1, 11, REPLACE)], f"item_id BIGINT, price BIGINT, {CHANGE} INT")
     prices.commit(7, edit)
     assert_rows(prices.read(), [(1, 11), (None, 31), (3, 40)])
-    folders = {Path(path).parent.name for path in prices.read().inputFiles()}
+    files = prices.read().inputFiles()
+    folders = {path.partition(f"{prices.path}/")[2].split("/")[0] for path in files}
     assert folders == {"snapshot-0000000006", "changes-0000000007"}
 
 
