@@ -75,7 +75,8 @@ class CollisionIndex:
         # The arrays are shifted apart and laid end to end, so that one search serves them all.
         self._shifts = 4 * _DIAMETER * np.arange(hashing.projections)
         self._values = (np.take_along_axis(projected, order, 1) + self._shifts[:, None]).ravel()
-        self._rows = order.ravel().astype(np.min_scalar_type(len(ids)))
+        self._ranks = np.empty(order.shape, np.min_scalar_type(len(ids)))
+        np.put_along_axis(self._ranks, order, np.arange(len(ids)), 1)
 
     def candidates(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and exact cosines of all vectors that the search verified, nearest first.
@@ -84,18 +85,12 @@ class CollisionIndex:
         """
         query_norm = norms(query[None])[0]
         centers = query / query_norm @ self._directions + self._shifts
-        low = high = np.searchsorted(self._values, centers)
-        collisions = np.zeros(len(self._ids), np.int64)
         unverified = self._ids != query_id
         ids, scores = np.empty(0, np.int64), np.empty(0)
         radius = self._hashing.first_radius
         while True:
             reach = min(radius * self._reach, 2 * _DIAMETER)
-            new_low = np.searchsorted(self._values, centers - reach)
-            new_high = np.searchsorted(self._values, centers + reach, "right")
-            collisions += self._count(np.append(new_low, high), np.append(low, new_high))
-            low, high = new_low, new_high
-
+            collisions = self._collisions(centers - reach, centers + reach)
             fresh = np.flatnonzero(unverified & (collisions >= self._needed))
             unverified[fresh] = False
             products = (self._vectors[fresh] * query).sum(axis=1)
@@ -110,10 +105,15 @@ class CollisionIndex:
                 return ids[order], scores[order]
             radius = min(radius * self._hashing.growth, farthest)
 
-    def _count(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-        """How often each vector occurs in these stretches of the sorted arrays."""
-        covered = [self._rows[start:stop] for start, stop in zip(starts.tolist(), stops.tolist())]
-        return np.bincount(np.concatenate(covered), minlength=len(self._ids))
+    def _collisions(self, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+        """For each vector, the number of sorted arrays in whose window its rank lies."""
+        starts = np.searchsorted(self._values, lows)
+        widths = np.searchsorted(self._values, highs, "right") - starts
+        starts -= len(self._ids) * np.arange(len(starts))
+        starts, widths = (each.astype(self._ranks.dtype)[:, None] for each in (starts, widths))
+        # Unsigned ranks before a window wrap around, so one comparison tests both its ends.
+        inside = self._ranks - starts < widths
+        return inside.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(starts)))
 
 
 def nearest_neighbors(
