@@ -68,8 +68,16 @@ def slices(values: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]
         stop = max(start + 1, np.searchsorted(offsets, offsets[start] + max_bytes, "right") - 1)
         yield values[start:stop]
         start = stop
-    # Workers outlive their tasks, and Arrow would keep the most that any of them needed.
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back: workers outlive their tasks, and would keep the most that any needed.
+
+    Arrow has an allocator of its own. NumPy and the tokenizers use the system's.
+    """
     pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array, separators: bytes) -> Words:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.arrays import least_alike
+from shoptrail.llm.arrays import SLICE_BYTES, least_alike, release_memory
 from shoptrail.llm.tiles import to_tiles
 from shoptrail.operators.components import component_labels
 from shoptrail.operators.joins import join_lookup
@@ -97,11 +97,20 @@ def _remaining_tiles(crowded: DataFrame, known: DataFrame) -> DataFrame:
 def _forests(
     make_test: Callable[[pa.Table], PairTest], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for table in _whole_tiles(batches):
+    for table in _whole_tiles(_thin_batches(batches)):
         nodes = table["node"].to_numpy()
         roots = least_alike(nodes, _roots(table, make_test(table)))
         joined = nodes != roots
         yield pa.record_batch({"a": nodes[joined], "b": roots[joined]})
+    release_memory()
+
+
+def _thin_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches of wide rows down, since a test may need many times the size of its table."""
+    for batch in batches:
+        step = max(1, len(batch) * SLICE_BYTES // max(batch.nbytes, 1))
+        for start in range(0, len(batch), step):
+            yield batch[start : start + step]
 
 
 def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:

@@ -5,6 +5,7 @@ them. In NumPy that is ``np.frombuffer(ids, ID_TYPE)``.
 """
 
 import struct
+from collections import deque
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -18,6 +19,10 @@ ID_TYPE = np.dtype("<u4")
 # What a worker remembers from task to task, in Arrow arrays: some 800,000 words with their ids.
 CACHE_BYTES = 24 << 20
 
+# The cache grows and shrinks by pages, so that it is never copied as a whole.
+_CACHE_PAGES = 32
+_PAGE = pa.schema({"segment": pa.binary(), "ids": pa.binary()})
+
 
 def pack_ids(ids: Sequence[int]) -> bytes:
     """Token ids in their packed form."""
@@ -30,7 +35,7 @@ class SegmentEncoder:
     Args:
         cuts: 256 by 256 flags; whether the tokens of a text always part between these two bytes.
         encode: The ids of one segment.
-        cache_bytes: Beyond this size, the segments that were used least recently are forgotten.
+        cache_bytes: Beyond this size, the segments that were learned first are forgotten.
     """
 
     def __init__(
@@ -40,7 +45,12 @@ class SegmentEncoder:
         cache_bytes: int = CACHE_BYTES,
     ) -> None:
         self._cuts, self._encode, self._cache_bytes = cuts.ravel(), encode, cache_bytes
-        self._known = self._known_ids = pa.array([], pa.binary())
+        self._pages: deque[pa.RecordBatch] = deque()
+
+    @property
+    def cached_bytes(self) -> int:
+        """The size of the remembered segments and their ids."""
+        return sum(page.nbytes for page in self._pages)
 
     def __call__(self, texts: pa.Array) -> pa.BinaryArray:
         """The packed ids of each text. There must be no nulls."""
@@ -58,17 +68,21 @@ class SegmentEncoder:
         return from_bytes(ids, id_offsets[np.searchsorted(bounds, offsets)])
 
     def _ids_of(self, segments: pa.BinaryArray) -> pa.BinaryArray:
-        """The ids of distinct segments, which then move to the front of the cache."""
-        places = pc.index_in(self._known, segments)
+        """The ids of distinct segments. Only those that the cache lacks are encoded."""
+        known = pa.Table.from_batches(self._pages, _PAGE)
+        places = pc.index_in(known["segment"], segments)
         hits = places.drop_null().to_numpy()
         misses = np.delete(np.arange(len(segments)), hits)
-        fresh = [pack_ids(self._encode(new.decode())) for new in segments.take(misses).to_pylist()]
-        found = [self._known_ids.filter(places.is_valid()), pa.array(fresh, pa.binary())]
-        ids = pa.concat_arrays(found).take(np.argsort(np.concatenate([hits, misses])))
-
-        known = pa.concat_arrays([segments, self._known.filter(places.is_null())])
-        known_ids = pa.concat_arrays([ids, self._known_ids.filter(places.is_null())])
-        used = to_bytes(known)[1] + to_bytes(known_ids)[1] + 8 * np.arange(len(known) + 1)
-        fitting = np.searchsorted(used, self._cache_bytes, "right") - 1
-        self._known, self._known_ids = known[:fitting], known_ids[:fitting]
-        return ids
+        new = segments.take(misses)
+        new_ids = [pack_ids(self._encode(segment.decode())) for segment in new.to_pylist()]
+        page = pa.record_batch([new, new_ids], schema=_PAGE)
+        self._remember(page)
+        found = [*known["ids"].filter(places.is_valid()).chunks, page["ids"]]
+        return pa.concat_arrays(found).take(np.argsort(np.concatenate([hits, misses])))
+
+    def _remember(self, page: pa.RecordBatch) -> None:
+        if self._pages and self._pages[-1].nbytes < self._cache_bytes // _CACHE_PAGES:
+            page = pa.concat_batches([self._pages.pop(), page])
+        self._pages.append(page)
+        while self.cached_bytes > self._cache_bytes:
+            self._pages.popleft()

@@ -23,3 +23,18 @@ def test_the_cache_saves_work_without_changing_ids(cache_bytes):
         expected = [pack_ids(list(map(ord, text))) for text in texts]
         assert encoder(pa.array(texts)).to_pylist() == expected
     assert (len(asked) == len(set(asked))) == (cache_bytes == 1 << 20)
+
+
+def test_a_full_cache_stays_within_its_size_and_goes_on_learning():
+    asked = []
+
+    def length(segment):
+        asked.append(segment)
+        return [len(segment)]
+
+    encoder = SegmentEncoder(np.tile(byte_set(b" "), (256, 1)), length, cache_bytes=20_000)
+    for first in range(0, 5000, 20):
+        texts = pa.array(["".join(f" word{number}" for number in range(first, first + 20))])
+        assert encoder(texts) == encoder(texts)
+        assert encoder.cached_bytes <= 20_000
+    assert len(asked) == 5000 and encoder.cached_bytes > 18_000
