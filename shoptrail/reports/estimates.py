@@ -18,8 +18,12 @@ from shoptrail.sources.scratch import store
 # 2^14 registers: at most 16 KB per sketch and a standard error of 0.8%.
 HLL_BITS = 14
 
-# A quantile's rank is off by at most the inverse of this.
-QUANTILE_ACCURACY = 2_000
+# The size of a KLL sketch. At this one, 99 ranks in 100 are off by less than 0.001.
+QUANTILE_SKETCH_SIZE = 4096
+
+# Every task makes a sketch for each of its groups. They are merged in this many lanes first, so
+# the task that finishes a group reads no more than that, however large the log.
+MERGE_LANES = 1024
 
 # The frequent values of so many input splits are merged into one list.
 SPLITS_PER_LIST = 32
@@ -31,25 +35,35 @@ def _dated(log: DataFrame, rules: Rules) -> DataFrame:
     return clean(log, rules).withColumn("event_date", shop_date(F.col("timestamp"), rules))
 
 
+def _lane() -> Column:
+    return F.spark_partition_id() % MERGE_LANES
+
+
+def audiences(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each group's exact number of ``rows`` and, as ``audience``, a sketch of its users."""
+    return (
+        rows.withColumn("lane", _lane())
+        .groupBy(*keys, "lane")
+        .agg(F.count("*").alias("rows"), F.hll_sketch_agg("user_id", HLL_BITS).alias("audience"))
+        .groupBy(*keys)
+        .agg(F.sum("rows").alias("rows"), F.hll_union_agg("audience").alias("audience"))
+    )
+
+
 def daily_funnel(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each day's exact rows and estimated users per stage. Only sketches are shuffled."""
-    users = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", HLL_BITS))
-    return (
-        _dated(log, rules)
-        .groupBy("event_date", stage_label().alias("stage"))
-        .agg(F.count("*").alias("valid_rows"), users.alias("users_estimate"))
+    keys = ["event_date", "stage"]
+    return audiences(_dated(log, rules).withColumn("stage", stage_label()), keys).select(
+        *keys,
+        F.col("rows").alias("valid_rows"),
+        F.hll_sketch_estimate("audience").alias("users_estimate"),
     )
 
 
 def save_audience_sketches(log: DataFrame, path: str, rules: Rules = DEFAULT_RULES) -> None:
     """Store one sketch of the users of each category and day."""
-    sketches = (
-        _dated(log, rules)
-        .dropna(subset=["category_id"])
-        .groupBy("category_id", "event_date")
-        .agg(F.hll_sketch_agg("user_id", HLL_BITS).alias("audience"))
-    )
-    write_table(sketches, path)
+    rows = _dated(log, rules).dropna(subset=["category_id"])
+    write_table(audiences(rows, ["category_id", "event_date"]).drop("rows"), path)
 
 
 def weekly_reach(spark: SparkSession, path: str) -> DataFrame:
@@ -79,20 +93,25 @@ def session_quantiles(
         (F.col("timestamp") - previous("timestamp")).alias("timediff")
     )
 
-    def summarize(values: DataFrame, measures: list[str]) -> DataFrame:
-        shares = [percentile / 100 for percentile in percentiles]
-        sketches = (F.percentile_approx(m, shares, QUANTILE_ACCURACY).alias(m) for m in measures)
-        return values.agg(*sketches).unpivot([], measures, "measure", "estimates")
+    def lane_sketches(table: DataFrame, measures: list[str]) -> DataFrame:
+        return (
+            table.unpivot([], measures, "measure", "value")
+            .dropna()
+            .withColumn("lane", _lane())
+            .groupBy("measure", "lane")
+            .agg(F.kll_sketch_agg_bigint("value", QUANTILE_SKETCH_SIZE).alias("sketch"))
+        )
 
+    merged = F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE)
+    shares = F.lit([percentile / 100 for percentile in percentiles])
+    estimates = F.kll_sketch_get_quantile_bigint("sketch", shares)
+    by_percentile = F.map_from_arrays(F.lit(list(percentiles)), estimates)
     return (
-        summarize(sessions, ["session_duration", "behavior_num"])
-        .unionByName(summarize(pauses, ["timediff"]))
-        .select(
-            "measure",
-            F.explode(F.map_from_arrays(F.lit(list(percentiles)), "estimates")).alias(
-                "percentile", "estimate"
-            ),
-        )
+        lane_sketches(sessions, ["session_duration", "behavior_num"])
+        .unionByName(lane_sketches(pauses, ["timediff"]))
+        .groupBy("measure")
+        .agg(merged.alias("sketch"))
+        .select("measure", F.explode(by_percentile).alias("percentile", "estimate"))
     )
 
 

@@ -2,8 +2,9 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from shoptrail.reports import queries
+from shoptrail.reports import estimates, queries
 from tests.support import rows_of, sql_rows
 
 
@@ -35,6 +36,19 @@ def test_weekly_reach_counts_a_returning_user_once(spark, data_dir):
     assert_close_counts(rows_of(found), sql_rows(data_dir, exact))
 
 
+@pytest.mark.parametrize("splits", [6, 24])
+def test_the_last_merge_reads_no_more_sketches_from_more_splits(spark, monkeypatch, splits):
+    monkeypatch.setattr(estimates, "MERGE_LANES", 3)
+    rows = spark.range(0, 2400, 1, splits).selectExpr("id AS user_id", "id % 2 AS day")
+    merged = estimates.audiences(rows, ["day"]).select("rows", F.hll_sketch_estimate("audience"))
+    assert_close_counts(merged.collect(), [(1200, 1200)] * 2)
+
+    step = merged._jdf.queryExecution().executedPlan().executedPlan()
+    while step.nodeName() != "Exchange":
+        step = step.plan() if step.nodeName().endswith("QueryStage") else step.children().head()
+    assert step.metrics().apply("shuffleRecordsWritten").value() <= 2 * 3
+
+
 def test_quantiles_are_within_half_a_point_of_rank(spark, data_dir):
     sources = dict(session_duration="sessions", behavior_num="sessions", timediff="sessionized")
     values = {
