@@ -1,5 +1,6 @@
 """Finding and removing users whose sessions go on for longer than a person's would."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -32,13 +33,14 @@ class Screening(NamedTuple):
     users: int
 
 
-def screen(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> Screening:
-    """Narrow valid rows down, in one aggregation, to the few users worth cutting into sessions.
+def mark_suspects(
+    rows: DataFrame, rules: Rules = DEFAULT_RULES, aggregates: Sequence[Column] = ()
+) -> DataFrame:
+    """One row per user: whether they are ``suspect`` of an over-long session, and ``aggregates``.
 
     A session leaves no slot empty, so an over-long one occupies a long run of slots. Each user's
     slots are marked on a small ring of bits. Wrapping around can fake such a run but never hide
-    one, so nobody who should be flagged is cleared. If the suspects are too many to broadcast, all
-    rows are kept, since cutting them into sessions then costs less than shuffling them for a join.
+    one, so nobody who should be flagged is cleared.
     """
     ring_bits, width = 64 * _RING_WORDS, rules.gap + 1
     run = min((rules.max_duration + 1) // width + 1, ring_bits)
@@ -50,9 +52,23 @@ def screen(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> Screening:
     ring = F.concat(*(F.lpad(F.bin(word), 64, "0") for word in words))
     has_run = (sum(map(F.bit_count, words)) >= run) & F.repeat(ring, 2).contains("1" * run)
 
-    verdicts = rows.withColumn("bit", bit).groupBy("user_id").agg(has_run.alias("suspect"))
-    users = store(verdicts, "screened-users", suspects=F.count_if("suspect"))
-    suspects = Stored(users.frame.where("suspect").drop("suspect"), users.measured["suspects"], {})
+    return rows.withColumn("bit", bit).groupBy("user_id").agg(has_run.alias("suspect"), *aggregates)
+
+
+def screen(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> Screening:
+    """Narrow valid rows down, in one aggregation, to the few users worth cutting into sessions."""
+    users = store(mark_suspects(rows, rules), "screened-users", suspects=F.count_if("suspect"))
+    return narrow_to_suspects(rows, users)
+
+
+def narrow_to_suspects(rows: DataFrame, users: Stored) -> Screening:
+    """Screen by a stored result of ``mark_suspects``, in which the ``suspects`` were counted.
+
+    If they are too many to broadcast, all rows are kept, since cutting them into sessions then
+    costs less than shuffling them for a join.
+    """
+    suspects = Stored(users.frame.where("suspect"), users.measured["suspects"], {})
+    suspects = suspects.select("user_id")
     if fits_broadcast(suspects):
         rows = rows.join(F.broadcast(suspects.frame), "user_id", "left_semi")
     return Screening(rows, users.rows)

@@ -5,7 +5,7 @@ A buyer who never viewed still counts as a buyer, so rates can exceed 100.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import is_behavior
@@ -13,21 +13,27 @@ from shoptrail.functions.metrics import fixed_text, percentage
 from shoptrail.rules import FUNNEL_STAGES, Stage
 
 
+def stages_reached(stages: Sequence[Stage] = FUNNEL_STAGES) -> list[Column]:
+    """For each stage, the aggregate ``has_<stem>``: whether any row of the group belongs to it."""
+    return [F.bool_or(is_behavior(*stage.behaviors)).alias(f"has_{stage.stem}") for stage in stages]
+
+
 def stage_flags(
     rows: DataFrame, by: Sequence[str] = (), stages: Sequence[Stage] = FUNNEL_STAGES
 ) -> DataFrame:
     """One row per user and ``by`` value, with a ``has_<stem>`` flag for each stage."""
-    return rows.groupBy(*by, "user_id").agg(
-        *(F.bool_or(is_behavior(*stage.behaviors)).alias(f"has_{stage.stem}") for stage in stages)
-    )
+    return rows.groupBy(*by, "user_id").agg(*stages_reached(stages))
 
 
 def stage_users(
     rows: DataFrame, by: Sequence[str] = (), stages: Sequence[Stage] = FUNNEL_STAGES
 ) -> DataFrame:
     """One row per ``by`` value, with the exact ``<stem>_users`` of each stage."""
-    counts = [F.count_if(f"has_{stage.stem}").alias(f"{stage.stem}_users") for stage in stages]
-    return stage_flags(rows, by, stages).groupBy(*by).agg(*counts)
+    return stage_flags(rows, by, stages).groupBy(*by).agg(*_user_counts(stages))
+
+
+def _user_counts(stages: Sequence[Stage]) -> list[Column]:
+    return [F.count_if(f"has_{stage.stem}").alias(f"{stage.stem}_users") for stage in stages]
 
 
 def funnel_rows(counts: DataFrame, stages: Sequence[Stage] = FUNNEL_STAGES) -> DataFrame:
@@ -55,6 +61,11 @@ def funnel_rows(counts: DataFrame, stages: Sequence[Stage] = FUNNEL_STAGES) -> D
 
 def funnel(rows: DataFrame, stages: Sequence[Stage] = FUNNEL_STAGES) -> DataFrame:
     """The funnel of the valid ``rows`` as it is published, with rates as four-decimal text."""
-    return funnel_rows(stage_users(rows, stages=stages), stages).withColumns(
+    return funnel_of_users(stage_flags(rows, stages=stages), stages)
+
+
+def funnel_of_users(users: DataFrame, stages: Sequence[Stage] = FUNNEL_STAGES) -> DataFrame:
+    """The same funnel, from one row per user that has the columns of ``stages_reached``."""
+    return funnel_rows(users.agg(*_user_counts(stages)), stages).withColumns(
         {name: fixed_text(F.col(name), 4) for name in ("step_rate_pct", "overall_rate_pct")}
     )

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail import schemas
+from shoptrail.operators.bots import screen
 from shoptrail.operators.cleaning import clean, deduplicate
+from shoptrail.operators.funnel import stage_flags
 from shoptrail.operators.grids import single_row
 from shoptrail.operators.joins import without_users
 from shoptrail.plans import differences, exports, ingest, run_record, steps
@@ -94,7 +96,7 @@ def dedup_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each of the log's events once, by behavior, and return the stored rows."""
     path = scratch_path(spark, "deduplicated")
     rows = clean(tables.behavior_log(spark, data_dir))
-    steps.save_deduplicated(deduplicate(rows), rows, path)
+    steps.save_deduplicated(deduplicate(rows), steps.rows_by_behavior(rows), path)
     return read_by_behavior(spark, path)
 
 
@@ -108,14 +110,14 @@ def sessionize_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the log's view, save and buy funnel as CSV and return the exported rows."""
     path = scratch_path(spark, "funnel")
-    steps.save_funnel(clean(tables.behavior_log(spark, data_dir)), path)
+    steps.save_funnel(stage_flags(clean(tables.behavior_log(spark, data_dir))), path)
     return spark.read.csv(path, schemas.FUNNEL, header=True)
 
 
 def detect_abnormal_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the bot-like users, each with their number of abnormal sessions."""
     path = scratch_path(spark, "flagged-users")
-    steps.save_flagged_users(clean(tables.behavior_log(spark, data_dir)), path)
+    steps.save_flagged_users(screen(clean(tables.behavior_log(spark, data_dir))), path)
     return spark.read.schema(schemas.FLAGGED_USERS).parquet(path)
 
 

@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail import schemas
+from shoptrail.operators.bots import narrow_to_suspects
 from shoptrail.plans import run_record
 from shoptrail.plans.steps import (
     Audit,
@@ -24,11 +25,12 @@ from shoptrail.plans.steps import (
     save_flagged_users,
     save_funnel,
     save_sessionized,
+    save_users,
 )
 from shoptrail.rules import DEFAULT_RULES, Rules
 from shoptrail.sources import filesystem
 from shoptrail.sources.event_files import read_by_behavior, read_event_csv
-from shoptrail.sources.scratch import scratch_scope
+from shoptrail.sources.scratch import Stored, scratch_scope
 
 RECEIPT = "_receipt.json"
 
@@ -37,8 +39,9 @@ STEP_INPUTS = {
     "cleaned": (),
     "sessionized": ("cleaned",),
     "deduplicated": ("sessionized",),
-    "funnel": ("cleaned",),
-    "flagged_users": ("cleaned",),
+    "users": ("cleaned",),
+    "funnel": ("users",),
+    "flagged_users": ("cleaned", "users"),
     "final": ("sessionized", "flagged_users"),
 }
 PUBLISHED_STEPS = ("funnel", "final")
@@ -96,16 +99,23 @@ class BatchRun:
         """Deduplicate and sessionize the cleaned log, compute the funnel and flag bots.
 
         Sessionizing removes repeats in its own sort, so the deduplicated table is simply copied out
-        of its result, and the log is shuffled only once.
+        of its result, and the log is shuffled only once. The funnel and the bot rule share one
+        summary of the users, whose time is booked under the bot rule.
         """
-        self._require("cleaned")
+        extracted = self._require("cleaned")["audit"]["partitions"]
+        counts = {name: partition["rows"] for name, partition in extracted.items()}
         rules, step = self.rules, self._step
         rows = read_by_behavior(self.spark, self.folder("cleaned"))
         session = step("sessionized", lambda path: save_sessionized(rows, path, rules))
         events = self._read("sessionized", schemas.SESSIONIZED_EVENTS)
-        dedup = step("deduplicated", lambda path: save_deduplicated(events, rows, path, rules))
-        funnel = step("funnel", lambda path: save_funnel(rows, path))
-        abnormal = step("flagged_users", lambda path: save_flagged_users(rows, path, rules))
+        dedup = step("deduplicated", lambda path: save_deduplicated(events, counts, path, rules))
+
+        summary = step("users", lambda path: save_users(rows, path, rules))
+        users = self.spark.read.parquet(self.folder("users"))
+        funnel = step("funnel", lambda path: save_funnel(users, path))
+        screening = narrow_to_suspects(rows, Stored(users, summary["users"], summary))
+        flagged = step("flagged_users", lambda path: save_flagged_users(screening, path, rules))
+        abnormal = {**flagged, "elapsed": summary["elapsed"] + flagged["elapsed"]}
         return {"dedup": dedup, "session": session, "funnel": funnel, "abnormal": abnormal}
 
     def load(self) -> Audit:

@@ -8,7 +8,7 @@ import functools
 import json
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation
@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from shoptrail import schemas
 from shoptrail.functions.events import behavior_counts
-from shoptrail.operators.bots import apply_rule, screen
+from shoptrail.operators.bots import Screening, apply_rule, mark_suspects
 from shoptrail.operators.cleaning import clean
-from shoptrail.operators.funnel import funnel
+from shoptrail.operators.funnel import funnel_of_users, stages_reached
 from shoptrail.operators.joins import join_lookup
 from shoptrail.operators.sessionize import sessionize
 from shoptrail.rules import DEFAULT_RULES, Rules
@@ -67,7 +67,7 @@ def save_cleaned(log: DataFrame, path: str, rules: Rules = DEFAULT_RULES) -> Aud
     write_by_behavior(clean(log.observe(seen, F.count("*").alias("rows")), rules), path)
 
     read = seen.get["rows"]
-    counts = _rows_by_behavior(read_by_behavior(log.sparkSession, path), rules)
+    counts = rows_by_behavior(read_by_behavior(log.sparkSession, path), rules)
     dropped = read - sum(counts.values())
     return {
         "raw_rows": read,
@@ -83,12 +83,12 @@ def save_cleaned(log: DataFrame, path: str, rules: Rules = DEFAULT_RULES) -> Aud
 
 @_audited
 def save_deduplicated(
-    events: DataFrame, rows: DataFrame, path: str, rules: Rules = DEFAULT_RULES
+    events: DataFrame, valid_rows: Mapping[str, int], path: str, rules: Rules = DEFAULT_RULES
 ) -> Audit:
-    """Store the distinct ``events`` of valid ``rows`` by behavior; report how many repeats went."""
+    """Store distinct ``events`` by behavior; report how many of each one's ``valid_rows`` went."""
     write_by_behavior(events, path)
-    before = _rows_by_behavior(rows, rules)
-    after = _rows_by_behavior(read_by_behavior(rows.sparkSession, path), rules)
+    before = {name: valid_rows.get(name, 0) for name in rules.behaviors}
+    after = rows_by_behavior(read_by_behavior(events.sparkSession, path), rules)
 
     def figures(rows_in: int, rows_out: int) -> Audit:
         return {
@@ -104,8 +104,8 @@ def save_deduplicated(
     }
 
 
-def _rows_by_behavior(rows: DataFrame, rules: Rules) -> dict[str, int]:
-    """On a table partitioned by behavior, this reads no column."""
+def rows_by_behavior(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> dict[str, int]:
+    """Count each behavior's rows. On a table partitioned by behavior, this reads no column."""
     return dict(zip(rules.behaviors, rows.agg(*behavior_counts(rules, "rows")).first()))
 
 
@@ -119,17 +119,26 @@ def save_sessionized(rows: DataFrame, path: str, rules: Rules = DEFAULT_RULES) -
 
 
 @_audited
-def save_funnel(rows: DataFrame, path: str) -> Audit:
-    """Store the funnel, a row per stage, as one CSV file with a header; report those rows."""
-    funnel(rows).coalesce(1).write.mode("overwrite").csv(path, header=True)
-    written = rows.sparkSession.read.csv(path, schemas.FUNNEL, header=True)
+def save_users(rows: DataFrame, path: str, rules: Rules = DEFAULT_RULES) -> Audit:
+    """Store, from one pass over the log, what the funnel and the bot rule need of each user."""
+    seen = Observation()
+    totals = F.count("*").alias("users"), F.count_if("suspect").alias("suspects")
+    write_table(mark_suspects(rows, rules, stages_reached()).observe(seen, *totals), path)
+    return dict(seen.get)
+
+
+@_audited
+def save_funnel(users: DataFrame, path: str) -> Audit:
+    """Store the funnel of users with stage flags as one CSV file with a header; report its rows."""
+    funnel_of_users(users).coalesce(1).write.mode("overwrite").csv(path, header=True)
+    written = users.sparkSession.read.csv(path, schemas.FUNNEL, header=True)
     return {"stages": [stage.asDict() for stage in written.collect()]}
 
 
 @_audited
-def save_flagged_users(rows: DataFrame, path: str, rules: Rules = DEFAULT_RULES) -> Audit:
+def save_flagged_users(screening: Screening, path: str, rules: Rules = DEFAULT_RULES) -> Audit:
     """Store the bot-like users; report how many there are, and their share of all users."""
-    screening, seen = screen(rows, rules), Observation()
+    seen = Observation()
     flagged = apply_rule(screening.suspect_rows, rules)
     write_table(flagged.observe(seen, F.count("*").alias("users")), path)
     count = seen.get["users"]
