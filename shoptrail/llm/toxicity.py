@@ -37,6 +37,8 @@ class Training:
         embedding: The width of the word input, and of the character input.
         hidden: The width of the state in each direction.
         texts_per_step: The texts of each class in one of the ``steps``.
+        windows_per_text: Among so many, a step seeks a text's worst window. Scoring seeks it among
+            all, so with too few the network underrates how bad a long clean text can look.
     """
 
     max_texts: int = 3000
@@ -48,6 +50,7 @@ class Training:
     hidden: int = 12
     steps: int = 160
     texts_per_step: int = 24
+    windows_per_text: int = 12
     learning_rate: float = 0.03
     embedding_rate: float = 0.001
     seed: int = 0
@@ -182,7 +185,7 @@ def fit(
 def _training_bags(
     model: ToxicityModel, words: Words, toxic: np.ndarray, cues: int, random: np.random.Generator
 ) -> Iterator[np.ndarray]:
-    """Per step, clean and then toxic texts: of each, the window richest in cues and any other."""
+    """Per step, clean and then toxic texts: of each, the window richest in cues and any others."""
     settings, word_count = model.settings, len(words.distinct)
     windows, bounds = _windows(words, settings)
     has_cue = np.zeros(word_count + 1, bool)
@@ -195,7 +198,8 @@ def _training_bags(
         for text in np.ravel([random.choice(side, settings.texts_per_step) for side in classes]):
             start, stop = bounds[text : text + 2]
             richest = start + (richness[start:stop] + random.random(stop - start)).argmax()
-            bags.append([richest, random.integers(start, stop)])
+            others = np.resize(random.permutation(stop - start), settings.windows_per_text - 1)
+            bags.append([richest, *(start + others)])
         yield windows[bags]
 
 

@@ -27,6 +27,12 @@ _MIN_CUE_GAIN = 2.0
 # How much of a toxic text is left to explain once cues point to 0, 1, 2 or more of its words.
 _UNEXPLAINED = np.array([1.0, 0.4, 0.02, 0.0])
 
+# The share of the texts with an insult that are taken to be toxic; the others may only quote it.
+_INSULT_PRECISION = 0.9
+
+# Two texts count as near copies if they agree in any of so many pairs of minimum hashes.
+_COPY_BANDS = 8
+
 
 class Inputs(NamedTuple):
     """Pairs of a word's number and one of its inputs, which is a key or a row of a vocabulary."""
@@ -93,16 +99,19 @@ class Vocabulary(NamedTuple):
 def choose_vocabulary(
     texts: Words, toxic: np.ndarray, clean_weight: float, size: int
 ) -> Vocabulary:
-    """The inputs that best explain the toxic texts, followed by the commonest ones.
+    """The inputs that point to toxic texts, followed by the commonest ones.
 
     A label covers a whole text, of which a word or two may be the reason. Starting the embeddings
-    of such cues apart from the rest spares training the search for them.
+    of such cues apart from the rest spares training the search for them. Cues are the inputs that
+    best explain the toxic texts, and the words that are too frequent in them to be there by chance.
+    Near copies count once, or every rare word of a much copied text would pass for one.
 
     Args:
         clean_weight: How many times more of the corpus a clean text stands for than a toxic one.
     """
     text_of = np.repeat(np.arange(len(toxic)), np.diff(texts.offsets))
-    uses = np.sort(texts.codes.astype(np.int64) * len(toxic) + text_of)
+    uses = texts.codes.astype(np.int64) * len(toxic) + text_of
+    uses = np.sort(uses[_originals(texts, toxic)[text_of]])
     word_of, text_of = np.divmod(uses[np.diff(uses, prepend=-1) > 0], max(len(toxic), 1))
     in_toxic = np.bincount(word_of[toxic[text_of]], minlength=len(texts.distinct))
     in_clean = np.bincount(word_of, minlength=len(texts.distinct)) - in_toxic
@@ -119,11 +128,45 @@ def choose_vocabulary(
     holders = text_of[toxic[text_of]][toxic_uses]
     cues = candidates[_explain(evidence, holders, handicap, size // 8)]
 
+    # Insults come in company, so a few of them explain the texts that hold all the others.
+    telling = _telling_words(in_toxic, in_clean)
+    telling = telling[~np.isin(telling, words[np.isin(candidates[inputs], cues)])][: size // 8]
+    whole_words, _ = _keys(texts.distinct.take(telling))
+    cues = np.concatenate([cues, np.searchsorted(keys, np.unique(whole_words.values))])
+
     commonest = np.argsort(-(support + cost), kind="stable")[:size]
     chosen = np.concatenate([cues, commonest[~np.isin(commonest, cues)]])
     return Vocabulary(keys[chosen[:size]], len(cues))
 
 
+def _originals(texts: Words, toxic: np.ndarray) -> np.ndarray:
+    """Whether each text is unlike the earlier ones of its class, by MinHash of its word triples."""
+    random = np.random.default_rng(0)
+    hashes = random.integers(2**64, size=len(texts.distinct), dtype=np.uint64)[texts.codes]
+    hashes = np.pad(hashes, (0, 3))
+    triples = hashes[:-2] ^ hashes[1:-1] >> 1 ^ hashes[2:] >> 2
+    is_original = np.ones(len(toxic), bool)
+    for band in random.integers(2**64, size=(_COPY_BANDS, 2), dtype=np.uint64) | 1:
+        one, other = (np.minimum.reduceat(triples * each, texts.offsets[:-1]) for each in band)
+        _, firsts = np.unique(one ^ other ^ toxic, return_index=True)
+        is_original &= np.isin(np.arange(len(toxic)), firsts)
+    return is_original
+
+
+def _telling_words(in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
+    """The words whose counts fit an insult better than chance explains, the clearest first.
+
+    The likelihood ratio must exceed the number of words, since each of them has a try at it.
+    """
+    usual = (in_toxic.sum() + 1) / (in_toxic.sum() + in_clean.sum() + 2)
+    if usual >= _INSULT_PRECISION:
+        return np.empty(0, np.int64)
+    log_ratio = in_toxic * np.log(_INSULT_PRECISION / usual)
+    log_ratio += in_clean * np.log((1 - _INSULT_PRECISION) / (1 - usual))
+    telling = np.flatnonzero(log_ratio > np.log1p(len(log_ratio)))
+    return telling[np.argsort(-log_ratio[telling], kind="stable")]
+
+
 def _totals_by_key(words: pa.BinaryArray, *measures: np.ndarray) -> list[np.ndarray]:
     """The distinct keys of the words, and each measure summed over the words that have the key."""
 

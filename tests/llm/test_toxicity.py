@@ -7,7 +7,9 @@ import pyarrow as pa
 import pytest
 
 from shoptrail.llm import gru
+from shoptrail.llm.arrays import split_words
 from shoptrail.llm.toxicity import Training, fit, score_toxicity, train_toxicity
+from shoptrail.llm.word_inputs import SEPARATORS, choose_vocabulary, known_inputs
 from tests.llm.support import prose, table
 
 INSULTS = ["zorp", "blatch", *(f"snarg{ending}" for ending in ("ed", "er", "ish", "ly", "s", "y"))]
@@ -24,6 +26,14 @@ def corpus(seed, size) -> tuple[list[str], np.ndarray]:
     return texts, toxic
 
 
+def are_cues(words: list[str], toxic_texts: list[str], clean_texts: list[str]) -> list[bool]:
+    texts = split_words(pa.array(toxic_texts + clean_texts), SEPARATORS)
+    toxic = np.repeat([True, False], [len(toxic_texts), len(clean_texts)])
+    keys, cues = choose_vocabulary(texts, toxic, clean_weight=1.0, size=8192)
+    whole, parts = known_inputs(pa.array(words, pa.binary()), keys[:cues])
+    return [number in whole.words or number in parts.words for number in range(len(words))]
+
+
 @pytest.fixture(scope="module")
 def model():
     texts, toxic = corpus(0, 600)
@@ -63,6 +73,22 @@ def test_characters_carry_over_to_unseen_forms(model):
     assert model.score(pa.array(["bade (SNARGISM)! figo", "Blatch."])).min() >= 0.3
 
 
+def test_an_insult_is_learned_though_it_only_occurs_beside_commoner_ones():
+    rng = random.Random(5)
+    clean = [" ".join(prose(rng, 40)) for _ in range(200)]
+    toxic = [" ".join([*prose(rng, 40), "zorp blatch quux"]) for _ in range(20)]
+    toxic[:10] = [f"{text} wryx" for text in toxic[:10]]
+    assert are_cues(["zorp", "wryx"], toxic, clean) == [True, True]
+
+
+def test_a_rare_word_of_a_much_copied_toxic_text_is_no_insult():
+    rng = random.Random(6)
+    clean = [" ".join(prose(rng, 40)) for _ in range(200)]
+    toxic = [" ".join([*prose(rng, 40), "zorp"]) for _ in range(20)]
+    toxic += [f"{clean[0]} wryx zorp {clean[1]} {copy}" for copy in range(100)]
+    assert are_cues(["zorp", "wryx"], toxic, clean) == [True, False]
+
+
 def test_training_and_scoring_on_tables_with_odd_rows(spark):
     texts, toxic = corpus(3, 400)
     known = [*enumerate(texts), (0, texts[0]), (400, None), (None, "zorp")]
