@@ -132,7 +132,7 @@ def choose_vocabulary(
     telling = _telling_words(in_toxic, in_clean)
     telling = telling[~np.isin(telling, words[np.isin(candidates[inputs], cues)])][: size // 8]
     whole_words, _ = _keys(texts.distinct.take(telling))
-    cues = np.concatenate([cues, np.searchsorted(keys, np.unique(whole_words.values))])
+    cues = np.concatenate([cues, candidates[np.isin(keys[candidates], whole_words.values)]])
 
     commonest = np.argsort(-(support + cost), kind="stable")[:size]
     chosen = np.concatenate([cues, commonest[~np.isin(commonest, cues)]])

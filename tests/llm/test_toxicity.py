@@ -89,6 +89,13 @@ def test_a_rare_word_of_a_much_copied_toxic_text_is_no_insult():
     assert are_cues(["zorp", "wryx"], toxic, clean) == [True, False]
 
 
+def test_a_harmless_word_stays_harmless_though_toxic_texts_shout_it():
+    rng = random.Random(7)
+    clean = [" ".join([*prose(rng, 40), "you"]) for _ in range(200)]
+    toxic = [" ".join([*prose(rng, 40), "YOU zorp"]) for _ in range(20)]
+    assert are_cues(["zorp", "you"], toxic, clean) == [True, False]
+
+
 def test_training_and_scoring_on_tables_with_odd_rows(spark):
     texts, toxic = corpus(3, 400)
     known = [*enumerate(texts), (0, texts[0]), (400, None), (None, "zorp")]
