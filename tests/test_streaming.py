@@ -113,6 +113,24 @@ def test_an_alerted_session_is_read_again_only_for_an_event_that_hastens_it(spar
     assert checked == [True, False, False, True]
 
 
+def test_events_read_back_do_not_grow_with_a_crawler_that_never_pauses(spark, folder):
+    job, read_back = AbnormalAlerts(spark, folder), []
+    crossings = job._crossings
+
+    def counting(slots):
+        earliest, latest = slots.measured["earliest"], slots.measured["latest"]
+        stored = job.events.read()
+        read_back.append(stored.where(stored["timestamp"].between(earliest, latest)).count())
+        return crossings(slots)
+
+    job._crossings = counting
+    for batch in range(10):
+        events = every(1800, 20, user=1, start=H + batch * 20 * 1800)
+        job._update(frame(spark, events).select(schemas.EVENT_KEY), batch)
+    assert rows_of(job.read()) == [(1, "pv", H, H + 17 * 1800)]
+    assert 0 < read_back[0] <= 20 and read_back[1:] == [0] * 9
+
+
 def test_a_flood_of_one_row_is_thinned_before_the_shuffle(spark):
     flood = spark.range(50_000, numPartitions=2).selectExpr("nullif(id % 2, 0) AS item_id")
     thinned = rows_of(with_fewer_copies(flood))
