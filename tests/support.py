@@ -3,11 +3,15 @@
 import itertools
 import math
 from collections import defaultdict
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from typing import NamedTuple
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from shoptrail import schemas
 from shoptrail.rules import DEFAULT_RULES
@@ -100,3 +104,50 @@ def plain_sessions(rows, gap=DEFAULT_RULES.gap, per_behavior=False) -> dict[tupl
                 sessions[timeline].append([])
             sessions[timeline][-1].append(second)
     return sessions
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: int) -> Iterator[None]:
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
+class Shuffle(NamedTuple):
+    rows: int
+    partitions: int
+
+
+def shuffles(result: DataFrame) -> list[Shuffle]:
+    """Compute a result, and list the shuffles that it took."""
+
+    def below(node) -> Iterator[Shuffle]:
+        kind, children = node.getClass().getSimpleName(), node.children()
+        if kind == "AdaptiveSparkPlanExec":
+            yield from below(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            yield from below(node.plan())
+        elif kind == "ShuffleExchangeExec":
+            rows = node.metrics().apply("shuffleRecordsWritten").value()
+            yield Shuffle(rows, node.numPartitions())
+        for place in range(children.size()):
+            yield from below(children.apply(place))
+
+    plan = result._jdf.queryExecution().executedPlan()
+    plan.execute().count()
+    return list(below(plan))
+
+
+@contextmanager
+def shuffled_rows() -> Iterator[list[int]]:
+    """The rows of each shuffle behind the tables that are written inside the block."""
+    sizes, write = [], DataFrameWriter.parquet
+
+    def noting_write(writer, *args, **kwargs):
+        sizes.extend(shuffle.rows for shuffle in shuffles(writer._df))
+        write(writer, *args, **kwargs)
+
+    with patch.object(DataFrameWriter, "parquet", noting_write):
+        yield sizes
