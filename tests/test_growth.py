@@ -3,8 +3,9 @@
 import numpy as np
 import pyarrow as pa
 
+from shoptrail.mining import pagerank
 from shoptrail.models import item_vectors
-from shoptrail.operators.joins import HOT_KEY_SETTING
+from shoptrail.operators.joins import BROADCAST_SETTING, HOT_KEY_SETTING
 from shoptrail.operators.propagation import sharded, weighted_sums
 from shoptrail.sources.scratch import store
 from tests.support import frame, rows_of, setting, shuffled_rows
@@ -39,3 +40,13 @@ def test_weighted_sums_are_exact_over_shards_and_hubs(spark):
         assert graph.edges.where("target = 39").select("shard").distinct().count() > 1
         found = rows_of(weighted_sums(graph, held, 3))
     assert found == list(enumerate((weights @ values).tolist()))
+
+
+def test_a_pagerank_iteration_shuffles_about_one_row_per_node(spark):
+    rows = [(source, target, 1 + target) for source in range(50) for target in range(50)]
+    edges, totals = frame(spark, rows, "source BIGINT, target BIGINT, weight BIGINT"), []
+    for iterations in (1, 2):
+        with setting(spark, BROADCAST_SETTING, 0), shuffled_rows() as sizes:
+            pagerank.pagerank(edges, iterations, 0.85, edges_per_shard=1000)
+        totals.append(sum(sizes))
+    assert totals[1] - totals[0] <= 60
