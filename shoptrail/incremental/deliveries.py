@@ -1,7 +1,9 @@
 """A delivery of new rows, and how it is matched with the events that are already stored."""
 
+import datetime
 import logging
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterable
 from functools import cached_property
 from typing import Protocol
 
@@ -11,9 +13,11 @@ from pyspark.sql import functions as F
 from shoptrail.functions.clock import shop_date
 from shoptrail.functions.events import same_key
 from shoptrail.operators.cleaning import clean, deduplicate
-from shoptrail.operators.joins import fits_broadcast
+from shoptrail.operators.joins import fits_broadcast, hot_keys
+from shoptrail.operators.ordered import hour_block
 from shoptrail.rules import Rules
-from shoptrail.schemas import EVENT_KEY, EVENTS
+from shoptrail.runtime import task_rows, tasks_for
+from shoptrail.schemas import EVENT_COLUMNS, EVENT_KEY, EVENTS
 from shoptrail.sources.change_table import ChangeTable
 from shoptrail.sources.scratch import Stored, scratch_scope, store
 
@@ -30,8 +34,30 @@ class Delivery:
 
     def __init__(self, number: int, rows: DataFrame, rules: Rules) -> None:
         self.number = number
-        self.events = deduplicate(clean(rows, rules)).withColumn(
-            "event_date", shop_date(F.col("timestamp"), rules)
+        self._rows = clean(rows, rules).select(EVENT_COLUMNS)
+        self._date = shop_date(F.col("timestamp"), rules).alias("event_date")
+        self.events = deduplicate(self._rows).select("*", self._date)
+
+    def events_by_day(self) -> DataFrame:
+        """The same ``events``, deduplicated by the one shuffle that also arranges them by day.
+
+        A busy day is cut into slices by user and hour. Only if a user floods an hour are copies
+        combined in a shuffle of their own, so that the events can be dealt out one by one.
+        """
+        spark, rows, lot = self._rows.sparkSession, self._rows, F.xxhash64("user_id", hour_block())
+        sizes = _day_sizes(rows.select(self._date))
+        if hot_keys(rows.select(lot.alias("lot")), ["lot"]).rows:
+            rows, lot = deduplicate(rows), F.xxhash64(*EVENT_KEY)
+        slices = {day: math.ceil(2 * size / task_rows(spark)) for day, size in sizes.items()}
+        busy = ", ".join(f"DATE '{day}', {count}" for day, count in slices.items() if count > 1)
+        count = F.expr(f"coalesce(try_element_at(map({busy}), event_date), 1)" if busy else "1")
+        return (
+            rows.select("*", self._date)
+            .withColumn("slice", F.pmod(lot, count))
+            .repartition(tasks_for(spark, sum(sizes.values())), "event_date", "slice")
+            .groupBy("event_date", "slice", *EVENT_KEY)
+            .agg(F.min("category_id").alias("category_id"))
+            .select(self.events.columns)
         )
 
     @cached_property
@@ -42,35 +68,61 @@ class Delivery:
 
     def on_touched_day(self) -> Column:
         """A filter on ``event_date`` for the delivery's days, which the valid time range bounds."""
-        days = ", ".join(f"DATE '{day}'" for day in self._stored.measured["days"])
-        return F.expr(f"event_date IN ({days})") if days else F.lit(False)
+        return _on_days(self._stored.measured["days"])
 
     def join_stored(self, table: ChangeTable, how: str) -> DataFrame:
         """Join the events, as ``new``, with the same events as stored before, as ``old``.
 
-        Only the days that the delivery touches are read. If the delivery is small enough to
-        broadcast, they are not shuffled either: a probe with the events' hashes sifts out the few
-        stored rows that can match, about one per event at most.
+        Only the days that the delivery touches are read, and those on which it has few events are
+        not shuffled either: a probe with the events' hashes sifts out the few stored rows that can
+        match, about one per event at most.
         """
         new, is_small = self._stored.frame, fits_broadcast(self._stored)
+        days = self._stored.measured["days"]
+        sparse = days if is_small else self._sparse_days()
+        busy = set(days) - set(sparse)
 
         def candidates(stored: DataFrame) -> DataFrame:
-            stored = stored.where(self.on_touched_day())
-            if not is_small:
-                return stored
-            hashes = F.broadcast(new.select(F.xxhash64(*EVENT_KEY).alias("event_hash")))
-            return stored.join(hashes, F.xxhash64(*EVENT_KEY) == F.col("event_hash"), "left_semi")
+            event_hash = F.xxhash64(*EVENT_KEY)
+            hashes = F.broadcast(new.where(_on_days(sparse)).select(event_hash.alias("event_hash")))
+            probed = stored.where(_on_days(sparse))
+            sifted = probed.join(hashes, event_hash == F.col("event_hash"), "left_semi")
+            return sifted.union(stored.where(_on_days(busy))) if busy else sifted
 
         old = table.read(before=self.number, narrow=candidates).alias("old")
         same_event = same_key("new", "old", EVENT_KEY)
         return new.alias("new").join(F.broadcast(old) if is_small else old, same_event, how)
 
+    def _sparse_days(self) -> list[datetime.date]:
+        """The days with the fewest events, as many as one broadcast has room for the hashes of."""
+        sizes, days, events = _day_sizes(self._stored.frame), [], 0
+        for day in sorted(sizes, key=sizes.get):
+            events += sizes[day]
+            if not fits_broadcast(self._stored._replace(rows=events), cells_per_row=1):
+                break
+            days.append(day)
+        return days
+
     def unseen(self, table: ChangeTable) -> DataFrame:
-        """The events that ``table`` did not hold before this delivery."""
-        if not table.versions(before=self.number):
-            return self.events
+        """The events that ``table`` did not hold before, arranged by day if it held none."""
+        if self.is_first(table):
+            return self.events_by_day()
         return self.join_stored(table, "left_anti")
 
+    def is_first(self, table: ChangeTable) -> bool:
+        """Whether ``table`` has taken no delivery before this one."""
+        return not table.versions(before=self.number)
+
+
+def _day_sizes(rows: DataFrame) -> dict[datetime.date, int]:
+    """The rows on each ``event_date``. The valid time range bounds the number of days."""
+    return dict(rows.groupBy("event_date").count().collect())
+
+
+def _on_days(days: Iterable[datetime.date]) -> Column:
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    return F.expr(f"event_date IN ({listed})") if listed else F.lit(False)
+
 
 def require_earlier_done(number: int, begun: ChangeTable, is_done: Callable[[int], bool]) -> None:
     """Refuse a delivery while the one before it has reached only some of a job's tables."""

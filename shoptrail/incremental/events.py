@@ -26,7 +26,8 @@ class MergedEvents:
         if self.table.has(number):
             return
         delivery, this = Delivery(number, rows, self.rules), F.lit(number)
-        if self.table.versions():
+        is_first = not self.table.versions()
+        if not is_first:
             is_known = F.col("old.first_delivery").isNotNull()
             changes = delivery.join_stored(self.table, "left").select(
                 *(f"new.{name}" for name in (*EVENT_KEY, "event_date")),
@@ -35,8 +36,8 @@ class MergedEvents:
                 F.when(is_known, REPLACE).otherwise(INSERT).alias(CHANGE),
             )
         else:
-            changes = delivery.events.withColumn("first_delivery", this)
-        self.table.commit(number, changes.withColumn("last_delivery", this))
+            changes = delivery.events_by_day().withColumn("first_delivery", this)
+        self.table.commit(number, changes.withColumn("last_delivery", this), arranged=is_first)
 
     def read(self) -> DataFrame:
         """The merged events."""

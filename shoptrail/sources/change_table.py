@@ -69,8 +69,11 @@ class ChangeTable:
         """Whether a version has been committed."""
         return filesystem.exists(self.spark, f"{self._folder('changes', version)}/{_MARKER}")
 
-    def commit(self, version: int, changes: DataFrame) -> None:
-        """Store ``changes`` as a version, unless it exists. Rows are inserts if they do not say."""
+    def commit(self, version: int, changes: DataFrame, arranged: bool = False) -> None:
+        """Store ``changes`` as a version, unless it exists. Rows are inserts if they do not say.
+
+        Rows that are ``arranged`` by the layout's first column already are not shuffled again.
+        """
         if self.has(version):
             return
         earlier = self.versions()
@@ -78,7 +81,7 @@ class ChangeTable:
             raise ValueError(f"{self.path} has moved past version {version}")
         if CHANGE not in changes.columns:
             changes = changes.withColumn(CHANGE, F.lit(INSERT))
-        self._write("changes", version, changes)
+        self._write("changes", version, changes, arranged)
         if len(earlier) >= COMPACT_AFTER and len(self._live_folders()) > COMPACT_AFTER:
             self.compact()
 
@@ -136,6 +139,15 @@ class ChangeTable:
             hides = [*same_key("row", "edit", self.key), is_later]
             small = F.broadcast(edits.frame.alias("edit"))
             return rows.alias("row").join(small, hides, "left_anti")
+        if not fits_broadcast(edits, cells_per_row=1):
+            return self._hide_by_shuffle(rows, edits)
+        # The keys' hashes still fit, and spare the rows that no edit can concern a shuffle.
+        hashes = F.broadcast(edits.frame.select(F.xxhash64(*self.key).alias("_key_hash")))
+        matches = F.xxhash64(*self.key) == F.col("_key_hash")
+        concerned = self._hide_by_shuffle(rows.join(hashes, matches, "left_semi"), edits)
+        return rows.join(hashes, matches, "left_anti").union(concerned)
+
+    def _hide_by_shuffle(self, rows: DataFrame, edits: Stored) -> DataFrame:
         key = F.struct(*self.key).alias("_key")
         latest = edits.frame.groupBy(key).agg(F.max(VERSION).alias("_edited"))
         marked = join_lookup(rows.select("*", key), edits._replace(frame=latest), ["_key"], "left")
@@ -167,11 +179,12 @@ class ChangeTable:
         rows = self.spark.read.schema(self._stored_schema).parquet(f"{files}/rows")
         return rows.select(self._stored_schema.names)
 
-    def _write(self, kind: str, version: int, rows: DataFrame) -> None:
+    def _write(self, kind: str, version: int, rows: DataFrame, arranged: bool = False) -> None:
         folder, seen = self._folder(kind, version), Observation()
         files = OwnFolder(self.spark, folder, lasting=True)
         if self.layout:
-            rows = rows.hint("rebalance", self.layout[0]).sortWithinPartitions(self.layout)
+            rows = rows if arranged else rows.hint("rebalance", self.layout[0])
+            rows = rows.sortWithinPartitions(self.layout)
         is_edit = F.col(CHANGE) != INSERT
         rows = rows.withColumn(VERSION, F.lit(version).cast("bigint"))
         rows = rows.observe(seen, F.count_if(is_edit).alias("edits"))

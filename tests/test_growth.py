@@ -3,12 +3,22 @@
 import numpy as np
 import pyarrow as pa
 
+from shoptrail.incremental.events import MergedEvents
 from shoptrail.mining import pagerank
 from shoptrail.models import item_vectors
 from shoptrail.operators.joins import BROADCAST_SETTING, HOT_KEY_SETTING
 from shoptrail.operators.propagation import sharded, weighted_sums
 from shoptrail.sources.scratch import store
-from tests.support import frame, rows_of, setting, shuffled_rows
+from tests.datasets import T
+from tests.support import assert_rows, frame, rows_of, setting, shuffled_rows, shuffles
+
+# Twenty users view fifty items on each of three days.
+LOG = [
+    (user, item, 1, "pv", T + 86400 * day + item)
+    for user in range(1, 21)
+    for day in range(3)
+    for item in range(50)
+]
 
 
 def test_the_vector_search_finds_neighbors_with_few_rows_per_item(spark):
@@ -50,3 +60,30 @@ def test_a_pagerank_iteration_shuffles_about_one_row_per_node(spark):
             pagerank.pagerank(edges, iterations, 0.85, edges_per_shard=1000)
         totals.append(sum(sizes))
     assert totals[1] - totals[0] <= 60
+
+
+def apply_large_delivery(spark, job) -> list[tuple]:
+    """Load ``LOG`` in one shuffle; apply a delivery too large to broadcast without another.
+
+    The delivery repeats twenty events. Returns its others: three late and sixty on a new day.
+    """
+    new = [(1, None, 1, "pv", T + 86400 * day) for day in range(3)]
+    new += [(2, item, 1, "pv", T + 86400 * 3) for item in range(60)]
+    with (
+        setting(spark, BROADCAST_SETTING, 50),
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+    ):
+        for number, rows in enumerate([LOG, LOG[:20] + new]):
+            with shuffled_rows() as sizes:
+                job.apply(number, frame(spark, rows))
+            assert sum(size > len(LOG) / 2 for size in sizes) == (1 if number == 0 else 0)
+        assert sum(shuffle.rows for shuffle in shuffles(job.read())) < 100
+    return new
+
+
+def test_a_large_upsert_shuffles_no_stored_days(spark, tmp_path):
+    job = MergedEvents(spark, str(tmp_path))
+    new = apply_large_delivery(spark, job)
+    expected = [(*row, 0, int(place < 20)) for place, row in enumerate(LOG)]
+    with setting(spark, BROADCAST_SETTING, 50):
+        assert_rows(job.read(), expected + [(*row, 1, 1) for row in new])
