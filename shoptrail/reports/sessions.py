@@ -14,6 +14,7 @@ from shoptrail.operators.grids import fill_grid
 from shoptrail.operators.ordered import hour_block, previous, with_previous
 from shoptrail.operators.sessions import (
     activity_spans,
+    event_spans,
     number_spans,
     session_table,
     sessions_by_gap,
@@ -46,8 +47,7 @@ def gap_sweep(
 
     A longer timeout only joins the sessions of a shorter one, so the log is read once.
     """
-    events = distinct_events(clean(log, rules))
-    spans = activity_spans(events, ["user_id"], min(gaps), events=F.count("*"))
+    spans = event_spans(clean(log, rules), ["user_id"], min(gaps), events=F.count("*"))
     totals = (
         sessions_by_gap(spans, ["user_id"], gaps, ["events"])
         .groupBy("gap")

@@ -8,6 +8,8 @@ from shoptrail.mining import pagerank
 from shoptrail.models import item_vectors
 from shoptrail.operators.joins import BROADCAST_SETTING, HOT_KEY_SETTING
 from shoptrail.operators.propagation import sharded, weighted_sums
+from shoptrail.reports.sessions import gap_sweep
+from shoptrail.runtime import TASK_ROWS_SETTING
 from shoptrail.sources.scratch import store
 from tests.datasets import T
 from tests.support import assert_rows, frame, rows_of, setting, shuffled_rows, shuffles
@@ -87,3 +89,18 @@ def test_a_large_upsert_shuffles_no_stored_days(spark, tmp_path):
     expected = [(*row, 0, int(place < 20)) for place, row in enumerate(LOG)]
     with setting(spark, BROADCAST_SETTING, 50):
         assert_rows(job.read(), expected + [(*row, 1, 1) for row in new])
+
+
+def assert_bounded_tasks(spark, job, expected) -> None:
+    """No shuffle gives a task more than its share, and hot keys change nothing in the result."""
+    with setting(spark, TASK_ROWS_SETTING, 300):
+        assert max(shuffle.rows / shuffle.partitions for shuffle in shuffles(job())) <= 300
+        assert_rows(job(), expected)
+    with setting(spark, HOT_KEY_SETTING, 5):
+        assert_rows(job(), expected)
+
+
+def test_the_gap_sweep_takes_more_tasks_for_more_rows(spark):
+    log = frame(spark, LOG + LOG[:70] + [(21, None, 1, "pv", T + at) for at in (0, 0, 400)])
+    expected = [(300, 62, 2, 3002 / 62, 2940 / 62, 49), (900, 61, 0, 3002 / 61, 3340 / 61, 400)]
+    assert_bounded_tasks(spark, lambda: gap_sweep(log, (300, 900)), expected)
