@@ -7,7 +7,7 @@ from shoptrail.incremental.deliveries import BY_DAY, DATED_EVENTS, Delivery, req
 from shoptrail.incremental.sessions import SessionTable
 from shoptrail.operators.bots import is_abnormal
 from shoptrail.operators.grids import single_row
-from shoptrail.operators.joins import join_lookup
+from shoptrail.operators.joins import fits_broadcast, join_lookup
 from shoptrail.rules import DEFAULT_RULES, Rules
 from shoptrail.sources.change_table import CHANGE, DELETE, INSERT, ChangeTable
 from shoptrail.sources.scratch import Stored, counted, store
@@ -43,7 +43,8 @@ class BotFreeEvents:
         if self.flagged.versions(before=number):
             known_bots = counted(self.flagged.read(before=number))
             rows = join_lookup(rows, known_bots, ["user_id"], "left_anti")
-        unseen = store(Delivery(number, rows, self.rules).unseen(self.events), "unseen").frame
+        delivery = Delivery(number, rows, self.rules)
+        unseen = store(delivery.unseen(self.events).sortWithinPartitions(*BY_DAY), "unseen").frame
 
         self.sessions.add(number, unseen, behavior_num=F.count("*"))
         abnormal = self.sessions.written(number).where(is_abnormal(self.rules))
@@ -54,7 +55,8 @@ class BotFreeEvents:
         changes = added.withColumn(CHANGE, F.lit(INSERT)).unionByName(
             new_bots.frame.withColumn(CHANGE, F.lit(DELETE)), allowMissingColumns=True
         )
-        self.events.commit(number, changes)
+        arranged = delivery.is_first(self.events) and fits_broadcast(new_bots)
+        self.events.commit(number, changes, arranged)
         self.history.commit(number, self._tally(number, new_bots))
 
     def _tally(self, number: int, new_bots: Stored) -> DataFrame:

@@ -98,11 +98,8 @@ class ChangeTable:
         rows = functools.reduce(DataFrame.union, parts).where(F.col(CHANGE) != DELETE)
         if narrow:
             rows = narrow(rows)
-        edited = {files: edits for files, edits in map(self._marker, folders[1:]) if edits}
-        if edited:
-            paths = [f"{files}/edits" for files in edited]
-            keys = self.spark.read.schema(self._stored_schema).parquet(*paths)
-            edits = Stored(keys.select(*self.key, VERSION), sum(edited.values()), {})
+        edits = self._edits(folders)
+        if edits:
             rows = self._hide_superseded(rows, edits)
         return rows.drop(CHANGE, VERSION)
 
@@ -111,11 +108,15 @@ class ChangeTable:
         rows = self._rows(self._folder("changes", version))
         return rows.where(F.col(CHANGE) != DELETE).drop(CHANGE, VERSION)
 
-    def compact(self) -> None:
-        """Write the current rows out whole, so that reads no longer need the older folders."""
+    def compact(self, merge_files: bool = True) -> None:
+        """Write the current rows out whole, so that reads no longer need the older folders.
+
+        Without ``merge_files``, rows are written as they are read, which saves a shuffle.
+        """
         latest = self.versions()[-1:]
         if latest != self._committed("snapshot")[-1:]:
-            self._write("snapshot", latest[0], self.read().withColumn(CHANGE, F.lit(INSERT)))
+            rows = self.read().withColumn(CHANGE, F.lit(INSERT))
+            self._write("snapshot", latest[0], rows, arranged=not merge_files)
 
     def vacuum(self) -> list[str]:
         """Compact the table and erase the superseded files that this object wrote.
@@ -125,7 +126,9 @@ class ChangeTable:
         Returns:
             The superseded folders that earlier runs wrote. They are left for their owner to delete.
         """
-        self.compact()
+        edits = self._edits(self._live_folders())
+        # Only a read that has to shuffle the rows upsets their layout.
+        self.compact(merge_files=edits is not None and not fits_broadcast(edits))
         live = self._live_folders()
         for folder in self._own_files.keys() - live:
             self._own_files.pop(folder).remove()
@@ -133,6 +136,15 @@ class ChangeTable:
         stored = filesystem.glob(self.spark, f"{self.path}/*/{OwnFolder.PREFIX}*")
         return [files for files in stored if not files.endswith(needed)]
 
+    def _edits(self, folders: list[str]) -> Stored | None:
+        """The keys that the later of these folders replace or delete, if there are any."""
+        edited = {files: edits for files, edits in map(self._marker, folders[1:]) if edits}
+        if not edited:
+            return None
+        paths = [f"{files}/edits" for files in edited]
+        keys = self.spark.read.schema(self._stored_schema).parquet(*paths)
+        return Stored(keys.select(*self.key, VERSION), sum(edited.values()), {})
+
     def _hide_superseded(self, rows: DataFrame, edits: Stored) -> DataFrame:
         if fits_broadcast(edits):
             is_later = F.col(f"edit.{VERSION}") > F.col(f"row.{VERSION}")

@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 
+from shoptrail.incremental.bot_purge import BotFreeEvents
 from shoptrail.incremental.events import MergedEvents
 from shoptrail.mining import pagerank
 from shoptrail.models import item_vectors
@@ -11,7 +12,7 @@ from shoptrail.operators.propagation import sharded, weighted_sums
 from shoptrail.reports.sessions import gap_sweep
 from shoptrail.runtime import TASK_ROWS_SETTING
 from shoptrail.sources.scratch import store
-from tests.datasets import T
+from tests.datasets import T, every
 from tests.support import assert_rows, frame, rows_of, setting, shuffled_rows, shuffles
 
 # Twenty users view fifty items on each of three days.
@@ -104,3 +105,13 @@ def test_the_gap_sweep_takes_more_tasks_for_more_rows(spark):
     log = frame(spark, LOG + LOG[:70] + [(21, None, 1, "pv", T + at) for at in (0, 0, 400)])
     expected = [(300, 62, 2, 3002 / 62, 2940 / 62, 49), (900, 61, 0, 3002 / 61, 3340 / 61, 400)]
     assert_bounded_tasks(spark, lambda: gap_sweep(log, (300, 900)), expected)
+
+
+def test_a_large_purge_and_its_erasure_shuffle_no_stored_days(spark, tmp_path):
+    job = BotFreeEvents(spark, str(tmp_path))
+    new = apply_large_delivery(spark, job)
+    job.apply(2, frame(spark, every(1800, 18, user=3)))
+    with shuffled_rows() as sizes:
+        assert job.erase_purged() == []
+    assert not sizes
+    assert_rows(job.read(), [row for row in LOG + new if row[0] != 3])
