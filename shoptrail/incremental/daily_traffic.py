@@ -32,10 +32,11 @@ class DailyTraffic:
             return
         require_earlier_done(number, self.events, self._is_done)
         delivery = Delivery(number, rows, self.rules)
-        self.events.commit(number, delivery.unseen(self.events))
+        is_first = delivery.is_first(self.events)
+        self.events.commit(number, delivery.unseen(self.events), arranged=is_first)
 
         touched = self.events.read()
-        if self.events.versions(before=number):
+        if not is_first:
             touched = touched.where(delivery.on_touched_day())
         figures = touched.groupBy("event_date", "behavior_type").agg(
             F.count("*").alias("events"),

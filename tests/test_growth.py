@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 
 from shoptrail.incremental.bot_purge import BotFreeEvents
+from shoptrail.incremental.daily_traffic import DailyTraffic
 from shoptrail.incremental.events import MergedEvents
 from shoptrail.mining import pagerank
 from shoptrail.models import item_vectors
@@ -115,3 +116,9 @@ def test_a_large_purge_and_its_erasure_shuffle_no_stored_days(spark, tmp_path):
         assert job.erase_purged() == []
     assert not sizes
     assert_rows(job.read(), [row for row in LOG + new if row[0] != 3])
+
+
+def test_a_large_backfill_shuffles_no_stored_days(spark, tmp_path):
+    job = DailyTraffic(spark, str(tmp_path))
+    apply_large_delivery(spark, job)
+    assert_rows(job.read().drop("event_date"), [("pv", 1001, 20, 1)] * 3 + [("pv", 60, 1, 1)])
