@@ -6,6 +6,8 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.operators.joins import per_key
+from shoptrail.runtime import tasks_for
 from shoptrail.schemas import EVENT_KEY
 from shoptrail.sources import filesystem
 from shoptrail.sources.event_files import write_table
@@ -23,19 +25,24 @@ def differences(first: DataFrame, second: DataFrame) -> DataFrame:
     Its ``status`` is ``missing`` from the second table, ``extra`` there, or ``changed``; then
     ``changed_columns`` names those whose sets of values differ. Null equals only null.
 
-    Each row is counted once whole and once for each of its values. A key's rows are never
-    gathered, so a key that repeats without end costs no task more than any other.
+    Each row is counted once whole and once for each of its values, after one shuffle by key into
+    tasks of a fixed size. A key that repeats without end is counted apart, over many tasks.
     """
     sides = [
         table.select(*EVENT_KEY, *_VALUES, F.lit(number == 1).alias("in_first"))
         for number, table in enumerate((first, second), 1)
     ]
+    both = sides[0].union(sides[1])
+    tasks = tasks_for(both.sparkSession, (1 + len(_VALUES)) * both.count())
+    return per_key(both, EVENT_KEY, _unequal_keys, tasks)
+
+
+def _unequal_keys(both: DataFrame) -> DataFrame:
     aspect, v1, v2 = F.col("aspect"), F.col("v1_rows"), F.col("v2_rows")
     is_whole = aspect == "row"
     one_sided = (v1 == 0) | (v2 == 0)
     changed = (F.when(F.bool_or(one_sided & (aspect == name)), name) for name in _VALUES)
     status = F.when(v2 == 0, "missing").when(v1 == 0, "extra").otherwise("changed")
-    both = sides[0].union(sides[1])
     counted = both.groupBy(*EVENT_KEY, *_VALUES).agg(
         F.count_if("in_first").alias("v1_rows"), F.count_if(~F.col("in_first")).alias("v2_rows")
     )

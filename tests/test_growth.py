@@ -10,8 +10,10 @@ from shoptrail.mining import pagerank
 from shoptrail.models import item_vectors
 from shoptrail.operators.joins import BROADCAST_SETTING, HOT_KEY_SETTING
 from shoptrail.operators.propagation import sharded, weighted_sums
+from shoptrail.plans.differences import differences
 from shoptrail.reports.sessions import gap_sweep
 from shoptrail.runtime import TASK_ROWS_SETTING
+from shoptrail.schemas import SESSIONIZED_EVENTS
 from shoptrail.sources.scratch import store
 from tests.datasets import T, every
 from tests.support import assert_rows, frame, rows_of, setting, shuffled_rows, shuffles
@@ -122,3 +124,13 @@ def test_a_large_backfill_shuffles_no_stored_days(spark, tmp_path):
     job = DailyTraffic(spark, str(tmp_path))
     apply_large_delivery(spark, job)
     assert_rows(job.read().drop("event_date"), [("pv", 1001, 20, 1)] * 3 + [("pv", 60, 1, 1)])
+
+
+def test_comparing_tables_takes_more_tasks_for_more_rows(spark):
+    rows = [(*row, 1, False, "1") for row in LOG[:1000]]
+    keyless = [(None, None, category, None, None, 1, False, "1") for category in range(9)]
+    first = frame(spark, rows + keyless, SESSIONIZED_EVENTS)
+    second = frame(spark, rows[1:] + keyless[1:], SESSIONIZED_EVENTS)
+    expected = [(1, 0, "pv", T, "missing", 1, 0, None)]
+    expected.append((None, None, None, None, "changed", 9, 8, "category_id"))
+    assert_bounded_tasks(spark, lambda: differences(first, second), expected)
