@@ -104,8 +104,9 @@ class MergedSessions:
         """Remember the delivery's unseen events and merge them into the sessions."""
         require_earlier_done(number, self.events, self.sessions.has)
         if not self.events.has(number):
-            unseen = Delivery(number, rows, self.rules).unseen(self.events)
-            self.events.commit(number, unseen)
+            delivery = Delivery(number, rows, self.rules)
+            unseen = delivery.unseen(self.events)
+            self.events.commit(number, unseen, arranged=delivery.is_first(self.events))
         events, count = self.events.written(number), F.count("*")
         if number == 0:
             sessions = session_table(events, ["user_id"], self.rules.gap, behavior_num=count)

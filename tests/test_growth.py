@@ -6,6 +6,7 @@ import pyarrow as pa
 from shoptrail.incremental.bot_purge import BotFreeEvents
 from shoptrail.incremental.daily_traffic import DailyTraffic
 from shoptrail.incremental.events import MergedEvents
+from shoptrail.incremental.sessions import MergedSessions
 from shoptrail.mining import pagerank
 from shoptrail.models import item_vectors
 from shoptrail.operators.joins import BROADCAST_SETTING, HOT_KEY_SETTING
@@ -134,3 +135,10 @@ def test_comparing_tables_takes_more_tasks_for_more_rows(spark):
     expected = [(1, 0, "pv", T, "missing", 1, 0, None)]
     expected.append((None, None, None, None, "changed", 9, 8, "category_id"))
     assert_bounded_tasks(spark, lambda: differences(first, second), expected)
+
+
+def test_a_large_session_merge_shuffles_no_stored_days(spark, tmp_path):
+    job = MergedSessions(spark, str(tmp_path))
+    apply_large_delivery(spark, job)
+    expected = [(51, 1)] * 3 + [(50, 1)] * 57 + [(60, 0)]
+    assert_rows(job.read().select("behavior_num", "log_sessions"), expected)
