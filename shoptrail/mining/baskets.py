@@ -11,7 +11,7 @@ from shoptrail.operators.bots import without_bots
 from shoptrail.operators.cleaning import clean
 from shoptrail.operators.joins import join_lookup
 from shoptrail.operators.ordered import top_per_group
-from shoptrail.operators.overlap import SMALL_GROUP, Crowds, both_ways, closest_cohorts, overlaps
+from shoptrail.operators.overlap import SMALL_GROUP, Crowds, closest_cohorts, overlaps
 from shoptrail.operators.sessions import session_values
 from shoptrail.rules import DEFAULT_RULES, Rules
 from shoptrail.runtime import shuffle_tasks
@@ -27,16 +27,14 @@ def co_viewed_items(
     """
     rows = without_bots(clean(log, rules), rules)
     viewed = session_values(rows, F.when(is_behavior("pv"), F.col("item_id")), "member", rules.gap)
-    found = overlaps(viewed, ["user_id", "session_seq"], small_group)
+    found = overlaps(viewed, ["user_id", "session_seq"], small_group, limit)
 
-    pairs = both_ways(found.pairs.drop("shared_crowds"), "member", "other")
-    best = _best_partners(pairs, "member", limit)
+    pairs = found.pairs.drop("shared_crowds")
     if found.crowds:
-        # Where a pair is in both lists, the crowds' count is only part of the other.
-        contenders = best.drop("rank").unionByName(_crowd_partners(found.crowds, limit))
+        # Where a pair comes more than once, the smaller counts are only parts of the greatest.
+        contenders = pairs.unionByName(_crowd_partners(found.crowds, limit))
         pairs = contenders.groupBy("member", "other").agg(F.max("shared").alias("shared"))
-        best = _best_partners(pairs, "member", limit)
-    return best.select(
+    return _best_partners(pairs, "member", limit).select(
         F.col("member").alias("item_id"),
         F.col("rank").alias("neighbor_rank"),
         F.col("other").alias("other_item_id"),

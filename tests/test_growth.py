@@ -7,7 +7,7 @@ from shoptrail.incremental.bot_purge import BotFreeEvents
 from shoptrail.incremental.daily_traffic import DailyTraffic
 from shoptrail.incremental.events import MergedEvents
 from shoptrail.incremental.sessions import MergedSessions
-from shoptrail.mining import pagerank
+from shoptrail.mining import baskets, pagerank
 from shoptrail.models import item_vectors
 from shoptrail.operators.joins import BROADCAST_SETTING, HOT_KEY_SETTING
 from shoptrail.operators.propagation import sharded, weighted_sums
@@ -142,3 +142,19 @@ def test_a_large_session_merge_shuffles_no_stored_days(spark, tmp_path):
     apply_large_delivery(spark, job)
     expected = [(51, 1)] * 3 + [(50, 1)] * 57 + [(60, 0)]
     assert_rows(job.read().select("behavior_num", "log_sessions"), expected)
+
+
+def test_co_views_are_counted_without_shuffling_pairs(spark):
+    log = frame(spark, [(user, 100 * user + item, *rest) for user, item, *rest in LOG[:-50]])
+    expected = [
+        (100 * user + item, rank, 100 * user + other, 3 if user < 20 else 2)
+        for user in range(1, 21)
+        for item in range(50)
+        for rank, other in enumerate([other for other in range(6) if other != item][:5], 1)
+    ]
+    with shuffled_rows() as sizes:
+        assert_rows(store(baskets.co_viewed_items(log), "found").frame, expected)
+    assert max(sizes) <= len(expected)
+    # All users and items but the last user's are hot under this limit.
+    with setting(spark, HOT_KEY_SETTING, 120):
+        assert_rows(baskets.co_viewed_items(log), expected)
