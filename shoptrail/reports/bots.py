@@ -14,7 +14,7 @@ from shoptrail.operators.bots import flagged_users, is_abnormal, screen
 from shoptrail.operators.cleaning import clean, distinct_events
 from shoptrail.operators.grids import expand, fill_grid
 from shoptrail.operators.sessions import (
-    activity_spans,
+    event_spans,
     merge_spans,
     opens_session,
     session_table,
@@ -61,9 +61,7 @@ def abnormal_sessions(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
 
 def _behavior_spans(rows: DataFrame, gap: int) -> DataFrame:
     """Each behavior's spans, laid out by user so that all later per-user steps share a shuffle."""
-    events = distinct_events(rows)
-    spans = activity_spans(events, _BEHAVIOR_TIMELINE, gap, behavior_num=F.count("*"))
-    return spans.repartition("user_id")
+    return event_spans(rows, _BEHAVIOR_TIMELINE, gap, behavior_num=F.count("*"))
 
 
 def rule_comparison(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

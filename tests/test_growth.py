@@ -12,6 +12,7 @@ from shoptrail.models import item_vectors
 from shoptrail.operators.joins import BROADCAST_SETTING, HOT_KEY_SETTING
 from shoptrail.operators.propagation import sharded, weighted_sums
 from shoptrail.plans.differences import differences
+from shoptrail.reports.bots import threshold_sweep
 from shoptrail.reports.sessions import gap_sweep
 from shoptrail.runtime import TASK_ROWS_SETTING
 from shoptrail.schemas import SESSIONIZED_EVENTS
@@ -158,3 +159,9 @@ def test_co_views_are_counted_without_shuffling_pairs(spark):
     # All users and items but the last user's are hot under this limit.
     with setting(spark, HOT_KEY_SETTING, 120):
         assert_rows(baskets.co_viewed_items(log), expected)
+
+
+def test_the_threshold_sweep_takes_more_tasks_for_more_rows(spark):
+    log = frame(spark, LOG + every(1800, 18, user=21) * 2)
+    expected = [(900, 28800, 10, 0, 0, 0), (1800, 28800, 10, 1, 1, 18)]
+    assert_bounded_tasks(spark, lambda: threshold_sweep(log, (900, 1800), [28800], [10]), expected)
