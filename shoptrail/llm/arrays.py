@@ -1,5 +1,7 @@
 """Arrow columns as NumPy arrays, so that tasks work on whole batches instead of single rows."""
 
+import ctypes
+import sys
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -11,6 +13,9 @@ ASCII_SPACE = b" \t\n\x0b\x0c\r"
 # Work on a text takes some twenty times its size, so batches are handled in slices.
 SLICE_BYTES = 3 << 20
 
+# The GNU C library keeps the freed memory between live blocks until this is called.
+_malloc_trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
+
 
 class Words(NamedTuple):
     """Texts as words: those of text ``i`` are ``distinct[codes[offsets[i]:offsets[i + 1]]]``."""
@@ -72,12 +77,14 @@ def slices(values: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]
 
 
 def release_memory() -> None:
-    """Hand freed memory back: workers outlive their tasks, and would keep the most that any needed.
+    """Hand freed memory back, or a long-lived process would keep the most that it ever needed.
 
-    Arrow has an allocator of its own. NumPy and the tokenizers use the system's.
+    Arrow has an allocator of its own. NumPy and the tokenizers use the system's, which is asked
+    directly: PyArrow's ``release_unused`` acts on the default pool, whichever pool it is called on.
     """
     pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
+    if _malloc_trim:
+        _malloc_trim(ctypes.c_size_t(0))
 
 
 def split_words(texts: pa.Array, separators: bytes) -> Words:

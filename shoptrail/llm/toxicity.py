@@ -14,7 +14,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.llm import gru
-from shoptrail.llm.arrays import Words, offsets_of, positions_within, slices, split_words
+from shoptrail.llm.arrays import (
+    Words,
+    offsets_of,
+    positions_within,
+    release_memory,
+    slices,
+    split_words,
+)
 from shoptrail.llm.columns import decodable_text
 from shoptrail.llm.word_inputs import SEPARATORS, Inputs, add_up, choose_vocabulary, known_inputs
 from shoptrail.llm.workers import prepare_workers
@@ -111,12 +118,20 @@ def train_toxicity(
         .agg(F.max("label").alias("label"))
     )
     judged = store(judged, "labels", toxic=F.count_if(F.col("label") == 1))
-    drawn = judged.frame.withColumn("draw", F.xxhash64(F.lit(settings.seed), "id"))
+    toxic_share = judged.measured["toxic"] / max(judged.rows, 1)
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    model = fit(*_sample(texts, judged.frame, settings), toxic_share, settings)
+    release_memory()
+    return model
+
+
+def _sample(texts: DataFrame, judged: DataFrame, settings: Training) -> tuple[pa.Array, np.ndarray]:
+    """The texts to train on, and whether each is toxic."""
+    drawn = judged.withColumn("draw", F.xxhash64(F.lit(settings.seed), "id"))
     clean, toxic = (
         drawn.where(F.col("label") == label).orderBy("draw").limit(settings.max_texts)
         for label in (0, 1)
     )
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("label").orderBy("draw"))
     sample = (
         join_lookup(texts, store(clean.union(toxic), "sample"), ["id"])
@@ -131,9 +146,7 @@ def train_toxicity(
         .toArrow()
         .sort_by("draw")
     )
-    toxic_share = judged.measured["toxic"] / max(judged.rows, 1)
-    is_toxic = sample["label"].to_numpy() == 1
-    return fit(sample["text"].combine_chunks(), is_toxic, toxic_share, settings)
+    return sample["text"].combine_chunks(), sample["label"].to_numpy() == 1
 
 
 def score_toxicity(
@@ -161,8 +174,10 @@ def fit(
     random = np.random.default_rng(settings.seed)
     share = float(np.clip(toxic_share, 1e-4, 1 - 1e-4))
     words = split_words(texts, SEPARATORS)
+    release_memory()
     clean_weight = (1 - share) / share * toxic.sum() / max((~toxic).sum(), 1)
     keys, cues = choose_vocabulary(words, toxic, clean_weight, settings.vocabulary)
+    release_memory()
     embeddings = random.normal(0, 0.01, (settings.embedding, len(keys))).astype(np.float32)
     embeddings[:, :cues] += 1
     weights = gru.initial_weights(2 * settings.embedding, settings.hidden, random)

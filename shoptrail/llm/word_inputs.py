@@ -109,10 +109,7 @@ def choose_vocabulary(
     Args:
         clean_weight: How many times more of the corpus a clean text stands for than a toxic one.
     """
-    text_of = np.repeat(np.arange(len(toxic)), np.diff(texts.offsets))
-    uses = texts.codes.astype(np.int64) * len(toxic) + text_of
-    uses = np.sort(uses[_originals(texts, toxic)[text_of]])
-    word_of, text_of = np.divmod(uses[np.diff(uses, prepend=-1) > 0], max(len(toxic), 1))
+    word_of, text_of = _uses(texts, np.flatnonzero(_originals(texts, toxic)))
     in_toxic = np.bincount(word_of[toxic[text_of]], minlength=len(texts.distinct))
     in_clean = np.bincount(word_of, minlength=len(texts.distinct)) - in_toxic
     keys, support, cost = _totals_by_key(texts.distinct, in_toxic, clean_weight * in_clean)
@@ -139,6 +136,15 @@ def choose_vocabulary(
     return Vocabulary(keys[chosen[:size]], len(cues))
 
 
+def _uses(texts: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a word and one of the chosen texts that holds it, in that order."""
+    held = [np.unique(texts.codes[slice(*texts.offsets[text : text + 2])]) for text in chosen]
+    words = np.concatenate([texts.codes[:0], *held])
+    holders = np.repeat(chosen.astype(np.int32), [len(each) for each in held])
+    order = np.argsort(words, kind="stable")
+    return words[order], holders[order]
+
+
 def _originals(texts: Words, toxic: np.ndarray) -> np.ndarray:
     """Whether each text is unlike the earlier ones of its class, by MinHash of its word triples."""
     random = np.random.default_rng(0)
