Skip search radii that find nothing in embedding_neighbors

Symptom: embedding_neighbors took 2,455 CPU seconds per GB on 51,282 vectors, 2,233 of them in Python.
Evidence: Every search widened its radius from the smallest and counted collisions over the whole block at each step; in a profiled tile that was 12 counts per query and 80% of the time.
Fix: A search begins at the step where most searches of its block ended and goes back if that is too far. The windows are nested, so neighbors and scores stay exactly the same.
Effect: at 0.6 GB of input CPU 333 -> 229 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 17 -> 7 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 8544 -> 2119 s, shuffle 0.99 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 252 -> 60 s, peak JVM execution memory of a task 80 -> 80 MB; with hot keys, at 0.6 GB of input CPU 257 -> 220 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -7,6 +7,7 @@ A vector that falls into enough of them is compared with the query exactly.
 
 import functools
 import math
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -77,33 +78,55 @@ class CollisionIndex:
         self._values = (np.take_along_axis(projected, order, 1) + self._shifts[:, None]).ravel()
         self._ranks = np.empty(order.shape, np.min_scalar_type(len(ids)))
         np.put_along_axis(self._ranks, order, np.arange(len(ids)), 1)
+        # How many searches found their neighbors just beyond each step of the radius.
+        self._last_steps: Counter[float] = Counter()
 
     def candidates(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and exact cosines of all vectors that the search verified, nearest first.
+        """The ids and exact cosines of all candidates at the search's last radius, nearest first.
 
         It ends once ``k`` of them lie within the radius, or the windows hold everything.
+
+        Narrower windows have no other candidates, so every step that is no wider than the ``k``-th
+        distance found is one that a search from the first radius comes to. It therefore begins
+        where most searches ended, and goes back if that proves too far. The result is the same.
         """
         query_norm = norms(query[None])[0]
         centers = query / query_norm @ self._directions + self._shifts
-        unverified = self._ids != query_id
-        ids, scores = np.empty(0, np.int64), np.empty(0)
-        radius = self._hashing.first_radius
+        others, scores = self._ids != query_id, np.full(len(self._ids), np.nan)
+        radius = max(self._last_steps, key=self._last_steps.get, default=self._hashing.first_radius)
+        is_guess = radius > self._hashing.first_radius
         while True:
             reach = min(radius * self._reach, 2 * _DIAMETER)
             collisions = self._collisions(centers - reach, centers + reach)
-            fresh = np.flatnonzero(unverified & (collisions >= self._needed))
-            unverified[fresh] = False
-            products = (self._vectors[fresh] * query).sum(axis=1)
-            ids = np.append(ids, self._ids[fresh])
-            scores = np.append(scores, products / (self._norms[fresh] * query_norm))
+            found = np.flatnonzero(others & (collisions >= self._needed))
+            fresh = found[np.isnan(scores[found])]
+            scores[fresh] = self._cosines(fresh, query, query_norm)
 
             farthest = math.inf
-            if len(scores) >= k:
-                farthest = math.sqrt(max(0.0, 2 - 2 * np.partition(scores, -k)[-k]))
-            if farthest <= radius or reach > _DIAMETER:
-                order = np.lexsort((ids, -scores))
-                return ids[order], scores[order]
-            radius = min(radius * self._hashing.growth, farthest)
+            if len(found) >= k:
+                farthest = math.sqrt(max(0.0, 2 - 2 * np.partition(scores[found], -k)[-k]))
+            if is_guess and farthest < radius:
+                radius = self._step_within(farthest)
+            elif farthest > radius and reach <= _DIAMETER:
+                radius = min(radius * self._hashing.growth, farthest)
+            else:
+                break
+            is_guess = False
+        self._last_steps[self._step_within(min(farthest, radius))] += 1
+        found = found[np.lexsort((self._ids[found], -scores[found]))]
+        return self._ids[found], scores[found]
+
+    def _step_within(self, distance: float) -> float:
+        """The widest radius that full steps from the first reach without passing ``distance``."""
+        radius = self._hashing.first_radius
+        while radius < radius * self._hashing.growth <= distance:
+            radius *= self._hashing.growth
+        return radius
+
+    def _cosines(self, rows: np.ndarray, query: np.ndarray, query_norm: float) -> np.ndarray:
+        products = self._vectors.take(rows, axis=0)
+        products *= query
+        return products.sum(axis=1) / (self._norms[rows] * query_norm)
 
     def _collisions(self, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
         """For each vector, the number of sorted arrays in whose window its rank lies."""

@@ -1,4 +1,5 @@
 import itertools
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -23,6 +24,29 @@ def test_the_index_finds_most_neighbors_while_verifying_few_vectors(dimensions):
     assert verified / (40 * 3000) < 0.15
 
 
+def test_a_search_skips_the_radii_that_are_too_small_to_matter():
+    vectors = np.random.default_rng(0).normal(size=(2000, 64))
+    index = CollisionIndex(np.arange(2000), vectors, Hashing())
+    with patch.object(index, "_collisions", wraps=index._collisions) as counting:
+        for query in range(100):
+            index.candidates(query, vectors[query], 5)
+    assert counting.call_count <= 3 * 100
+
+
+@pytest.mark.parametrize("dimensions", [1, 3, 64])
+def test_earlier_searches_do_not_change_what_a_search_finds(dimensions):
+    rng = np.random.default_rng(dimensions)
+    spreads = np.repeat([0, 0.05, 0.3, 1, 9, 9], 20)[:, None]
+    vectors = np.repeat(rng.normal(size=(6, dimensions)), 20, axis=0)
+    vectors += spreads * rng.normal(size=vectors.shape)
+    ids = np.arange(len(vectors))
+    used = CollisionIndex(ids, vectors, Hashing())
+    for query, k in zip(rng.permutation(ids), itertools.cycle([len(ids), 5, 1, 30])):
+        unused = CollisionIndex(ids, vectors, Hashing())
+        expected = unused.candidates(query, vectors[query], k)
+        np.testing.assert_equal(used.candidates(query, vectors[query], k), expected)
+
+
 def test_blocks_are_merged_into_one_ranking_with_exact_scores(spark):
     vectors = np.random.default_rng(0).normal(size=(400, 16))
     rows = table(spark, enumerate(vectors.tolist()), VECTORS)
